@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketshock.plans import events as ev
+from marketshock.plans import features as fe
+from marketshock.plans import indices as ix
 from marketshock.plans import prices as pr
+from marketshock.plans import reports as rp
+from marketshock.plans import sales as sa
 from marketshock.plans import study as st
+from marketshock.session import materialize
 from marketshock.sources import quotes as qs
 from marketshock.sources.quote_files import parse_quote_lines
 from marketshock.sources.tables import StudyTables
@@ -93,3 +98,265 @@ def labeled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with every CAR window and the High/Medium/Low impact label."""
     return st.labeled_events(event_ingest(spark, data_dir),
                              abnormal_return_panel(spark, data_dir))
+
+
+def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current raw event records: the latest record of each event, values unchanged."""
+    return ev.current_event_records(_tables(spark, data_dir).game_events)
+
+
+def event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events recorded more than once, and whether the sentiment changed."""
+    return ev.event_corrections(_tables(spark, data_dir).game_events)
+
+
+def late_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current event records written more than a week after the event."""
+    return ev.late_records(event_ingest(spark, data_dir))
+
+
+def event_ticker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved tickers of current events, null included, with counts."""
+    return ev.event_ticker_counts(event_ingest(spark, data_dir))
+
+
+def publisher_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers whose events spell the publisher in more than one way."""
+    return ev.publisher_spellings(event_ingest(spark, data_dir))
+
+
+def unpriced_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event tickers without any price row, with their event counts."""
+    return st.unpriced_tickers(event_ingest(spark, data_dir), price_panel(spark, data_dir))
+
+
+def events_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the raw event records."""
+    return sa.events_null_profile(_tables(spark, data_dir).game_events)
+
+
+def classify_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event class of every current event by ordered keyword rules."""
+    return rp.classify_events(event_upsert(spark, data_dir))
+
+
+def check_impact_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysts' impact values outside low, medium and high after cleaning."""
+    return fe.label_violations(event_upsert(spark, data_dir), "impact_expectation_manual")
+
+
+# -- event windows and reports ------------------------------------------------
+
+def event_car_window(spark: SparkSession, data_dir: str, lo: int = -3, hi: int = 3) -> DataFrame:
+    """CAR of each event over ``trading_date + lo .. + hi`` calendar days (default -3..3)."""
+    return st.event_car_window(event_ingest(spark, data_dir),
+                               abnormal_return_panel(spark, data_dir), lo, hi)
+
+
+def event_alignment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events aligned to an earlier trading day, with the gap in days."""
+    return rp.event_alignment_gaps(aligned_events(spark, data_dir))
+
+
+def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled events per impact label."""
+    return rp.label_counts(labeled_events(spark, data_dir))
+
+
+def mean_car_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CAR around the event per raw event type."""
+    return rp.mean_car_by_type(labeled_events(spark, data_dir))
+
+
+def mean_car_by_event_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, label mix and mean abnormal returns per event class."""
+    return rp.mean_car_by_event_class(labeled_events(spark, data_dir))
+
+
+def car_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CARs per cleaned sentiment."""
+    return rp.car_by_sentiment(labeled_events(spark, data_dir))
+
+
+def manual_vs_computed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysts' expected impact against the computed label."""
+    return rp.manual_vs_computed_impact(labeled_events(spark, data_dir))
+
+
+def ticker_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: events, alignment, mean CAR, label mix, model coefficients."""
+    returns = return_panel(spark, data_dir)
+    ar = st.abnormal_return_panel(returns)
+    labeled = st.labeled_events(event_ingest(spark, data_dir), ar)
+    return rp.ticker_event_summary(labeled, st.fit_market_model(returns))
+
+
+def largest_car_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten events of highest and ten of lowest CAR around the event."""
+    return rp.largest_car_events(labeled_events(spark, data_dir))
+
+
+def search_events(spark: SparkSession, data_dir: str, pattern: str = "_20(19|20)_") -> DataFrame:
+    """Labeled events whose id matches ``pattern`` ignoring case (default: 2019 and 2020 ids)."""
+    return rp.search_events(labeled_events(spark, data_dir), pattern)
+
+
+def car_box_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of CAR per raw event type."""
+    return rp.car_box_by(materialize(labeled_events(spark, data_dir)), "event_type")
+
+
+def car_box_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of CAR per ticker."""
+    return rp.car_box_by(materialize(labeled_events(spark, data_dir)), "ticker")
+
+
+def car_box_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of CAR of flagship-studio events and the rest."""
+    return rp.car_box_by_flag(materialize(labeled_events(spark, data_dir)))
+
+
+def car_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin histogram of CAR around the event."""
+    return rp.car_histogram(materialize(labeled_events(spark, data_dir)), "CAR_m1_p1")
+
+
+def ar_event_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bin histogram of the event-day abnormal return."""
+    return rp.car_histogram(materialize(labeled_events(spark, data_dir)), "AR_event")
+
+
+def car_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density curve of CAR around the event on a 200-point grid."""
+    return rp.car_density(materialize(labeled_events(spark, data_dir)), "CAR_m1_p1")
+
+
+def approx_ar_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of daily abnormal returns per ticker."""
+    return rp.approx_ar_quantiles(abnormal_return_panel(spark, data_dir))
+
+
+def event_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility index level on each aligned event's trading day, with its CAR."""
+    return rp.event_volatility(labeled_events(spark, data_dir),
+                               _tables(spark, data_dir).index_closes)
+
+
+def car_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS of CAR on volatility and event-class indicators."""
+    return rp.car_regression(materialize(labeled_events(spark, data_dir)),
+                             _tables(spark, data_dir).index_closes)
+
+
+def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, date range and null prices per ticker of the panel."""
+    return rp.price_coverage(price_panel(spark, data_dir))
+
+
+def missing_quote_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market trading days without a price row, per ticker."""
+    return rp.missing_quote_days(price_panel(spark, data_dir))
+
+
+def price_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per date, one adjusted-close column per ticker."""
+    return pr.price_panel_wide(price_panel(spark, data_dir))
+
+
+def select_quotes(spark: SparkSession, data_dir: str, symbols=None,
+                  start: str = "2015-01-01", end: str = "2020-01-01") -> DataFrame:
+    """Closes of chosen symbols over ``[start, end)``; default: every listed stock and index."""
+    t = _tables(spark, data_dir)
+    listings = t.listings
+    if symbols is None:
+        symbols = listings.where(listings.kind.isin("stock", "index")).select("symbol")
+    return qs.select_quotes(qs.current_quotes(t.quotes, listings), symbols, start, end)
+
+
+# -- features -------------------------------------------------------------------
+
+def ml_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag, numeric features and coded label of labeled events."""
+    return fe.numeric_features(materialize(labeled_events(spark, data_dir)))
+
+
+def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category levels encoded by the feature table, with the dropped base levels."""
+    return fe.category_levels(labeled_events(spark, data_dir))
+
+
+def ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table with numeric features, coded label and category indicators."""
+    return fe.ml_dataset(materialize(labeled_events(spark, data_dir)))
+
+
+def impact_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of a logistic-regression model of the impact label."""
+    return fe.impact_classifier(materialize(labeled_events(spark, data_dir)))
+
+
+# -- sales and releases -----------------------------------------------------------
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent sales rows of listed publishers."""
+    t = _tables(spark, data_dir)
+    return sa.clean_sales(t.title_sales, t.listings)
+
+
+def sales_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after each sales cleaning step."""
+    t = _tables(spark, data_dir)
+    return sa.sales_filter_funnel(t.title_sales, t.listings)
+
+
+def sales_publisher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales rows and totals per publisher."""
+    return sa.sales_publisher_counts(clean_sales(spark, data_dir))
+
+
+def sales_by_publisher_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales rows and totals per publisher and year."""
+    return sa.sales_by_publisher_year(clean_sales(spark, data_dir))
+
+
+def sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution summary of cleaned global sales."""
+    return sa.sales_describe(clean_sales(spark, data_dir))
+
+
+def sales_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the raw sales chart."""
+    return sa.sales_null_profile(_tables(spark, data_dir).title_sales)
+
+
+def sales_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year range and missing years of the raw sales chart."""
+    return sa.sales_year_coverage(_tables(spark, data_dir).title_sales)
+
+
+def sales_region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows whose global figure disagrees with the regional sum."""
+    return sa.sales_region_mismatch(_tables(spark, data_dir).title_sales)
+
+
+def release_year_viability(spark: SparkSession, data_dir: str, cutoff: int = 2013) -> DataFrame:
+    """Year range of parsed release dates and counts from ``cutoff`` on."""
+    return sa.release_year_viability(_tables(spark, data_dir).release_stats, cutoff)
+
+
+# -- indices --------------------------------------------------------------------------
+
+def index_series(spark: SparkSession, data_dir: str, name: str = "GVX") -> DataFrame:
+    """One index of the wide index table as a date-ordered series (default GVX)."""
+    return ix.index_series(_tables(spark, data_dir).index_closes, name)
+
+
+def unpivot_index_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide index table as long rows, missing values kept."""
+    return ix.unpivot_index_closes(_tables(spark, data_dir).index_closes)
+
+
+def index_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciliation of the index table's market closes with the vendor feed."""
+    t = _tables(spark, data_dir)
+    return ix.index_consistency(t.index_closes, qs.current_quotes(t.quotes, t.listings))

@@ -76,3 +76,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a job reads the same derived table several times (a label check,
+    level discovery and the final projection); the checkpoint lives in the
+    shared checkpoint folder, so a lost executor does not force a recompute of
+    the whole study.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
