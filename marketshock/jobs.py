@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketshock.plans import events as ev
+from marketshock.plans import export, run
 from marketshock.plans import features as fe
 from marketshock.plans import indices as ix
 from marketshock.plans import prices as pr
@@ -36,19 +37,33 @@ def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.price_panel(t.quotes, t.quote_lines, t.listings)
 
 
+def _stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price panel computed once and checkpointed for its several readers."""
+    return materialize(price_panel(spark, data_dir))
+
+
+def _stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return panel computed once (one quote scan) and checkpointed."""
+    return materialize(pr.return_panel(_stored_panel(spark, data_dir)))
+
+
 def return_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price panel with daily simple returns and the market index return."""
-    return pr.return_panel(price_panel(spark, data_dir))
+    return pr.return_panel(_stored_panel(spark, data_dir))
 
 
 def market_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-model intercept and slope per ticker."""
-    return st.fit_market_model(return_panel(spark, data_dir))
+    return st.fit_market_model(pr.return_panel(_stored_panel(spark, data_dir)))
 
 
 def abnormal_return_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return panel with expected and abnormal returns."""
-    return st.abnormal_return_panel(return_panel(spark, data_dir))
+    return st.abnormal_return_panel(_stored_returns(spark, data_dir))
+
+
+def _ar_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.abnormal_return_panel(_stored_returns(spark, data_dir))
 
 
 def quote_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +100,19 @@ def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with their as-of trading day, price and returns."""
-    return st.aligned_events(event_ingest(spark, data_dir), return_panel(spark, data_dir))
+    return st.aligned_events(event_ingest(spark, data_dir), _stored_returns(spark, data_dir))
 
 
 def events_with_car(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned events with the event-day AR and the CARs around the event."""
     return st.events_with_car(event_ingest(spark, data_dir),
-                              abnormal_return_panel(spark, data_dir))
+                              _ar_panel(spark, data_dir))
 
 
 def labeled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with every CAR window and the High/Medium/Low impact label."""
     return st.labeled_events(event_ingest(spark, data_dir),
-                             abnormal_return_panel(spark, data_dir))
+                             _ar_panel(spark, data_dir))
 
 
 def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +200,7 @@ def manual_vs_computed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: events, alignment, mean CAR, label mix, model coefficients."""
-    returns = return_panel(spark, data_dir)
+    returns = _stored_returns(spark, data_dir)
     ar = st.abnormal_return_panel(returns)
     labeled = st.labeled_events(event_ingest(spark, data_dir), ar)
     return rp.ticker_event_summary(labeled, st.fit_market_model(returns))
@@ -360,3 +375,23 @@ def index_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation of the index table's market closes with the vendor feed."""
     t = _tables(spark, data_dir)
     return ix.index_consistency(t.index_closes, qs.current_quotes(t.quotes, t.listings))
+
+
+# -- runs and exports -------------------------------------------------------------------
+
+def event_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole study from raw tables to labeled events, writing every intermediate table.
+
+    Tables go to ``out_dir`` (default: a folder under the shared checkpoint
+    folder named by the inputs); a restarted run resumes after the last
+    completed table.
+    """
+    return run.run_event_study(spark, data_dir, out_dir)
+
+
+def export_labeled_events_csv(spark: SparkSession, data_dir: str,
+                              path: str | None = None) -> DataFrame:
+    """Labeled events written as semicolon-separated text, returned as read back."""
+    if path is None:
+        path = f"{run.default_run_dir(spark, data_dir)}/exports/labeled_events_csv"
+    return export.export_labeled_events(labeled_events(spark, data_dir), path)

@@ -55,14 +55,18 @@ def key_spans(right: DataFrame, key: str, day: str) -> DataFrame:
 
 
 def asof_join_days(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str,
-                   payload: Sequence[str], matched_day: str) -> DataFrame:
+                   payload: Sequence[str], matched_day: str,
+                   spans: DataFrame | None = None) -> DataFrame:
     """Left join each left row to the latest right row of its key on or before its day.
 
     Adds ``matched_day`` (the right row's day) and the ``payload`` columns of
     the right row, all null when the key or day is null or no right row
-    qualifies. Left rows are never dropped or repeated.
+    qualifies. Left rows are never dropped or repeated. ``spans`` (from
+    ``key_spans``) may be given when a cheaper source with the same keys and
+    days exists, so the right side is not computed twice.
     """
-    spans = key_spans(right, key, right_day)
+    if spans is None:
+        spans = key_spans(right, key, right_day)
     calendar = day_calendar(right, key, right_day, payload, matched_day)
     d = F.col(left_day)
     # least() skips nulls, so a null day must be caught before it.

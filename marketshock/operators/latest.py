@@ -32,10 +32,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     order = list(order_by) + [c for c in tie_break if c not in order_by]
     if values is None:
         values = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order])
-    winner = F.max_by(F.struct(*[F.col(c) for c in values]), ordering).alias("_winner")
-    out = df.groupBy(*keys).agg(winner)
-    return out.select(*keys, *[F.col("_winner")[c].alias(c) for c in values])
+    # max() of one struct that leads with the ordering columns picks the latest
+    # record in a single comparison chain; the trailing value fields make the
+    # winner deterministic even among records tied on the whole ordering.
+    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    fields += [F.col(c).alias(f"_v{i}") for i, c in enumerate(values)]
+    out = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_winner"))
+    return out.select(*keys, *[F.col("_winner")[f"_v{i}"].alias(c) for i, c in enumerate(values)])
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, keys: Sequence[str],

@@ -11,6 +11,10 @@ the length of the calendar), and events pick up the values of their trading
 day through one as-of join. No per-event scan of the panel takes place, and
 events of a hot ticker spread over many join keys instead of one window
 partition.
+
+The return panel feeds several consumers (the model fit, the AR rows, the
+key spans); at scale, write it or checkpoint it once (``jobs`` does) so that
+the quote de-duplication and the return window run a single time.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketshock.functions.classify import impact_label
-from marketshock.operators.asof import asof_join_days
+from marketshock.operators.asof import asof_join_days, key_spans
 from marketshock.operators.regression import market_model
 from marketshock.operators.windows import add_calendar_sums
 from marketshock.plans.prices import RETURN_COLUMNS
@@ -64,7 +68,8 @@ def day_metrics(ar_panel: DataFrame, windows: Mapping[str, tuple[int, int]]) ->
     return add_calendar_sums(ar_panel, "AR", "ticker", "date", windows)
 
 
-def align(events: DataFrame, day_table: DataFrame, payload: list[str]) -> DataFrame:
+def align(events: DataFrame, day_table: DataFrame, payload: list[str],
+          spans: DataFrame | None = None) -> DataFrame:
     """As-of join: each event gets its ticker's latest panel day on or before its date.
 
     A weekend event moves back to the Friday, and an event after a ticker's
@@ -72,7 +77,7 @@ def align(events: DataFrame, day_table: DataFrame, payload: list[str]) -> DataFr
     date, or dated before the ticker's first quote, get nulls.
     """
     return asof_join_days(events, day_table, "ticker", "event_date", "date", payload,
-                          "trading_date")
+                          "trading_date", spans)
 
 
 def aligned_events(events: DataFrame, returns: DataFrame) -> DataFrame:
@@ -84,7 +89,10 @@ def _labeled_frame(events: DataFrame, ar_panel: DataFrame,
                    windows: Mapping[str, tuple[int, int]]) -> DataFrame:
     metrics = day_metrics(ar_panel, windows)
     payload = ALIGN_PAYLOAD + ["AR"] + list(windows)
-    return align(events, metrics, payload).withColumnRenamed("AR", "AR_event")
+    # Spans come from the AR panel itself (same keys and days), so the window
+    # computation feeds only the calendar.
+    spans = key_spans(ar_panel, "ticker", "date")
+    return align(events, metrics, payload, spans).withColumnRenamed("AR", "AR_event")
 
 
 def events_with_car(events: DataFrame, ar_panel: DataFrame) -> DataFrame:

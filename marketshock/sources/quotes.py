@@ -29,9 +29,9 @@ def alias_table(listings: DataFrame) -> DataFrame:
     Listings are reference data (hundreds of rows per exchange), so the join
     that applies them is planned by Spark's size check as a broadcast join.
     """
+    # Listing symbols are unique, so each symbol has at most one main symbol.
     return (listings.where(F.col("alias_of").isNotNull())
-            .select(F.col("symbol").alias("_alias_symbol"), F.col("alias_of").alias("_alias_of"))
-            .dropDuplicates(["_alias_symbol"]))
+            .select(F.col("symbol").alias("_alias_symbol"), F.col("alias_of").alias("_alias_of")))
 
 
 def apply_aliases(df: DataFrame, column: str, listings: DataFrame) -> DataFrame:
