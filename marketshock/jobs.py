@@ -22,7 +22,9 @@ from marketshock.plans import study as st
 from marketshock.session import materialize
 from marketshock.sources import quotes as qs
 from marketshock.sources.quote_files import parse_quote_lines
-from marketshock.sources.tables import StudyTables
+from marketshock.sources.tables import StudyTables, table_path
+from marketshock.streaming import events as se
+from marketshock.streaming import quotes as sq
 
 
 def _tables(spark: SparkSession, data_dir: str) -> StudyTables:
@@ -395,3 +397,36 @@ def export_labeled_events_csv(spark: SparkSession, data_dir: str,
     if path is None:
         path = f"{run.default_run_dir(spark, data_dir)}/exports/labeled_events_csv"
     return export.export_labeled_events(labeled_events(spark, data_dir), path)
+
+
+# -- streams ------------------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{run.default_run_dir(spark, data_dir)}/streams/{name}"
+
+
+def _run_quote_stream(spark: SparkSession, data_dir: str) -> str:
+    t = _tables(spark, data_dir)
+    out = _stream_dir(spark, data_dir, "quotes")
+    sq.run_quote_stream(spark, table_path(data_dir, "quotes"), t.listings, out).awaitTermination()
+    return out
+
+
+def quote_stream_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price panel maintained by streaming the vendor quote batches (restatements applied)."""
+    return sq.read_stream_panel(spark, _run_quote_stream(spark, data_dir))
+
+
+def quote_stream_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and market returns maintained by streaming the vendor quote batches."""
+    return sq.read_stream_returns(spark, _run_quote_stream(spark, data_dir))
+
+
+def event_stream_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events aligned to prices as their records stream in, corrections applied."""
+    t = _tables(spark, data_dir)
+    out = _stream_dir(spark, data_dir, "events")
+    returns = _stored_returns(spark, data_dir)
+    se.run_event_stream(spark, table_path(data_dir, "game_events"), t.listings, returns,
+                        out).awaitTermination()
+    return se.read_stream_aligned(spark, out)
