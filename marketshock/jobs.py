@@ -430,3 +430,8 @@ def event_stream_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     se.run_event_stream(spark, table_path(data_dir, "game_events"), t.listings, returns,
                         out).awaitTermination()
     return se.read_stream_aligned(spark, out)
+
+
+def car_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """t-statistics of the mean CAR around the event per event class."""
+    return rp.car_significance(labeled_events(spark, data_dir))

@@ -251,3 +251,21 @@ def missing_quote_days(panel: DataFrame, market: str = MARKET_TICKER) -> DataFra
             .select("ticker", "first_date", "last_date", "n_market_days",
                     (F.col("n_market_days") - F.coalesce("_present", F.lit(0)))
                     .cast("long").alias("n_missing")))
+
+
+def car_significance(labeled: DataFrame, column: str = "CAR_m1_p1") -> DataFrame:
+    """Cross-sectional t-test of the mean CAR per event class.
+
+    Per class: events with a CAR, mean, sample standard deviation, the
+    t-statistic ``mean / (std / sqrt(n))`` of the null hypothesis "no
+    abnormal return", null below two events or with zero deviation.
+    """
+    v = F.col(column)
+    per = (labeled.where(v.isNotNull() & ~F.isnan(column))
+           .withColumn("event_class", classify_event_type("event_type"))
+           .groupBy("event_class")
+           .agg(F.count(v).alias("n"), F.avg(v).alias("mean_car"),
+                F.stddev_samp(v).alias("std_car")))
+    t = F.when((F.col("n") >= 2) & (F.col("std_car") > 0),
+               F.col("mean_car") / (F.col("std_car") / F.sqrt(F.col("n"))))
+    return per.select("event_class", "n", "mean_car", "std_car", t.alias("t_stat"))

@@ -15,8 +15,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from marketshock.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -27,6 +25,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from marketshock.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="marketshock-test-")
     session = build_session(
         "local[8]", app_name="marketshock-tests", shuffle_partitions=8,
