@@ -17,9 +17,12 @@ instead:
 2. Each left row gets a lookup day: its own day when it lies inside the key's
    span, the key's last day when it lies after it, and no day when it lies
    before the first right row.
-3. A plain equi-join on ``(key, lookup day)`` finishes the match. Adaptive
-   execution splits hot join keys, and broadcasts the small span table once
-   its real size is known.
+3. A plain equi-join on ``(key, lookup day)`` finishes the match; adaptive
+   execution splits hot join keys.
+
+The span table (one row per key) is counted and broadcast when it is small,
+so the left side is shuffled once, on ``(key, lookup day)``, and never on the
+key alone, where a hot key would land in one task.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketshock.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+
 
 def day_calendar(right: DataFrame, key: str, day: str, payload: Sequence[str],
                  matched_day: str) -> DataFrame:
@@ -56,17 +61,20 @@ def key_spans(right: DataFrame, key: str, day: str) -> DataFrame:
 
 def asof_join_days(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str,
                    payload: Sequence[str], matched_day: str,
-                   spans: DataFrame | None = None) -> DataFrame:
+                   spans: DataFrame | None = None,
+                   max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Left join each left row to the latest right row of its key on or before its day.
 
     Adds ``matched_day`` (the right row's day) and the ``payload`` columns of
     the right row, all null when the key or day is null or no right row
     qualifies. Left rows are never dropped or repeated. ``spans`` (from
     ``key_spans``) may be given when a cheaper source with the same keys and
-    days exists, so the right side is not computed twice.
+    days exists, so the right side is not computed twice. Spans of up to
+    ``max_broadcast_keys`` keys are broadcast.
     """
     if spans is None:
         spans = key_spans(right, key, right_day)
+    spans = broadcast_if_small(spans, max_broadcast_keys)
     calendar = day_calendar(right, key, right_day, payload, matched_day)
     d = F.col(left_day)
     # least() skips nulls, so a null day must be caught before it.

@@ -53,7 +53,9 @@ def test_market_model_constant_market_return(spark):
     assert got["V"] == (None, None)
 
 
-def test_asof_takes_latest_day_and_keeps_nulls(spark):
+@pytest.mark.parametrize("max_broadcast_keys", [1_000_000, 0])
+def test_asof_takes_latest_day_and_keeps_nulls(spark, max_broadcast_keys):
+    # 0 keys forces the shuffle-join path for the span table; both paths must agree.
     right = spark.createDataFrame(
         [("A", D(2024, 1, 1), 2.0), ("A", D(2024, 1, 2), None), ("A", D(2024, 1, 5), 7.0)],
         "k string, day date, v double")
@@ -63,7 +65,8 @@ def test_asof_takes_latest_day_and_keeps_nulls(spark):
          ("e6", "B", D(2024, 1, 3)), ("e7", None, D(2024, 1, 3))],
         "id string, k string, d date")
     out = {r.id: (r.matched, r.v) for r in
-           asof_join_days(left, right, "k", "d", "day", ["v"], "matched").collect()}
+           asof_join_days(left, right, "k", "d", "day", ["v"], "matched",
+                          max_broadcast_keys=max_broadcast_keys).collect()}
     assert out["e0"] == (None, None)
     assert out["e1"] == (D(2024, 1, 1), 2.0)
     assert out["e2"] == (D(2024, 1, 2), None)
@@ -75,6 +78,16 @@ def test_asof_takes_latest_day_and_keeps_nulls(spark):
     assert len(out) == 8
 
 
+def test_broadcast_if_small_counts_before_hinting(spark):
+    from marketshock.operators.broadcast import broadcast_if_small
+
+    df = spark.range(5)
+    plan = broadcast_if_small(df, 5)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan.lower()
+    plan = broadcast_if_small(df, 4)._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in plan.lower()
+
+
 AR_ROWS = [(D(2024, 1, 3), 0.010), (D(2024, 1, 4), -0.020), (D(2024, 1, 5), 0.035),
            (D(2024, 1, 8), 0.004), (D(2024, 1, 9), None), (D(2024, 1, 10), 0.050)]
 
