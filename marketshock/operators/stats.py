@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketshock.operators.broadcast import broadcast_if_small
 from marketshock.session import ensure_checkpoint_dir
 
 _POS_MASK = (1 << 33) - 1
@@ -55,7 +56,10 @@ def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> tuple[Dat
     per_part = per_part.withColumn(
         "_off", F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)))
-    ranked = (ordered.join(per_part.select(*groups, "_pid", "_off", "_p0"), [*groups, "_pid"])
+    # One row per group and partition: broadcast when that is small, so the
+    # sorted values are not shuffled again.
+    offsets = broadcast_if_small(per_part.select(*groups, "_pid", "_off", "_p0"))
+    ranked = (ordered.join(offsets, [*groups, "_pid"])
               .select(*groups, "_v", (F.col("_off") + F.col("_pos") - F.col("_p0"))
                       .alias("_rank")))
     sizes = per_part.groupBy(*groups).agg(F.sum("_c").alias("n"))
@@ -71,19 +75,17 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     """
     groups = list(groups)
     ranked, sizes = ranked_values(df, groups, value)
-    spark = df.sparkSession
-    prob_table = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)],
-                                       "_qi int, _p double")
-    # One row per group and quantile: sizes has one row per group, and the
-    # quantile list is a handful of literals, so this is not a data-sized join.
-    wanted = (sizes.join(F.broadcast(prob_table), how="inner")
+    # One row per group and quantile: each group's size row is repeated once
+    # per requested probability.
+    probs_array = F.array(*[F.lit(float(p)) for p in probs])
+    wanted = (sizes.select(*groups, "n", F.posexplode(probs_array).alias("_qi", "_p"))
               .withColumn("_x", F.col("_p") * (F.col("n") - 1))
               .withColumn("_lo", F.floor("_x").cast("long"))
               .withColumn("_hi", F.ceil("_x").cast("long"))
               .withColumn("_frac", F.col("_x") - F.col("_lo")))
     needed = (wanted.select(*groups, F.col("_lo").alias("_rank"))
               .unionByName(wanted.select(*groups, F.col("_hi").alias("_rank"))).distinct())
-    picks = ranked.join(needed, [*groups, "_rank"], "inner")
+    picks = ranked.join(broadcast_if_small(needed), [*groups, "_rank"], "inner")
     lo_v = picks.select(*groups, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
     hi_v = picks.select(*groups, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
     q = (wanted.join(lo_v, [*groups, "_lo"]).join(hi_v, [*groups, "_hi"])
@@ -107,20 +109,24 @@ def box_stats(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     beyond the whiskers.
     """
     groups = list(groups)
+    if not groups:
+        # One group holding every row: a constant key keeps every join keyed.
+        whole = df.withColumn("_all", F.lit(1))
+        return box_stats(whole, ["_all"], value).drop("_all")
     quart = exact_quantiles(df, groups, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fences = quart.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns({
         "_lo_fence": F.col("q1") - 1.5 * F.col("_iqr"),
         "_hi_fence": F.col("q3") + 1.5 * F.col("_iqr")})
     vals = _clean_values(df, groups, value)
-    joined = vals.join(fences.select(*groups, "_lo_fence", "_hi_fence"), groups) if groups \
-        else vals.join(fences.select("_lo_fence", "_hi_fence"))
+    # One row per group; broadcast when small so no group's values meet in one task.
+    bounds = broadcast_if_small(fences.select(*groups, "_lo_fence", "_hi_fence"))
+    joined = vals.join(bounds, groups)
     inside = (F.col("_v") >= F.col("_lo_fence")) & (F.col("_v") <= F.col("_hi_fence"))
-    whiskers = (joined.groupBy(*groups) if groups else joined.groupBy()).agg(
+    whiskers = joined.groupBy(*groups).agg(
         F.min(F.when(inside, F.col("_v"))).alias("whisker_lo"),
         F.max(F.when(inside, F.col("_v"))).alias("whisker_hi"),
         F.count_if(~inside).alias("n_outliers"))
-    out = quart.join(whiskers, groups) if groups else quart.join(whiskers)
-    return out.select(*groups, *BOX_COLUMNS)
+    return quart.join(whiskers, groups).select(*groups, *BOX_COLUMNS)
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:
@@ -133,7 +139,9 @@ def describe(df: DataFrame, value: str) -> DataFrame:
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"), F.max(v).alias("max"))
     quart = exact_quantiles(df, [], value, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    out = basic.join(quart.drop("n"), how="left")
+    # Both sides are single-row aggregates; a constant key makes the join keyed.
+    one = F.lit(1).alias("_one")
+    out = basic.select("*", one).join(quart.drop("n").select("*", one), "_one", "left")
     return out.select("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
