@@ -9,6 +9,9 @@ defaults documented on each function.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketshock.plans import events as ev
@@ -393,9 +396,16 @@ def event_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def export_labeled_events_csv(spark: SparkSession, data_dir: str,
                               path: str | None = None) -> DataFrame:
-    """Labeled events written as semicolon-separated text, returned as read back."""
+    """Labeled events written as semicolon-separated text, returned as read back.
+
+    ``path`` must be a new folder. By default every export goes to a new folder
+    under the run folder, named by the time and a random suffix, so the
+    latest export sorts last and no earlier export is touched.
+    """
     if path is None:
-        path = f"{run.default_run_dir(spark, data_dir)}/exports/labeled_events_csv"
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+        path = (f"{run.default_run_dir(spark, data_dir)}/exports/labeled_events_csv/"
+                f"{stamp}-{uuid.uuid4().hex[:8]}")
     return export.export_labeled_events(labeled_events(spark, data_dir), path)
 
 

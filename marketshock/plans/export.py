@@ -15,8 +15,9 @@ EXPORT_SCHEMA = ("event_id string, event_date date, trading_date date, ticker st
 def export_labeled_events(labeled: DataFrame, path: str, sep: str = ";") -> DataFrame:
     """Write the export columns of labeled events to ``path`` and return the file read back.
 
-    Earlier output at ``path`` is replaced. Text keeps its spaces, delimiters,
-    quotes and line breaks; null and the empty string stay distinct.
+    ``path`` must not exist yet; earlier exports stay as they are. Text keeps
+    its spaces, delimiters, quotes and line breaks; null and the empty string
+    stay distinct.
     """
     write_csv(labeled.select(*EXPORT_COLUMNS), path, sep=sep)
     return read_csv(labeled.sparkSession, path, EXPORT_SCHEMA, sep=sep)

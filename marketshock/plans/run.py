@@ -3,14 +3,19 @@
 Each stage reads the Parquet table written by the stage before it, so the run
 never holds a long lineage, a lost executor costs at most the current stage,
 and later stages profit from Parquet pruning (the market index rows, for
-example, are read with a pushed-down filter). A stage whose output folder
-holds Spark's ``_SUCCESS`` marker is complete; a restarted run skips it and
-resumes after the last completed table.
+example, are read with a pushed-down filter).
+
+Every attempt at a stage writes to a new folder ``<out_dir>/<stage>/attempt=<id>``
+and nothing is overwritten or deleted. An attempt folder that holds Spark's
+``_SUCCESS`` marker is complete; a restarted run reads the completed attempt,
+skips the stage and resumes after the last completed table. Folders of
+attempts that failed part way are left in place and never read.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,18 +86,37 @@ class StudyRun:
         self.tables = StudyTables(spark, data_dir)
         self.out_dir = (out_dir or default_run_dir(spark, data_dir)).rstrip("/")
         self.stop_after = stop_after
+        self.attempt = f"attempt={uuid.uuid4().hex[:16]}"
         self.written: list[str] = []
         self.skipped: list[str] = []
 
     def path(self, name: str) -> str:
+        """Folder holding the attempts at stage ``name``."""
         return f"{self.out_dir}/{name}"
 
+    def completed(self, name: str) -> str | None:
+        """Folder of a completed attempt at stage ``name``, or None."""
+        fs, p = _fs_path(self.spark, self.path(name))
+        if not fs.exists(p):
+            return None
+        attempts = sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
+        done = [a for a in attempts if is_complete(self.spark, a)]
+        return done[0] if done else None
+
+    def table(self, name: str) -> DataFrame:
+        """The written table of a completed stage."""
+        path = self.completed(name)
+        if path is None:
+            raise FileNotFoundError(f"stage {name} has no completed table under {self.out_dir}")
+        return self.spark.read.parquet(path)
+
     def stage(self, name: str, build) -> DataFrame:
-        path = self.path(name)
-        if is_complete(self.spark, path):
+        path = self.completed(name)
+        if path is not None:
             self.skipped.append(name)
         else:
-            build().write.mode("overwrite").parquet(path)
+            path = f"{self.path(name)}/{self.attempt}"
+            build().write.mode("errorifexists").parquet(path)
             self.written.append(name)
         if self.stop_after == name:
             raise StopAfterStage(name)
@@ -114,7 +138,7 @@ class StudyRun:
 
     def label_report(self) -> DataFrame:
         """Counts per impact label of the written labeled events."""
-        labeled = self.spark.read.parquet(self.path("labeled_events"))
+        labeled = self.table("labeled_events")
         return labeled.groupBy("impact_label").agg(F.count(F.lit(1)).alias("n_events"))
 
 

@@ -27,8 +27,12 @@ def _options(sep: str) -> dict[str, str]:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as delimited text with a header, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_options(sep)).csv(path)
+    """Write ``df`` as delimited text with a header to the new folder ``path``.
+
+    Existing output is never replaced or deleted: writing to a path that
+    already exists fails. Write each export to a new folder instead.
+    """
+    df.write.mode("errorifexists").options(**_options(sep)).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",

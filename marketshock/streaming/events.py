@@ -3,9 +3,11 @@
 Records arrive late (up to years after the event) and corrected records
 replace earlier ones, so there is no watermark after which an event is final.
 Instead of keeping every event in streaming state, each micro-batch merges
-its records into the current-events table, which is partitioned by a hash
-bucket of ``event_id``: a micro-batch rewrites only the buckets it touches,
-and re-aligns only the events in them against the (complete) return panel.
+its records into the current-events log, partitioned by a hash bucket of
+``event_id`` so that a micro-batch reads only the buckets it touches. The
+events whose current record changed are aligned against the (complete) return
+panel and appended to the aligned-events log. Both logs are read as "latest
+version per key" (``streaming/sinks.py``).
 """
 
 from __future__ import annotations
@@ -17,12 +19,7 @@ from marketshock import schemas
 from marketshock.plans.events import RAW_EVENT_COLUMNS, resolve_tickers
 from marketshock.functions.dates import parse_dayfirst_date
 from marketshock.plans.study import align
-from marketshock.streaming.sinks import (
-    path_exists,
-    replace_partitions,
-    stream_source_path,
-    upsert_partitions,
-)
+from marketshock.streaming.sinks import append_rows, current_rows, stream_source_path, upsert
 
 #: Number of hash buckets of the event tables; size it so one bucket's events
 #: fit comfortably in one task (for example one bucket per 1-2 million events).
@@ -52,20 +49,17 @@ class EventStreamTables:
 
 
 def merge_event_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame,
-                      returns: DataFrame, tables: EventStreamTables,
+                      returns: DataFrame, tables: EventStreamTables, version: int,
                       buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of records and re-align the events of the touched buckets."""
+    """Merge one micro-batch of records and re-align the events whose record changed."""
     staged = batch.select(*RAW_EVENT_COLUMNS).withColumn("bucket", bucket_of("event_id", buckets))
-    touched = upsert_partitions(spark, staged, tables.current, ["event_id"], ["recorded_at"],
-                                "bucket")
-    if not touched:
-        return
-    current = spark.read.parquet(tables.current).where(F.col("bucket").isin(touched))
-    typed = current.withColumn("event_date", parse_dayfirst_date("event_date"))
+    changed = upsert(spark, staged, tables.current, ["event_id"], ["recorded_at"], "bucket",
+                     version)
+    typed = changed.withColumn("event_date", parse_dayfirst_date("event_date"))
     events = resolve_tickers(typed, listings)
     aligned = (align(events, returns, ["adj_close", "return", "market_return"])
                .select(*ALIGNED_STREAM_COLUMNS, "bucket"))
-    replace_partitions(aligned, tables.aligned, "bucket")
+    append_rows(aligned, tables.aligned, "bucket", version)
 
 
 def run_event_stream(spark: SparkSession, events_path: str, listings: DataFrame,
@@ -75,7 +69,7 @@ def run_event_stream(spark: SparkSession, events_path: str, listings: DataFrame,
     tables = EventStreamTables(out_dir)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_event_batch(spark, batch, listings, returns, tables, buckets)
+        merge_event_batch(spark, batch, listings, returns, tables, epoch_id, buckets)
 
     writer = (event_stream(spark, events_path, files_per_batch).writeStream
               .foreachBatch(on_batch).option("checkpointLocation", tables.checkpoint))
@@ -84,13 +78,20 @@ def run_event_stream(spark: SparkSession, events_path: str, listings: DataFrame,
 
 
 def read_stream_aligned(spark: SparkSession, out_dir: str) -> DataFrame:
-    tables = EventStreamTables(out_dir)
-    if not path_exists(spark, tables.aligned):
+    """Aligned events an event stream maintains under ``out_dir``."""
+    aligned = current_rows(spark, EventStreamTables(out_dir).aligned, ["event_id"],
+                           ALIGNED_STREAM_COLUMNS)
+    if aligned is None:
         return spark.createDataFrame(
             [], "event_id string, event_date date, trading_date date, ticker string, "
                 "adj_close double, return double, market_return double")
-    return spark.read.parquet(tables.aligned).select(*ALIGNED_STREAM_COLUMNS)
+    return aligned
 
 
 def read_current_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(EventStreamTables(out_dir).current).select(*RAW_EVENT_COLUMNS)
+    """Current raw record of every event an event stream has seen."""
+    current = current_rows(spark, EventStreamTables(out_dir).current, ["event_id"],
+                           RAW_EVENT_COLUMNS)
+    if current is None:
+        return spark.createDataFrame([], schemas.GAME_EVENTS).select(*RAW_EVENT_COLUMNS)
+    return current

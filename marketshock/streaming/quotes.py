@@ -1,18 +1,19 @@
 """Quote batches as a stream: the current quotes, the price panel and the returns kept current.
 
-Each micro-batch of vendor rows is merged into the current-quotes table
+Each micro-batch of vendor rows is merged into the current-quotes log
 (partitioned by trading year; a vendor batch covers one year, so a
-micro-batch usually rewrites one partition), the panel partitions of the same
-years are refreshed, and returns are recomputed from the earliest touched
-year on. A restated price changes later returns of its ticker (carried
-prices and the previous-row rule), and a restated index price changes the
-market return of every ticker on that date, so all rows from the earliest
-touched year onward are recomputed; the carried price at the start of that
-year comes from one aggregate over the earlier years.
-
-Progress lives in the stream's checkpoint folder: a restarted stream neither
-loses nor repeats input files, and a replayed micro-batch merges to the same
-tables.
+micro-batch usually touches one partition). The quotes whose current value
+changed go to the panel log, and returns are recomputed from the earliest
+touched year on: a restated price changes later returns of its ticker
+(carried prices and the previous-row rule), and a restated index price changes
+the market return of every ticker on that date. The carried price at the
+start of that year comes from one aggregate over the earlier years. Only
+return rows that differ from the current ones are appended.
+
+All three tables are append-only logs read as "latest version per key"
+(``streaming/sinks.py``). Progress lives in the stream's checkpoint folder: a
+restarted stream neither loses nor repeats input files, and a replayed
+micro-batch appends rows equal to those it appended before.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from marketshock import schemas
 from marketshock.plans.prices import PANEL_COLUMNS, RETURN_COLUMNS
 from marketshock.sources.quotes import MARKET_TICKER, QUOTE_VALUES, normalized_quotes
 from marketshock.streaming.sinks import (
-    path_exists,
-    replace_partitions,
+    append_rows,
+    changed_rows,
+    current_rows,
+    partition_values,
     stream_source_path,
-    upsert_partitions,
+    upsert,
 )
 
 CURRENT_COLUMNS = ["symbol", "trade_date", *QUOTE_VALUES, "_raw_symbol", "year"]
@@ -79,27 +82,32 @@ class QuoteStreamTables:
 
 
 def merge_quote_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame,
-                      tables: QuoteStreamTables, with_returns: bool = True) -> None:
-    """Merge one micro-batch of vendor rows into the current quotes, panel and returns."""
+                      tables: QuoteStreamTables, version: int, with_returns: bool = True) -> None:
+    """Merge one micro-batch of vendor rows into the current quotes, panel and returns.
+
+    ``version`` is the micro-batch number; it orders the appended rows.
+    """
     norm = (normalized_quotes(batch, listings)
             .select(F.col("ticker").alias("symbol"), "trade_date", *QUOTE_VALUES,
                     F.col("symbol").alias("_raw_symbol"),
                     F.year("trade_date").alias("year")))
-    years = upsert_partitions(spark, norm, tables.current, ["symbol", "trade_date"],
-                              ["loaded_at", "batch_id", "_raw_symbol"], "year")
+    changed = upsert(spark, norm, tables.current, ["symbol", "trade_date"],
+                     ["loaded_at", "batch_id", "_raw_symbol"], "year", version)
+    years = partition_values(changed, "year")
     if not years:
         return
-    current = spark.read.parquet(tables.current).where(F.col("year").isin(years))
-    panel_rows = current.select(F.col("trade_date").alias("date"),
+    panel_rows = changed.select(F.col("trade_date").alias("date"),
                                 F.col("symbol").alias("ticker"), "adj_close", "year")
-    replace_partitions(panel_rows, tables.panel, "year")
+    append_rows(panel_rows, tables.panel, "year", version)
     if with_returns:
         first = min(years)
-        panel = spark.read.parquet(tables.panel).select(*PANEL_COLUMNS)
+        panel = _current_panel(spark, tables)
         rows = returns_from_year(panel, first).withColumn("year", F.year("date"))
         # Rows of untouched years after the first touched one can change too
-        # (carried prices, index returns), so every year from it on is rewritten.
-        replace_partitions(rows, tables.returns, "year")
+        # (carried prices, index returns), so every year from it on is compared.
+        old = current_rows(spark, tables.returns, ["ticker", "date"], [*RETURN_COLUMNS, "year"],
+                           where=F.col("year") >= first, before_version=version)
+        append_rows(changed_rows(rows, old), tables.returns, "year", version)
 
 
 def run_quote_stream(spark: SparkSession, quotes_path: str, listings: DataFrame, out_dir: str,
@@ -109,7 +117,7 @@ def run_quote_stream(spark: SparkSession, quotes_path: str, listings: DataFrame,
     tables = QuoteStreamTables(out_dir)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_quote_batch(spark, batch, listings, tables, with_returns)
+        merge_quote_batch(spark, batch, listings, tables, epoch_id, with_returns)
 
     writer = (quote_stream(spark, quotes_path, files_per_batch).writeStream
               .foreachBatch(on_batch).option("checkpointLocation", tables.checkpoint))
@@ -117,17 +125,22 @@ def run_quote_stream(spark: SparkSession, quotes_path: str, listings: DataFrame,
     return writer.start()
 
 
+def _current_panel(spark: SparkSession, tables: QuoteStreamTables) -> DataFrame:
+    panel = current_rows(spark, tables.panel, ["ticker", "date"], PANEL_COLUMNS)
+    return panel if panel is not None else spark.createDataFrame([], schemas.PRICE_PANEL)
+
+
 def read_stream_panel(spark: SparkSession, out_dir: str) -> DataFrame:
-    tables = QuoteStreamTables(out_dir)
-    if not path_exists(spark, tables.panel):
-        return spark.createDataFrame([], schemas.PRICE_PANEL)
-    return spark.read.parquet(tables.panel).select(*PANEL_COLUMNS)
+    """The price panel a quote stream maintains under ``out_dir``."""
+    return _current_panel(spark, QuoteStreamTables(out_dir))
 
 
 def read_stream_returns(spark: SparkSession, out_dir: str) -> DataFrame:
-    tables = QuoteStreamTables(out_dir)
-    if not path_exists(spark, tables.returns):
+    """The return panel a quote stream maintains under ``out_dir``."""
+    returns = current_rows(spark, QuoteStreamTables(out_dir).returns, ["ticker", "date"],
+                           RETURN_COLUMNS)
+    if returns is None:
         return spark.createDataFrame(
             [], "date date, ticker string, adj_close double, return double, "
                 "market_return double")
-    return spark.read.parquet(tables.returns).select(*RETURN_COLUMNS)
+    return returns

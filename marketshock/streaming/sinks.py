@@ -1,24 +1,35 @@
-"""Partitioned Parquet tables that micro-batches upsert into.
-
-Without a table format that supports ``MERGE``, an upsert rewrites whole
-partitions: each micro-batch reads only the partitions its rows fall into,
-merges its rows with them (latest record wins) and replaces exactly those
-partitions with dynamic partition overwrite. The merged rows are
-checkpointed before the write, so the partitions being replaced are never
-read while they are overwritten. The merge is idempotent and
-order-independent, so a micro-batch replayed after a failure changes nothing.
+"""Append-only Parquet logs that micro-batches upsert into.
+
+No table format with ``MERGE`` is assumed, and no file is ever rewritten or
+deleted. An upsert appends the rows it changes, tagged with the number of the
+micro-batch that wrote them (``_version``), to a Parquet table partitioned by
+a coarse column (trading year, event-id bucket). The current table is the
+latest version of each key: one hash aggregate over the log that combines
+map-side (``current_rows``), reading only the partitions asked for.
+
+A micro-batch compares its rows with the table as it stood before its own
+version, so a micro-batch replayed after a failure appends the same rows
+again, which the latest-version rule reads as one: replays change nothing.
+
+The log grows with every change. To compact it, write ``current_rows`` of the
+log (with its partition and version columns) to a new folder and point the
+stream's readers at that folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketshock.operators.latest import latest_per_key
 from marketshock.session import materialize
 
+#: Column of a log that holds the micro-batch number that wrote the row.
+VERSION = "_version"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,27 +59,61 @@ def partition_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                      order_by: Sequence[str], partition_column: str) -> list:
-    """Merge ``updates`` into the table at ``path``; return the partitions rewritten.
+def append_rows(df: DataFrame, path: str, partition_column: str, version: int) -> None:
+    """Append ``df`` to the log at ``path``, tagged with ``version``."""
+    (df.withColumn(VERSION, F.lit(version).cast("long"))
+     .write.mode("append").partitionBy(partition_column).parquet(path))
+
+
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
+                 where: Column | None = None,
+                 before_version: int | None = None) -> DataFrame | None:
+    """Latest version of each key in the log at ``path``, as ``columns``.
+
+    ``where`` restricts the log (a condition on the partition column prunes
+    partitions); ``before_version`` ignores rows written by that micro-batch or
+    later. ``None`` when the log does not exist yet.
+    """
+    if not path_exists(spark, path):
+        return None
+    log = spark.read.parquet(path)
+    if where is not None:
+        log = log.where(where)
+    if before_version is not None:
+        log = log.where(F.col(VERSION) < before_version)
+    values = [c for c in columns if c not in keys]
+    return latest_per_key(log, keys, [VERSION], values=values).select(*columns)
+
+
+def changed_rows(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Rows of ``new`` without an equal row in ``old`` (nulls compare equal)."""
+    if old is None:
+        return new
+    columns = new.columns
+    prior = old.select(*[F.col(c).alias(f"_old_{c}") for c in columns])
+    same = reduce(lambda a, b: a & b,
+                  [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in columns])
+    return new.join(prior, same, "left_anti")
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
+           order_by: Sequence[str], partition_column: str, version: int) -> DataFrame:
+    """Merge ``updates`` into the log at ``path``; return the rows that changed.
 
     ``updates`` carries the table's columns, the partition column included.
+    Per key the row with the greatest ``order_by`` tuple wins, among the
+    current rows and the updates alike, so an old record delivered again never
+    replaces a newer one. The changed rows are checkpointed before they are
+    appended, so the log is never read while it is written.
     """
+    columns = updates.columns
     touched = partition_values(updates, partition_column)
     if not touched:
-        return []
-    merged = updates
-    if path_exists(spark, path):
-        current = (spark.read.parquet(path)
-                   .where(F.col(partition_column).isin(touched))
-                   .select(*updates.columns))
-        merged = current.unionByName(updates)
-    merged = latest_per_key(merged, keys, order_by).select(*updates.columns)
-    replace_partitions(materialize(merged), path, partition_column)
-    return touched
-
-
-def replace_partitions(df: DataFrame, path: str, partition_column: str) -> None:
-    """Overwrite the partitions present in ``df`` and leave all others in place."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
+        return updates.limit(0)
+    current = current_rows(spark, path, keys, columns, F.col(partition_column).isin(touched),
+                           before_version=version)
+    merged = updates if current is None else current.unionByName(updates)
+    merged = latest_per_key(merged, keys, order_by).select(*columns)
+    changed = materialize(changed_rows(merged, current))
+    append_rows(changed, path, partition_column, version)
+    return changed

@@ -28,7 +28,7 @@ def test_run_resumes_after_last_completed_table(spark, odd, scratch_dir):
     expected = jobs.labeled_events(spark, odd).select(*result.columns)
     assert_same_rows([tuple(r) for r in result.collect()],
                      [tuple(r) for r in expected.collect()], tol=0, context="run")
-    written_panel = spark.read.parquet(os.path.join(out, "price_panel"))
+    written_panel = second.table("price_panel")
     assert_same_rows([tuple(r) for r in written_panel.collect()],
                      [tuple(r) for r in jobs.price_panel(spark, odd).collect()], tol=0)
 
@@ -50,7 +50,8 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch_dir):
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(scratch_dir, "export")
     write_csv(df, path, sep=";")
-    write_csv(df, path, sep=";")  # a second export replaces the first
+    with pytest.raises(Exception):
+        write_csv(df, path, sep=";")  # existing output is never replaced
     back = read_csv(spark, path, schema, sep=";")
     assert_same_rows([tuple(r) for r in back.collect()], rows, tol=0, context="csv")
 

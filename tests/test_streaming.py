@@ -80,3 +80,21 @@ def test_event_stream_matches_batch(spark, odd, scratch_dir):
     want_current = ev.current_event_records(t.game_events)
     assert_same_rows([tuple(r) for r in current.collect()],
                      [tuple(r) for r in want_current.collect()], tol=0, context="current")
+
+
+def test_replayed_micro_batch_changes_nothing(spark, odd, scratch_dir):
+    t = StudyTables(spark, odd)
+    out = os.path.join(scratch_dir, "replay")
+    tables = sq.QuoteStreamTables(out)
+    sq.merge_quote_batch(spark, t.quotes, t.listings, tables, 0)
+    panel = sorted(tuple(r) for r in sq.read_stream_panel(spark, out).collect())
+    returns = [tuple(r) for r in sq.read_stream_returns(spark, out).collect()]
+    # Micro-batch 0 runs again, as after a failure before its progress was saved.
+    sq.merge_quote_batch(spark, t.quotes, t.listings, tables, 0)
+    assert sorted(tuple(r) for r in sq.read_stream_panel(spark, out).collect()) == panel
+    assert_same_rows([tuple(r) for r in sq.read_stream_returns(spark, out).collect()], returns,
+                     tol=0, context="replay")
+    # The same rows delivered by a later micro-batch change no current value.
+    sq.merge_quote_batch(spark, t.quotes, t.listings, tables, 1)
+    log = spark.read.parquet(tables.current)
+    assert log.where(log["_version"] == 1).count() == 0
