@@ -253,3 +253,11 @@ def test_quote_file_lines_parse_and_reject(spark):
                    ("ABC", D(2024, 1, 9)): None}
     # Line 5 keeps a space before its comma, so its date part is not yyyy-MM-dd.
     assert sorted(r.line_no for r in rejected.collect()) == [5, 9, 10, 11]
+
+
+def test_wide_panel_refuses_too_many_tickers(spark):
+    rows = [(D(2024, 1, 1), t, 1.0) for t in ["a", "b", "c"]]
+    df = spark.createDataFrame(rows, "date date, ticker string, adj_close double")
+    assert price_panel_wide(df, max_columns=3).columns == ["date", "a", "b", "c"]
+    with pytest.raises(ValueError):
+        price_panel_wide(df, max_columns=2)
