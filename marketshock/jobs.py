@@ -103,20 +103,26 @@ def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.ingest_events(t.game_events, t.listings)
 
 
+def _study_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current typed events without the long free-text columns, which no study job outputs."""
+    t = _tables(spark, data_dir)
+    return ev.ingest_events(t.game_events, t.listings, ev.STUDY_EVENT_COLUMNS)
+
+
 def aligned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with their as-of trading day, price and returns."""
-    return st.aligned_events(event_ingest(spark, data_dir), _stored_returns(spark, data_dir))
+    return st.aligned_events(_study_events(spark, data_dir), _stored_returns(spark, data_dir))
 
 
 def events_with_car(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aligned events with the event-day AR and the CARs around the event."""
-    return st.events_with_car(event_ingest(spark, data_dir),
+    return st.events_with_car(_study_events(spark, data_dir),
                               _ar_panel(spark, data_dir))
 
 
 def labeled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with every CAR window and the High/Medium/Low impact label."""
-    return st.labeled_events(event_ingest(spark, data_dir),
+    return st.labeled_events(_study_events(spark, data_dir),
                              _ar_panel(spark, data_dir))
 
 
@@ -132,22 +138,22 @@ def event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current event records written more than a week after the event."""
-    return ev.late_records(event_ingest(spark, data_dir))
+    return ev.late_records(_study_events(spark, data_dir))
 
 
 def event_ticker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved tickers of current events, null included, with counts."""
-    return ev.event_ticker_counts(event_ingest(spark, data_dir))
+    return ev.event_ticker_counts(_study_events(spark, data_dir))
 
 
 def publisher_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers whose events spell the publisher in more than one way."""
-    return ev.publisher_spellings(event_ingest(spark, data_dir))
+    return ev.publisher_spellings(_study_events(spark, data_dir))
 
 
 def unpriced_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event tickers without any price row, with their event counts."""
-    return st.unpriced_tickers(event_ingest(spark, data_dir), price_panel(spark, data_dir))
+    return st.unpriced_tickers(_study_events(spark, data_dir), price_panel(spark, data_dir))
 
 
 def events_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,19 +163,23 @@ def events_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event class of every current event by ordered keyword rules."""
-    return rp.classify_events(event_upsert(spark, data_dir))
+    records = ev.current_event_records(_tables(spark, data_dir).game_events,
+                                       ["event_id", "event_type", "recorded_at"])
+    return rp.classify_events(records)
 
 
 def check_impact_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysts' impact values outside low, medium and high after cleaning."""
-    return fe.label_violations(event_upsert(spark, data_dir), "impact_expectation_manual")
+    records = ev.current_event_records(_tables(spark, data_dir).game_events,
+                                       ["event_id", "impact_expectation_manual", "recorded_at"])
+    return fe.label_violations(records, "impact_expectation_manual")
 
 
 # -- event windows and reports ------------------------------------------------
 
 def event_car_window(spark: SparkSession, data_dir: str, lo: int = -3, hi: int = 3) -> DataFrame:
     """CAR of each event over ``trading_date + lo .. + hi`` calendar days (default -3..3)."""
-    return st.event_car_window(event_ingest(spark, data_dir),
+    return st.event_car_window(_study_events(spark, data_dir),
                                abnormal_return_panel(spark, data_dir), lo, hi)
 
 
@@ -207,7 +217,7 @@ def ticker_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: events, alignment, mean CAR, label mix, model coefficients."""
     returns = _stored_returns(spark, data_dir)
     ar = st.abnormal_return_panel(returns)
-    labeled = st.labeled_events(event_ingest(spark, data_dir), ar)
+    labeled = st.labeled_events(_study_events(spark, data_dir), ar)
     return rp.ticker_event_summary(labeled, st.fit_market_model(returns))
 
 

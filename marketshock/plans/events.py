@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,30 @@ from marketshock.sources.quotes import apply_aliases
 
 RAW_EVENT_COLUMNS = EVENT_COLUMNS
 
+#: Long free-text columns of event records (links and analysts' notes, up to
+#: thousands of words). Jobs that do not output them leave them out before the
+#: de-duplication, so they are neither read from storage nor shuffled.
+TEXT_COLUMNS = ("source_url", "notes")
+
+#: Event columns the study itself uses: every column but the long free text.
+STUDY_EVENT_COLUMNS = [c for c in EVENT_COLUMNS if c not in TEXT_COLUMNS]
+
 
-def current_event_records(game_events: DataFrame) -> DataFrame:
+def current_event_records(game_events: DataFrame,
+                          columns: Sequence[str] = RAW_EVENT_COLUMNS) -> DataFrame:
     """One raw record per ``event_id``: the one with the latest ``recorded_at``.
 
     Exact repeats count once. Values are copied unchanged, white space and
     case included, and the result does not depend on the arrival order.
+    ``columns`` (which must hold ``event_id`` and ``recorded_at``) chooses the
+    columns kept; records equal in ``event_id`` and ``recorded_at`` are copies,
+    so the choice does not change which record wins.
     """
-    values = [c for c in RAW_EVENT_COLUMNS if c != "event_id"]
-    latest = latest_per_key(game_events, ["event_id"], ["recorded_at"], values=values)
-    return latest.select(*RAW_EVENT_COLUMNS)
+    columns = list(columns)
+    values = [c for c in columns if c != "event_id"]
+    latest = latest_per_key(game_events.select(*columns), ["event_id"], ["recorded_at"],
+                            values=values)
+    return latest.select(*columns)
 
 
 def stock_publishers(listings: DataFrame) -> DataFrame:
@@ -48,11 +64,17 @@ def resolve_tickers(events: DataFrame, listings: DataFrame) -> DataFrame:
     return apply_aliases(resolved.drop("_pub_name", "_pub_symbol"), "ticker", listings)
 
 
-def ingest_events(game_events: DataFrame, listings: DataFrame) -> DataFrame:
-    """Current typed events: latest record, ``event_date`` parsed, ticker resolved."""
-    current = current_event_records(game_events)
+def ingest_events(game_events: DataFrame, listings: DataFrame,
+                  columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Current typed events: latest record, ``event_date`` parsed, ticker resolved.
+
+    ``columns`` chooses the output columns (``STUDY_EVENT_COLUMNS`` leaves the
+    long free text out); ``event_id``, ``event_date``, ``publisher``, ``ticker``
+    and ``recorded_at`` are needed.
+    """
+    current = current_event_records(game_events, columns)
     typed = current.withColumn("event_date", parse_dayfirst_date("event_date"))
-    return resolve_tickers(typed, listings).select(*EVENT_COLUMNS)
+    return resolve_tickers(typed, listings).select(*columns)
 
 
 def unparsed_event_dates(game_events: DataFrame, listings: DataFrame) -> DataFrame:
