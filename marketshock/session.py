@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files of derived tables that are no longer referenced are
+    # removed by Spark itself; it only touches files this application wrote.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
