@@ -452,6 +452,13 @@ def event_stream_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return se.read_stream_aligned(spark, out)
 
 
+def caar_by_day(spark: SparkSession, data_dir: str, lo: int = -5, hi: int = 5) -> DataFrame:
+    """Average and cumulative average abnormal return per calendar day around events."""
+    returns = _stored_returns(spark, data_dir)
+    aligned = st.aligned_events(_study_events(spark, data_dir), returns)
+    return rp.caar_by_day(aligned, st.abnormal_return_panel(returns), lo, hi)
+
+
 def car_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """t-statistics of the mean CAR around the event per event class."""
     return rp.car_significance(labeled_events(spark, data_dir))

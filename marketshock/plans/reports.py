@@ -269,3 +269,36 @@ def car_significance(labeled: DataFrame, column: str = "CAR_m1_p1") -> DataFrame
     t = F.when((F.col("n") >= 2) & (F.col("std_car") > 0),
                F.col("mean_car") / (F.col("std_car") / F.sqrt(F.col("n"))))
     return per.select("event_class", "n", "mean_car", "std_car", t.alias("t_stat"))
+
+
+def caar_by_day(events: DataFrame, ar_panel: DataFrame, lo: int = -5, hi: int = 5) -> DataFrame:
+    """Average and cumulative average abnormal return per calendar day around events.
+
+    ``events`` are aligned events (``ticker``, ``trading_date``). For every
+    event with a trading day and every offset ``d`` in ``lo .. hi``
+    calendar days, the AR of the event's ticker on ``trading_date + d`` is
+    looked up (weekends and missing quotes give none). Per offset:
+    ``n_events`` counts the non-null ARs found, ``aar`` is their mean (null
+    when none), and ``caar`` sums ``aar`` from ``lo`` up to the offset, a
+    null ``aar`` adding nothing. This is the event study's average path of
+    abnormal returns around the event.
+
+    Each event is repeated once per offset (a bounded fan-out of
+    ``hi - lo + 1``) and joined to the panel on ``(ticker, date)``, so the
+    events of a hot ticker spread over many join keys. The result has one row
+    per offset, so the running sum is a window over a handful of rows.
+    """
+    if lo > hi:
+        raise ValueError(f"window start {lo} is after its end {hi}")
+    offsets = (events.where(F.col("trading_date").isNotNull())
+               .select("ticker", "trading_date",
+                       F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day_offset"))
+               .withColumn("date", F.date_add("trading_date", F.col("day_offset"))))
+    ar = ar_panel.select("ticker", "date", "AR")
+    per_day = (offsets.join(ar, ["ticker", "date"], "left")
+               .groupBy("day_offset")
+               .agg(F.count("AR").alias("n_events"), F.avg("AR").alias("aar")))
+    running = Window.orderBy("day_offset").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select(F.col("day_offset").cast("int"), "n_events", "aar",
+                          F.sum(F.coalesce(F.col("aar"), F.lit(0.0))).over(running)
+                          .alias("caar"))

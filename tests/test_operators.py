@@ -261,3 +261,28 @@ def test_wide_panel_refuses_too_many_tickers(spark):
     assert price_panel_wide(df, max_columns=3).columns == ["date", "a", "b", "c"]
     with pytest.raises(ValueError):
         price_panel_wide(df, max_columns=2)
+
+
+def test_caar_by_day_matches_brute_force(spark):
+    from marketshock.plans.reports import caar_by_day
+
+    # Weekdays of two weeks; Jan 6 and 7 are a weekend, Jan 9 has a null AR.
+    ar = {D(2024, 1, d): 0.001 * d for d in (1, 2, 3, 4, 5, 8, 10)}
+    ar[D(2024, 1, 9)] = None
+    panel = spark.createDataFrame([("A", d, v) for d, v in ar.items()],
+                                  "ticker string, date date, AR double")
+    events = [("A", D(2024, 1, 3)), ("A", D(2024, 1, 8)), ("A", None), ("B", D(2024, 1, 3)),
+              ("A", D(2024, 1, 8))]
+    ev = spark.createDataFrame(events, "ticker string, trading_date date")
+    got = {r.day_offset: (r.n_events, r.aar, r.caar) for r in caar_by_day(ev, panel, -2, 2).collect()}
+    caar = 0.0
+    for k in range(-2, 3):
+        vals = [ar.get(t + dt.timedelta(days=k)) for tk, t in events if tk == "A" and t]
+        vals = [v for v in vals if v is not None]
+        aar = sum(vals) / len(vals) if vals else None
+        caar += aar or 0.0
+        n, g_aar, g_caar = got[k]
+        assert n == len(vals)
+        assert (g_aar is None and aar is None) or math.isclose(g_aar, aar)
+        assert math.isclose(g_caar, caar, abs_tol=1e-15)
+    assert len(got) == 5
