@@ -98,3 +98,30 @@ def test_replayed_micro_batch_changes_nothing(spark, odd, scratch_dir):
     sq.merge_quote_batch(spark, t.quotes, t.listings, tables, 1)
     log = spark.read.parquet(tables.current)
     assert log.where(log["_version"] == 1).count() == 0
+
+
+def test_log_upsert_keeps_latest_and_ignores_own_version(spark, scratch_dir):
+    from marketshock.streaming.sinks import current_rows, upsert
+
+    path = os.path.join(scratch_dir, "log")
+    schema = "k string, t int, v double, p int"
+    first = spark.createDataFrame([("a", 1, 1.0, 0), ("b", 1, None, 0)], schema)
+    changed = upsert(spark, first, path, ["k"], ["t"], "p", version=0)
+    assert changed.count() == 2
+    # Same values again (b's null included) change nothing; an older record of
+    # a never wins; a newer record of b replaces its null.
+    second = spark.createDataFrame([("a", 0, 9.0, 0), ("b", 1, None, 0), ("b", 2, 5.0, 0)],
+                                   schema)
+    changed = upsert(spark, second, path, ["k"], ["t"], "p", version=1)
+    assert [tuple(r) for r in changed.collect()] == [("b", 2, 5.0, 0)]
+    cols = ["k", "t", "v", "p"]
+    now = {r.k: (r.t, r.v) for r in current_rows(spark, path, ["k"], cols).collect()}
+    assert now == {"a": (1, 1.0), "b": (2, 5.0)}
+    # Version 1 replayed: compared with the log before version 1, so it appends
+    # the same change again, which reads as one row.
+    changed = upsert(spark, second, path, ["k"], ["t"], "p", version=1)
+    assert [tuple(r) for r in changed.collect()] == [("b", 2, 5.0, 0)]
+    assert current_rows(spark, path, ["k"], cols).count() == 2
+    before = {r.k: (r.t, r.v) for r in
+              current_rows(spark, path, ["k"], cols, before_version=1).collect()}
+    assert before == {"a": (1, 1.0), "b": (1, None)}
