@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     # Checkpoint files of derived tables that are no longer referenced are
     # removed by Spark itself; it only touches files this application wrote.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpointed panels are large at scale; compress them with the I/O codec.
+    "spark.checkpoint.compress": "true",
 }
 
 
