@@ -278,6 +278,13 @@ def car_regression(spark: SparkSession, data_dir: str) -> DataFrame:
                              _tables(spark, data_dir).index_closes)
 
 
+def car_regression_holdout(spark: SparkSession, data_dir: str,
+                           cutoff: str = "2022-01-01") -> DataFrame:
+    """Fit of the CAR regression on events before ``cutoff`` scored on both sides of it."""
+    return rp.car_regression_holdout(materialize(labeled_events(spark, data_dir)),
+                                     _tables(spark, data_dir).index_closes, cutoff)
+
+
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, date range and null prices per ticker of the panel."""
     return rp.price_coverage(price_panel(spark, data_dir))

@@ -176,6 +176,31 @@ def event_volatility(labeled: DataFrame, index_closes: DataFrame) -> DataFrame:
             .select("event_id", "trading_date", "gvx", "CAR_m1_p1"))
 
 
+def _regression_sample(labeled: DataFrame, index_closes: DataFrame) -> DataFrame:
+    """Events with a CAR and a trading day whose ``GVX`` is known, with their class.
+
+    The index table has one row per date, bounded by the calendar, so it is
+    broadcast to the events.
+    """
+    gvx = F.broadcast(index_closes.select(F.col("trade_date").alias("trading_date"),
+                                          F.col("GVX").alias("gvx")))
+    return (labeled.where(F.col("trading_date").isNotNull())
+            .select("trading_date", "event_type", "CAR_m1_p1")
+            .join(gvx, "trading_date", "inner")
+            .where(F.col("CAR_m1_p1").isNotNull() & F.col("gvx").isNotNull()
+                   & ~F.isnan("CAR_m1_p1") & ~F.isnan("gvx"))
+            .withColumn("event_class", classify_event_type("event_type")))
+
+
+def _regression_terms(sample: DataFrame) -> list:
+    """``intercept``, ``gvx`` and one indicator per class in the sample but "Other"."""
+    classes = sorted(r[0] for r in sample.select("event_class").distinct().collect()
+                     if r[0] != OTHER_CLASS)
+    terms = [("intercept", F.lit(1.0)), ("gvx", F.col("gvx"))]
+    terms += [(f"class_{c}", (F.col("event_class") == c).cast("double")) for c in classes]
+    return terms
+
+
 def car_regression(labeled: DataFrame, index_closes: DataFrame) -> DataFrame:
     """Cross-sectional OLS of ``CAR_m1_p1`` on volatility and event-class indicators.
 
@@ -185,18 +210,8 @@ def car_regression(labeled: DataFrame, index_closes: DataFrame) -> DataFrame:
     one aggregate; the small system is solved on the driver.
     """
     spark = labeled.sparkSession
-    gvx = F.broadcast(index_closes.select(F.col("trade_date").alias("trading_date"),
-                                          F.col("GVX").alias("gvx")))
-    sample = (labeled.where(F.col("trading_date").isNotNull())
-              .select("trading_date", "event_type", "CAR_m1_p1")
-              .join(gvx, "trading_date", "inner")
-              .where(F.col("CAR_m1_p1").isNotNull() & F.col("gvx").isNotNull()
-                     & ~F.isnan("CAR_m1_p1") & ~F.isnan("gvx"))
-              .withColumn("event_class", classify_event_type("event_type")))
-    classes = sorted(r[0] for r in sample.select("event_class").distinct().collect()
-                     if r[0] != OTHER_CLASS)
-    terms = [("intercept", F.lit(1.0)), ("gvx", F.col("gvx"))]
-    terms += [(f"class_{c}", (F.col("event_class") == c).cast("double")) for c in classes]
+    sample = _regression_sample(labeled, index_closes)
+    terms = _regression_terms(sample)
     n, xtx, xty = normal_equations(sample, "CAR_m1_p1", terms)
     schema = "term string, coefficient double, n_obs bigint"
     if n == 0:
@@ -302,3 +317,38 @@ def caar_by_day(events: DataFrame, ar_panel: DataFrame, lo: int = -5, hi: int =
     return per_day.select(F.col("day_offset").cast("int"), "n_events", "aar",
                           F.sum(F.coalesce(F.col("aar"), F.lit(0.0))).over(running)
                           .alias("caar"))
+
+
+def car_regression_holdout(labeled: DataFrame, index_closes: DataFrame,
+                           cutoff: str = "2022-01-01") -> DataFrame:
+    """Out-of-sample check of the CAR regression: fit before ``cutoff``, score from it on.
+
+    The regression of ``car_regression`` is fitted on events whose trading day
+    lies before ``cutoff`` (its terms are the classes present there) and
+    applied to both sides of the split. One row per split, ``train`` and
+    ``test``: ``n`` events, ``r2`` (1 - SSE/SST around the split's own mean,
+    null with fewer than two events or no variation) and ``rmse``. No rows
+    when the training side is empty. Splitting by date, not at random, asks
+    whether what explained past events explains later ones.
+    """
+    spark = labeled.sparkSession
+    schema = "split string, n bigint, r2 double, rmse double"
+    sample = _regression_sample(labeled, index_closes).withColumn(
+        "split", F.when(F.col("trading_date") < F.lit(cutoff).cast("date"), "train")
+        .otherwise("test"))
+    train = sample.where(F.col("split") == "train")
+    terms = _regression_terms(train)
+    n, xtx, xty = normal_equations(train, "CAR_m1_p1", terms)
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    coef = solve_least_squares(xtx, xty)
+    pred = sum((c * float(b) for (_, c), b in zip(terms, coef)), F.lit(0.0))
+    y = F.col("CAR_m1_p1")
+    stats = (sample.withColumn("_err", y - pred).groupBy("split")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.sum(F.col("_err") * F.col("_err")).alias("_sse"),
+                  F.var_pop(y).alias("_var")))
+    sst = F.col("_var") * F.col("n")
+    r2 = F.when((F.col("n") >= 2) & (sst > 0), F.lit(1.0) - F.col("_sse") / sst)
+    return stats.select("split", "n", r2.alias("r2"),
+                        F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -61,6 +62,31 @@ def test_car_regression_matches_numpy(spark, sf01):
         assert math.isclose(got[name][0], b, rel_tol=1e-6, abs_tol=1e-9), name
 
 
+def test_car_regression_holdout_matches_numpy(spark, sf01):
+    cutoff = "2019-01-01"
+    got = {r.split: (r.n, r.r2, r.rmse) for r in
+           jobs.car_regression_holdout(spark, sf01, cutoff).collect()}
+    labeled = jobs.labeled_events(spark, sf01).toPandas()
+    closes = spark.read.parquet(f"{sf01}/index_closes.parquet").toPandas()
+    df = labeled.merge(closes[["trade_date", "GVX"]], left_on="trading_date",
+                       right_on="trade_date", how="inner")
+    df = df[df["CAR_m1_p1"].notna() & df["GVX"].notna()]
+    classes = np.array([classify_text(t) for t in df["event_type"]], dtype=object)
+    is_train = (df["trading_date"] < dt.date(2019, 1, 1)).to_numpy()
+    present = sorted(set(classes[is_train]) - {OTHER_CLASS})
+    x = np.column_stack([np.ones(len(df)), df["GVX"].to_numpy()]
+                        + [(classes == c).astype(float) for c in present])
+    y = df["CAR_m1_p1"].to_numpy()
+    coef, *_ = np.linalg.lstsq(x[is_train], y[is_train], rcond=None)
+    for split, mask in (("train", is_train), ("test", ~is_train)):
+        err = y[mask] - x[mask] @ coef
+        sst = ((y[mask] - y[mask].mean()) ** 2).sum()
+        n, r2, rmse = got[split]
+        assert n == mask.sum()
+        assert math.isclose(r2, 1 - (err ** 2).sum() / sst, rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(rmse, math.sqrt((err ** 2).mean()), rel_tol=1e-6)
+
+
 def test_classifier_beats_majority_on_held_out_events(spark, sf01):
     pred = jobs.impact_classifier(spark, sf01).toPandas()
     test = pred[pred["split"] == "test"]
