@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketshock.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from marketshock.operators.broadcast import broadcast_if_small
 
 
 def day_calendar(right: DataFrame, key: str, day: str, payload: Sequence[str],
@@ -62,7 +62,7 @@ def key_spans(right: DataFrame, key: str, day: str) -> DataFrame:
 def asof_join_days(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str,
                    payload: Sequence[str], matched_day: str,
                    spans: DataFrame | None = None,
-                   max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_keys: int | None = None) -> DataFrame:
     """Left join each left row to the latest right row of its key on or before its day.
 
     Adds ``matched_day`` (the right row's day) and the ``payload`` columns of
@@ -70,7 +70,8 @@ def asof_join_days(left: DataFrame, right: DataFrame, key: str, left_day: str, r
     qualifies. Left rows are never dropped or repeated. ``spans`` (from
     ``key_spans``) may be given when a cheaper source with the same keys and
     days exists, so the right side is not computed twice. Spans of up to
-    ``max_broadcast_keys`` keys are broadcast.
+    ``max_broadcast_keys`` keys (default: the session's broadcast row limit)
+    are broadcast.
     """
     if spans is None:
         spans = key_spans(right, key, right_day)

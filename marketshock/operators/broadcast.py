@@ -18,13 +18,26 @@ from pyspark.sql import functions as F
 #: take about 50 bytes, so the default keeps a broadcast under about 50 MB.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
+#: Session setting that overrides the default row limit (0 turns these
+#: broadcasts off, leaving every such join to the shuffle path).
+MAX_ROWS_CONF = "marketshock.broadcast.maxRows"
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+
+def max_broadcast_rows(df: DataFrame) -> int:
+    """The row limit in force: the session setting, else the default."""
+    value = df.sparkSession.conf.get(MAX_ROWS_CONF, None)
+    return int(value) if value not in (None, "") else DEFAULT_MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    Beyond the limit ``df`` is returned unchanged, and the join falls back to a
-    shuffle join, where adaptive execution splits skewed keys. Only the first
-    ``max_rows + 1`` rows are counted.
+    ``max_rows`` defaults to ``max_broadcast_rows``. Beyond the limit ``df`` is
+    returned unchanged, and the join falls back to a shuffle join, where
+    adaptive execution splits skewed keys. Only the first ``max_rows + 1``
+    rows are counted.
     """
+    if max_rows is None:
+        max_rows = max_broadcast_rows(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
