@@ -286,3 +286,68 @@ def test_caar_by_day_matches_brute_force(spark):
         assert (g_aar is None and aar is None) or math.isclose(g_aar, aar)
         assert math.isclose(g_caar, caar, abs_tol=1e-15)
     assert len(got) == 5
+
+
+def test_asof_join_matches_brute_force_on_random_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    day = st.integers(0, 40).map(lambda k: D(2024, 1, 1) + dt.timedelta(days=k))
+    keys = st.sampled_from(["A", "B", "C"])
+    right_rows = st.lists(st.tuples(keys, day, st.one_of(st.none(), st.floats(-5, 5))),
+                          max_size=25)
+    left_rows = st.lists(st.tuples(st.one_of(st.none(), keys), st.one_of(st.none(), day)),
+                         min_size=1, max_size=25)
+
+    @settings(max_examples=12, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(right_rows, left_rows)
+    def check(right, left):
+        # One right row per key and day, as in a de-duplicated price panel.
+        panel = {}
+        for k, d, v in right:
+            panel[(k, d)] = v
+        rows = [(k, d, v) for (k, d), v in panel.items()]
+        r = spark.createDataFrame(rows, "k string, day date, v double")
+        lf = spark.createDataFrame([(i, k, d) for i, (k, d) in enumerate(left)],
+                                   "id int, k string, d date")
+        got = {x.id: (x.matched, x.v) for x in
+               asof_join_days(lf, r, "k", "d", "day", ["v"], "matched").collect()}
+        assert len(got) == len(left)
+        for i, (k, d) in enumerate(left):
+            days = [dd for (kk, dd) in panel if kk == k and d is not None and dd <= d]
+            want = (max(days), panel[(k, max(days))]) if days else (None, None)
+            assert got[i] == want, (k, d)
+
+    check()
+
+
+def test_calendar_sums_match_brute_force_on_random_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from marketshock.operators.windows import add_calendar_sums
+
+    day = st.integers(0, 30).map(lambda k: D(2024, 3, 1) + dt.timedelta(days=k))
+    rows = st.lists(st.tuples(st.sampled_from(["A", "B"]), day,
+                              st.one_of(st.none(), st.integers(-100, 100))),
+                    min_size=1, max_size=30)
+    bounds = st.tuples(st.integers(-6, 6), st.integers(-6, 6)).map(sorted)
+
+    @settings(max_examples=10, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows, bounds)
+    def check(raw, lohi):
+        lo, hi = lohi
+        panel = {(k, d): (None if v is None else v / 1000) for k, d, v in raw}
+        df = spark.createDataFrame([(k, d, v) for (k, d), v in panel.items()],
+                                   "ticker string, date date, AR double")
+        out = add_calendar_sums(df, "AR", "ticker", "date", {"car": (lo, hi)}).collect()
+        assert len(out) == len(panel)
+        for r in out:
+            vals = [v for (k, d), v in panel.items()
+                    if k == r.ticker and v is not None
+                    and r.date + dt.timedelta(days=lo) <= d <= r.date + dt.timedelta(days=hi)]
+            assert math.isclose(r.car, sum(vals), abs_tol=1e-12)
+
+    check()
