@@ -351,3 +351,68 @@ def test_calendar_sums_match_brute_force_on_random_rows(spark):
             assert math.isclose(r.car, sum(vals), abs_tol=1e-12)
 
     check()
+
+
+def test_exact_quantiles_match_numpy_on_random_groups(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    import numpy as np
+
+    # One group usually holds most of the values, so it spans several range partitions.
+    rows = st.lists(st.tuples(st.sampled_from(["big"] * 6 + ["s1", "s2", None]),
+                              st.one_of(st.none(), st.integers(-50, 50))),
+                    min_size=1, max_size=60)
+
+    @settings(max_examples=8, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows)
+    def check(raw):
+        df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in raw],
+                                   "g string, v double")
+        probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+        names = ["q0", "q25", "q50", "q90", "q100"]
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
+        groups = {}
+        for g, v in raw:
+            if g is not None and v is not None:
+                groups.setdefault(g, []).append(float(v))
+        assert set(got) == set(groups)
+        for g, vals in groups.items():
+            assert got[g].n == len(vals)
+            want = np.quantile(np.array(vals), probs)  # linear interpolation at p*(n-1)
+            for name, w in zip(names, want):
+                assert math.isclose(got[g][name], w, abs_tol=1e-9), (g, name)
+
+    check()
+
+
+def test_returns_match_brute_force_on_random_prices(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    prices = st.lists(st.one_of(st.none(), st.sampled_from([0.0, 1.0, 2.5, 4.0, 10.0])),
+                      min_size=1, max_size=20)
+
+    @settings(max_examples=8, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(prices)
+    def check(ps):
+        # Dates with gaps of one to three days; the previous row counts however old.
+        rows, d = [], D(2024, 1, 1)
+        for i, p in enumerate(ps):
+            rows.append(("A", d, p))
+            d += dt.timedelta(days=1 + i % 3)
+        df = spark.createDataFrame(rows, "ticker string, date date, adj_close double")
+        got = [r["return"] for r in simple_returns(df, "ticker", "date", "adj_close")
+               .orderBy("date").collect()]
+        carried, prev, want = None, None, []
+        for p in ps:
+            carried = p if p is not None else carried
+            ok = carried is not None and prev is not None and prev != 0
+            want.append(carried / prev - 1 if ok else None)
+            prev = carried
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert (g is None and w is None) or math.isclose(g, w, abs_tol=1e-12)
+
+    check()
