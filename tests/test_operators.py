@@ -416,3 +416,64 @@ def test_returns_match_brute_force_on_random_prices(spark):
             assert (g is None and w is None) or math.isclose(g, w, abs_tol=1e-12)
 
     check()
+
+
+def test_latest_per_key_ignores_arrival_order_on_random_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 4),
+                              st.integers(0, 3), st.one_of(st.none(), st.integers(0, 9))),
+                    min_size=1, max_size=30)
+
+    @settings(max_examples=8, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows, st.randoms())
+    def check(raw, rnd):
+        shuffled = list(raw)
+        rnd.shuffle(shuffled)
+        schema = "k string, t int, b int, v int"
+        df = spark.createDataFrame(shuffled, schema).repartition(3)
+        got = {r.k: (r.t, r.b, r.v) for r in latest_per_key(df, ["k"], ["t", "b"]).collect()}
+        # Brute force: the greatest (t, b), ties among whole rows to the greatest value,
+        # nulls lowest, as Spark orders structs.
+        want = {}
+        for k, t, b, v in raw:
+            rank = (t, b, -1 if v is None else v)
+            if k not in want or rank > want[k][0]:
+                want[k] = (rank, (t, b, v))
+        assert got == {k: row for k, (_, row) in want.items()}
+
+    check()
+
+
+def test_market_model_matches_numpy_on_random_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    import numpy as np
+
+    pair = st.tuples(st.one_of(st.none(), st.sampled_from([-0.02, 0.0, 0.01, 0.03])),
+                     st.one_of(st.none(), st.floats(-0.05, 0.05)))
+    rows = st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), pair), min_size=1, max_size=30)
+
+    @settings(max_examples=8, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows)
+    def check(raw):
+        data = [(k, x, y) for k, (x, y) in raw]
+        df = spark.createDataFrame(data, "ticker string, market_return double, return double")
+        got = {r.ticker: (r.alpha, r.beta) for r in market_model(df).collect()}
+        assert set(got) == {k for k, _, _ in data}
+        for k in got:
+            pts = [(x, y) for kk, x, y in data if kk == k and x is not None and y is not None]
+            if not pts:
+                assert got[k] == (None, None)
+                continue
+            x = np.array([[1.0, p[0]] for p in pts])
+            y = np.array([p[1] for p in pts])
+            # lstsq gives the minimum-norm answer when the market return is constant.
+            (a, b), *_ = np.linalg.lstsq(x, y, rcond=None)
+            assert math.isclose(got[k][0], a, abs_tol=1e-9), k
+            assert math.isclose(got[k][1], b, abs_tol=1e-9), k
+
+    check()
