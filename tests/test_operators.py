@@ -477,3 +477,49 @@ def test_market_model_matches_numpy_on_random_rows(spark):
             assert math.isclose(got[k][1], b, abs_tol=1e-9), k
 
     check()
+
+
+def test_dayfirst_dates_match_plain_python_on_random_text(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    def reference(text):
+        if text is None:
+            return None
+        s = text.strip()
+        m = re.fullmatch(r"(\d{1,2})\.(\d{1,2})\.(\d{2}|\d{4})", s)
+        if m:
+            d, mo, y = int(m[1]), int(m[2]), m[3]
+            year = int(y) if len(y) == 4 else (2000 + int(y) if int(y) < 69 else 1900 + int(y))
+        else:
+            m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", s)
+            if not m:
+                return None
+            year, mo, d = int(m[1]), int(m[2]), int(m[3])
+        try:
+            return dt.date(year, mo, d)
+        except ValueError:
+            return None
+
+    num = st.integers(0, 32)
+    two = st.integers(0, 99).map(lambda y: f"{y:02d}")
+    four = st.integers(1990, 2030).map(str)
+    day_first = st.tuples(num, st.integers(0, 13), st.one_of(two, four), st.booleans()).map(
+        lambda p: (f"{p[0]:02d}" if p[3] else str(p[0])) + f".{p[1]}." + p[2])
+    iso = st.tuples(four, st.integers(0, 13), num).map(lambda p: f"{p[0]}-{p[1]:02d}-{p[2]:02d}")
+    junk = st.sampled_from(["TBA", "Q3 2019", "", " ", "00.00.00", "1.1.1", "2019-7-4"])
+    text = st.tuples(st.one_of(day_first, iso, junk), st.sampled_from(["", " ", "\t"])).map(
+        lambda p: p[1] + p[0] + p[1])
+    values = st.lists(st.one_of(st.none(), text), min_size=1, max_size=40)
+
+    @settings(max_examples=6, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values)
+    def check(vals):
+        df = spark.createDataFrame([(v,) for v in vals], "s string")
+        got = [r[0] for r in df.select(parse_dayfirst_date("s")).collect()]
+        assert got == [reference(v) for v in vals]
+
+    check()
