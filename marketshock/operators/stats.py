@@ -171,7 +171,13 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 30) -> DataFram
         return vals.agg(F.lit(1).alias("bin"), F.lit(lo).alias("bin_lo"),
                         F.lit(hi).alias("bin_hi"), F.count(F.lit(1)).alias("n"))
     w = (hi - lo) / bins
-    b = F.least(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(bins))
+    guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(1)),
+                    F.lit(bins))
+    # The division can round a value lying on an edge into the neighbouring bin;
+    # comparing with the edges lo + i * w themselves settles it.
+    b = (F.when(v < F.lit(lo) + (guess - 1) * F.lit(w), guess - 1)
+         .when((guess < bins) & (v >= F.lit(lo) + guess * F.lit(w)), guess + 1)
+         .otherwise(guess))
     counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     edges = grid.select("bin",

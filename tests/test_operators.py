@@ -523,3 +523,53 @@ def test_dayfirst_dates_match_plain_python_on_random_text(spark):
         assert got == [reference(v) for v in vals]
 
     check()
+
+
+def test_chart_statistics_match_numpy_on_random_values(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    import numpy as np
+
+    from marketshock.operators.stats import box_stats, equal_width_histogram, gaussian_density
+
+    values = st.lists(st.one_of(st.none(), st.integers(-40, 40).map(lambda v: v / 10)),
+                      min_size=1, max_size=40)
+
+    @settings(max_examples=5, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values)
+    def check(raw):
+        df = spark.createDataFrame([("g", v) for v in raw], "g string, x double")
+        x = np.array([v for v in raw if v is not None])
+        hist = {r.bin: r.n for r in equal_width_histogram(df, "x", 30).collect()}
+        if len(x) == 0:
+            assert hist == {}
+        elif x.min() == x.max():
+            assert hist == {1: len(x)}
+        else:
+            counts, _ = np.histogram(x, bins=30, range=(x.min(), x.max()))
+            assert [hist[b] for b in range(1, 31)] == counts.tolist()
+        dens = {r.point: (r.x, r.density) for r in gaussian_density(df, "x", 200).collect()}
+        if len(x) < 2 or x.std(ddof=1) == 0:
+            assert dens == {}
+        else:
+            h = x.std(ddof=1) * len(x) ** (-0.2)
+            grid = np.linspace(x.min(), x.max(), 200)
+            want = np.exp(-((grid[:, None] - x[None, :]) / h) ** 2 / 2).mean(axis=1)
+            want /= h * math.sqrt(2 * math.pi)
+            for k in (0, 57, 199):
+                assert math.isclose(dens[k][0], grid[k], abs_tol=1e-9)
+                assert math.isclose(dens[k][1], want[k], rel_tol=1e-9, abs_tol=1e-12)
+        box = box_stats(df, ["g"], "x").collect()
+        if len(x) == 0:
+            assert box == []
+        else:
+            q1, med, q3 = np.quantile(x, [0.25, 0.5, 0.75])
+            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            inside = x[(x >= lo) & (x <= hi)]
+            r = box[0]
+            assert (r.n, r.n_outliers) == (len(x), len(x) - len(inside))
+            assert math.isclose(r.median, med, abs_tol=1e-12)
+            assert (r.whisker_lo, r.whisker_hi) == (inside.min(), inside.max())
+
+    check()
