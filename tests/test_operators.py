@@ -573,3 +573,33 @@ def test_chart_statistics_match_numpy_on_random_values(spark):
             assert (r.whisker_lo, r.whisker_hi) == (inside.min(), inside.max())
 
     check()
+
+
+def test_event_classes_match_rule_list_on_random_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from marketshock.functions.classify import EVENT_CLASS_RULES, OTHER_CLASS
+
+    def reference(text):
+        low = (text or "").lower()
+        for words, label in EVENT_CLASS_RULES:
+            if any(w in low for w in words):
+                return label
+        return OTHER_CLASS
+
+    pieces = st.sampled_from(["Release", "DELAYED", "gameplay", "Leak", "M&A", "earnings",
+                              "Learning", "hype", "lawsuit", "Zynga", "patch", "Ünïcode", " ",
+                              "trailer", "confirmed"])
+    text = st.lists(pieces, max_size=3).map(" ".join)
+    values = st.lists(st.one_of(st.none(), text), min_size=1, max_size=30)
+
+    @settings(max_examples=5, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values)
+    def check(vals):
+        df = spark.createDataFrame([(v,) for v in vals], "t string")
+        got = [r[0] for r in df.select(classify_event_type("t")).collect()]
+        assert got == [reference(v) for v in vals]
+
+    check()
