@@ -38,11 +38,10 @@ def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def training_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the documents; ``exact`` tells whether decoding gives the text back."""
-    vocabulary = tokenizer_file(bpe.VOCABULARY)
-    encoded = docs.select("doc_id", "text", bpe.encode_udf(vocabulary)("text").alias("token_ids"))
-    return bpe.decode_documents(encoded, vocabulary).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    code = bpe.coding_udf(tokenizer_file(bpe.VOCABULARY), decode=True)
+    return docs.select("doc_id", "text", code("text").alias("coded")).select(
+        "doc_id", F.size("coded.token_ids").cast("long").alias("n_tokens"), "coded.token_ids",
+        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [

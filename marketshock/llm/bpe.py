@@ -11,32 +11,38 @@ there, whatever stands before or after.
 
 from __future__ import annotations
 
+import base64
 from collections import OrderedDict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from marketshock.llm.common import read_table, tokenizer_file
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
+#: How the vocabulary splits text into words before merging, and its one added token.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 #: A cut follows one byte in ``2 ** CUT_BITS``.
 CUT_BITS = 9
 #: Encoded chunks that a task remembers; beyond that it forgets the longest unused.
 CACHED_CHUNKS = 20_000
-_DOCUMENTS_AT_ONCE = 64
+_DOCUMENTS_AT_ONCE = 256
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, np.uint32)
 
 
-def load(vocabulary: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+@lru_cache(maxsize=2)
+def load(vocabulary: bytes) -> tiktoken.Encoding:
+    """Encoding for a rank file, made once per process; the added token takes the first free id."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def cut(text: bytes, bits: int = CUT_BITS) -> list[bytes]:
@@ -66,16 +72,14 @@ class Chunk(NamedTuple):
 class ChunkEncoder:
     """Encodes texts from remembered chunks; the tokens equal those of encoding each text whole."""
 
-    def __init__(self, tokenizer: Tokenizer, bits: int = CUT_BITS):
-        self.tokenizer, self.bits = tokenizer, bits
-        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character a byte
+    def __init__(self, encoding: tiktoken.Encoding, bits: int = CUT_BITS):
+        self.encoding, self.bits = encoding, bits
+        tokens = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
+        self.widths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self.known: OrderedDict[bytes, Chunk] = OrderedDict()
 
-    def _tokens(self, texts: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, np.int32) for e in found]
+    def _tokens(self, text: bytes) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text.decode(), allowed_special="all").astype(np.int32)
 
     def _chunk(self, text: bytes, tokens: np.ndarray) -> Chunk:
         codes = np.frombuffer(text, np.uint8)
@@ -90,7 +94,7 @@ class ChunkEncoder:
     def _chunks(self, texts: list[bytes]) -> dict[bytes, Chunk]:
         distinct = dict.fromkeys(texts)
         new = [t for t in distinct if t not in self.known]
-        self.known.update((t, self._chunk(t, tokens)) for t, tokens in zip(new, self._tokens(new)))
+        self.known.update((t, self._chunk(t, tokens)) for t, tokens in zip(new, map(self._tokens, new)))
         for t in distinct:
             self.known.move_to_end(t)
             distinct[t] = self.known[t]
@@ -115,44 +119,53 @@ class ChunkEncoder:
                 open_text = part[chunk.last:]
             joins.append(open_text)
             plans.append([*plan, len(joins) - 1])
-        repaired = self._tokens(joins)
+        repaired = [self._tokens(text) for text in joins]
         return [np.concatenate([repaired[x] if isinstance(x, int) else x for x in plan]) for plan in plans]
 
 
-def encode_udf(vocabulary: bytes):
-    """A function of a text column that returns its token ids; a null text has none."""
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ChunkEncoder(load(vocabulary))
+
+def coding_udf(vocabulary: bytes, decode: bool = False):
+    """A function of a text column that returns a struct of ``token_ids`` and ``decoded``.
+
+    ``decoded`` is the text that the ids stand for if ``decode`` is set, else null. A null
+    text has no tokens.
+    """
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def code(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = load(vocabulary)
+        encoder = ChunkEncoder(encoding)
         for batch in texts:
-            ids = []
             for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
                 some = batch[start:start + _DOCUMENTS_AT_ONCE].to_pylist()
-                ids += encoder.encode([t or "" for t in some])
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = np.concatenate([np.zeros(0, np.int32), *ids])
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+                ids = encoder.encode([t or "" for t in some])
+                back = [encoding.decode(i.tolist()) for i in ids] if decode else [None] * len(ids)
+                yield pa.StructArray.from_arrays([_lists(ids), pa.array(back, pa.string())], ["token_ids", "decoded"])
 
-    return encode
+    return code
 
 
 def decode_udf(vocabulary: bytes):
-    """A function of a column of token ids that returns their text."""
+    """A function of a column of stored token ids that returns their text."""
 
     @F.arrow_udf("string")
     def decode(tokens: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load(vocabulary)
+        encoding = load(vocabulary)
         for batch in tokens:
-            yield pa.array([tokenizer.decode(ids.as_py() or [], skip_special_tokens=False) for ids in batch],
-                           pa.string())
+            for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+                some = batch[start:start + _DOCUMENTS_AT_ONCE]
+                yield pa.array([encoding.decode(ids.as_py() or []) for ids in some], pa.string())
 
     return decode
 
 
 def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """``(doc_id, token_ids)`` of every document."""
-    return docs.select("doc_id", encode_udf(vocabulary)("text").alias("token_ids"))
+    return docs.select("doc_id", coding_udf(vocabulary)("text")["token_ids"].alias("token_ids"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -163,7 +176,8 @@ def decode_documents(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode the whole ``documents`` table; return counts and digests of both results."""
     vocabulary = tokenizer_file(VOCABULARY)
-    coded = decode_documents(encode_documents(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    docs = read_table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", coding_udf(vocabulary, decode=True)("text").alias("c")).select("doc_id", "c.*")
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -1,4 +1,4 @@
-"""Chunked byte-pair encoding against encoding each text whole."""
+"""Chunked byte-pair encoding against another library's encoding of each whole text."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from marketshock.llm import bpe
 from marketshock.llm.common import tokenizer_file
 
 VOCABULARY = tokenizer_file(bpe.VOCABULARY)
-TOKENIZER = bpe.load(VOCABULARY)
+ENCODING = bpe.load(VOCABULARY)
+TOKENIZER = Tokenizer.from_buffer(tokenizer_file("byte_bpe_50k.json"))
 # Made-up fragments that stress the split pattern and the added token.
 FRAGMENTS = ["word", " ", "  ", "\n", "\n\n", "\t", " ", " ", "'s", "'ll ", "12", "é", "ñó ", "漢字", "🙂",
              "<|endoftext|>", "<|endof", "text|>", ".", "!! ", "\r\n", "a", "\x00", "ﬁ", "é"]
@@ -27,7 +29,7 @@ def whole(text: str) -> list[int]:
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), max_size=4),
        st.integers(1, 6))
 def test_chunks_join_to_the_tokens_of_the_whole_text(texts, bits):
-    encoder = bpe.ChunkEncoder(TOKENIZER, bits)
+    encoder = bpe.ChunkEncoder(ENCODING, bits)
     for _ in range(2):  # the second time every chunk is remembered
         assert [ids.tolist() for ids in encoder.encode(texts)] == [whole(t) for t in texts]
 
@@ -36,13 +38,13 @@ def test_chunks_join_to_the_tokens_of_the_whole_text(texts, bits):
 @given(st.text(max_size=200), st.integers(1, 5))
 def test_any_text(text, bits):
     assert b"".join(bpe.cut(text.encode(), bits)) == text.encode()
-    assert bpe.ChunkEncoder(TOKENIZER, bits).encode([text])[0].tolist() == whole(text)
+    assert bpe.ChunkEncoder(ENCODING, bits).encode([text])[0].tolist() == whole(text)
 
 
 def test_shared_passages_are_encoded_once():
     rng = random.Random(3)
     passage = " ".join(f"w{rng.randrange(10**6)}" for _ in range(2000))
-    encoder = bpe.ChunkEncoder(TOKENIZER)
+    encoder = bpe.ChunkEncoder(ENCODING)
     encoder.encode(["First one. " + passage])
     before = len(encoder.known)
     encoder.encode(["Some other beginning, " + passage])
