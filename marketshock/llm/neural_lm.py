@@ -151,9 +151,25 @@ class CorpusModel:
         return {word: k for k, word in enumerate(self.words[:OWN_CLASSES])}
 
 
+def common_words(counts: DataFrame, most: int) -> pa.Table:
+    """The most frequent words, at most ``most``, with their counts.
+
+    A histogram of the counts gives the least count to take, so no task has to sort
+    or gather more words than are returned.
+    """
+    level = F.floor(8 * F.log2("n"))
+    words, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        words += row["count"]
+        if words > most:
+            break
+        least = row.level
+    return counts.where(level >= least if least is not None else F.lit(False)).toArrow()
+
+
 def fit_corpus_model(docs: DataFrame, counts: DataFrame, sample_rows: int = 3000) -> CorpusModel:
     """Summarise the word counts of ``docs`` and train the network on about ``sample_rows`` of them."""
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    top = common_words(counts, COMMON_WORDS).sort_by([("n", "descending"), ("word", "ascending")])
     words = [w.encode() for w in top["word"].to_pylist()]
     common = top["n"].to_numpy().astype(float)
     group = F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)) % SHARED_CLASSES

@@ -34,7 +34,7 @@ def test_counts_and_base_scores(scored):
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
     counts = Counter(w for ws in tokens[:300] for w in ws)
     total, distinct = sum(counts.values()), len(counts)
-    assert len(model.words) == 600 < distinct and (model.tokens, model.distinct) == (total, distinct)
+    assert 300 < len(model.words) <= 600 < distinct and (model.tokens, model.distinct) == (total, distinct)
     expected = sorted((min(i, 404), len(ws), sum(w in counts for w in ws), round(sum(
         math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in ws), 6)) for i, ws in enumerate(tokens))
     assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in rows) == expected
