@@ -138,7 +138,7 @@ def calibrated_sample(docs: DataFrame, keep_share: float = 0.6, power: float = 0
                  .select("doc", "about.topic", "about.n_tokens",
                          *[F.coalesce(f"doc.{c}", F.lit("")).alias(f"cell_{c}") for c in DIMENSIONS[:2]]))
     keys = ["cell_source", "cell_lang", "topic"]
-    table = described.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).orderBy(*keys).toPandas()
+    table = described.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")).toPandas().sort_values(keys)
     if len(table):
         cells = np.stack([np.unique(table[k], return_inverse=True)[1] for k in keys], axis=1)
         tokens = table.tokens.to_numpy(float)
@@ -146,9 +146,9 @@ def calibrated_sample(docs: DataFrame, keep_share: float = 0.6, power: float = 0
         table["probability"] = rake(cells, tokens, targets, keep_share * tokens.sum()) / tokens
     else:
         table["probability"] = table.tokens.astype(float)
-    rates = docs.sparkSession.createDataFrame(
-        list(table[[*keys, "probability"]].itertuples(index=False, name=None)),
-        "cell_source string, cell_lang string, topic int, probability double")
+    rates = docs.sparkSession.createDataFrame(pa.table({
+        "cell_source": pa.array(table.cell_source, pa.string()), "cell_lang": pa.array(table.cell_lang, pa.string()),
+        "topic": pa.array(table.topic, pa.int32()), "probability": pa.array(table.probability, pa.float64())}))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("doc.doc_id")), F.lit(1 << 30)) / float(1 << 30)
     return (described.join(rates, keys).where(drawn < F.col("probability"))
             .select("doc", "topic", "n_tokens", "probability"))
