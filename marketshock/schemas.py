@@ -37,6 +37,8 @@ TITLE_SALES = _struct(("sale_rank", L), ("title", S), ("platform", S), ("year",
                       ("publisher", S), ("na_sales", D), ("eu_sales", D), ("jp_sales", D),
                       ("other_sales", D), ("global_sales", D))
 
+TITLE_LINKS = _struct(("sale_rank", L), ("symbol", S), ("game", S))
+
 RELEASE_STATS = _struct(("release_id", L), ("title", S), ("platform", S), ("developer", S),
                         ("release_date", S), ("metascore", I), ("user_score", D),
                         ("units_shipped", L))

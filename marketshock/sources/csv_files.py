@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketshock import schemas
 from marketshock.functions.text import MISSING_TOKENS
 
 
@@ -26,13 +27,13 @@ def _options(sep: str) -> dict[str, str]:
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8") -> None:
     """Write ``df`` as delimited text with a header to the new folder ``path``.
 
     Existing output is never replaced or deleted: writing to a path that
     already exists fails. Write each export to a new folder instead.
     """
-    df.write.mode("errorifexists").options(**_options(sep)).csv(path)
+    df.write.mode("errorifexists").options(**_options(sep), encoding=encoding).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
@@ -66,6 +67,17 @@ def null_tokens_to_null(df: DataFrame, columns: Sequence[str] | None = None,
                            for c in cols})
 
 
-def trimmed_header(df: DataFrame) -> DataFrame:
-    """Rename columns to their names stripped of white space and a byte-order mark."""
-    return df.toDF(*[c.replace("﻿", "").strip() for c in df.columns])
+def read_event_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Raw event records from analysts' semicolon-separated files.
+
+    Columns are known by their order, so padded names and a byte-order mark in the
+    header do no harm. Missing-value tokens become null.
+    """
+    return null_tokens_to_null(read_csv(spark, path, schemas.GAME_EVENTS, ";", encoding))
+
+
+def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of raw comma-separated sales charts; missing-value tokens become null."""
+    texts = ", ".join(f"{f.name} STRING" for f in schemas.TITLE_SALES)
+    raw = null_tokens_to_null(read_csv(spark, path, texts))
+    return raw.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TITLE_SALES])

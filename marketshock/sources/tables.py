@@ -18,6 +18,7 @@ _SCHEMAS = {
     "listings": schemas.LISTINGS,
     "game_events": schemas.GAME_EVENTS,
     "title_sales": schemas.TITLE_SALES,
+    "title_links": schemas.TITLE_LINKS,
     "release_stats": schemas.RELEASE_STATS,
     "index_closes": schemas.INDEX_CLOSES,
 }

@@ -9,14 +9,14 @@ column, then one line per date::
     Date,,,,
     2024-01-02,10.5,20.1,10.6,20.2
 
-Columns must be chosen by their names, never by position: the ticker order of
-a download need not follow the order in which the tickers were requested.
-The file is scanned in parallel as plain text fields; only the two header rows
-reach the driver, to map column positions to (field, ticker) names.
+The line naming the date column may be absent. Files differ in their tickers and in
+the order of their columns, so every value is matched to the header of its own file.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,33 +26,53 @@ from marketshock.functions.dates import parse_iso_date
 FIELD_LABEL, TICKER_LABEL, DATE_LABEL = "Price", "Ticker", "Date"
 
 
+def _lines(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Cells of every line, with the file they stand in and the label in front."""
+    cells = F.split(F.regexp_replace("value", "\\r$", ""), re.escape(sep), -1)
+    return (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), cells.alias("cells"))
+            .withColumn("label", F.trim(F.col("cells")[0])))
+
+
+def _header(lines: DataFrame, field: str) -> DataFrame:
+    """``(file, pos, ticker)`` of the columns that hold ``field``."""
+    def named(label: str, name: str) -> DataFrame:
+        return (lines.where(F.col("label") == label)
+                .select("file", F.posexplode("cells").alias("pos", name)).where("pos > 0"))
+
+    fields = named(FIELD_LABEL, "field").where(F.trim("field") == field).select("file", "pos")
+    return fields.join(named(TICKER_LABEL, "ticker"), ["file", "pos"]).withColumn("ticker", F.trim("ticker"))
+
+
+def _values(lines: DataFrame, header: DataFrame) -> DataFrame:
+    dated = (lines.where(~F.col("label").isin(FIELD_LABEL, TICKER_LABEL, DATE_LABEL))
+             .select("file", parse_iso_date("label").alias("date"), F.posexplode("cells").alias("pos", "cell"))
+             .where(F.col("date").isNotNull()))
+    return dated.join(header, ["file", "pos"]).select(
+        "date", "ticker", F.expr("try_cast(nullif(trim(cell), '') AS DOUBLE)").alias("adj_close"))
+
+
+def read_wide_quotes(spark: SparkSession, path: str, field: str = "Close", sep: str = ",") -> DataFrame:
+    """One ``field`` of all files under ``path`` as long rows: ``date, ticker, adj_close``.
+
+    Empty cells, and values that are not numbers, give no row.
+    """
+    lines = _lines(spark, path, sep)
+    return (_values(lines, _header(lines, field))
+            .where(F.col("adj_close").isNotNull() & ~F.isnan("adj_close")))
+
+
 def read_wide_quote_file(spark: SparkSession, path: str, field: str = "Adj Close",
                          sep: str = ",") -> DataFrame:
-    """One ``field`` of a two-level-header quote file as ``date`` plus one column per ticker.
+    """One ``field`` as ``date`` plus one column per ticker, sorted by name, in date order.
 
-    Ticker columns are sorted by name; values are cast to double (empty text
-    becomes null) and rows come in date order. Fails when the header lines are
-    missing or ``field`` names no column.
+    Fails when the header lines are missing or ``field`` names no column.
     """
-    raw = (spark.read.option("sep", sep).option("header", "false")
-           .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
-    first = raw.columns[0]
-    labels = F.trim(F.col(first))
-    header = raw.where(labels.isin(FIELD_LABEL, TICKER_LABEL)).limit(4).collect()
-    rows = {str(r[first]).strip(): r for r in header}
-    if FIELD_LABEL not in rows or TICKER_LABEL not in rows:
+    lines = _lines(spark, path, sep)
+    if lines.where(F.col("label").isin(FIELD_LABEL, TICKER_LABEL)).select("label").distinct().count() < 2:
         raise ValueError(f"{path}: no '{FIELD_LABEL}' and '{TICKER_LABEL}' header lines")
-    fields, tickers = rows[FIELD_LABEL], rows[TICKER_LABEL]
-    chosen = {}
-    for c in raw.columns[1:]:
-        f, t = fields[c], tickers[c]
-        if f is not None and t is not None and f.strip() == field:
-            chosen[t.strip()] = c
-    if not chosen:
+    header = _header(lines, field)
+    tickers = sorted(r.ticker for r in header.select("ticker").distinct().collect())
+    if not tickers:
         raise KeyError(f"{path}: no column of field {field!r}")
-    body = raw.where(~labels.isin(FIELD_LABEL, TICKER_LABEL, DATE_LABEL))
-    values = [F.expr(f"try_cast(nullif(trim(`{chosen[t]}`), '') AS DOUBLE)").alias(t)
-              for t in sorted(chosen)]
-    return (body.select(parse_iso_date(labels).alias("date"), *values)
-            .where(F.col("date").isNotNull())
-            .orderBy("date"))
+    return (_values(lines, header).groupBy("date").pivot("ticker", tickers)
+            .agg(F.first("adj_close", ignorenulls=True)).orderBy("date"))

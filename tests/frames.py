@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import duckdb
 
 TABLES = ("quotes", "quote_lines", "listings", "game_events", "title_sales",
-          "release_stats", "index_closes")
+          "title_links", "release_stats", "index_closes")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
