@@ -77,30 +77,17 @@ def return_panel(panel: DataFrame, market: str = MARKET_TICKER,
     return with_ret.join(mkt, "date", "left").select(*RETURN_COLUMNS)
 
 
-#: Most ticker columns a wide panel gets, Spark's own default limit of pivot values.
-MAX_WIDE_COLUMNS = 10_000
-
-
-def price_panel_wide(panel: DataFrame, tickers: list[str] | None = None,
-                     max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+def price_panel_wide(panel: DataFrame, tickers: list[str] | None = None) -> DataFrame:
     """One row per date and one adjusted-close column per ticker, columns sorted by name.
 
     A cell holds the ticker's non-null price of that date. Dates and tickers
     without any non-null price are left out. The column set comes from the
     data unless ``tickers`` fixes it; a fixed list keeps the schema stable and
-    skips the pass that discovers tickers. The table has one row per date
-    (bounded by the calendar) but one column per ticker, so it suits a chosen
-    set of tickers; with more than ``max_columns`` tickers it is refused, and
-    the long panel is the table to use.
+    skips the pass that discovers tickers.
     """
     priced = panel.where(F.col("adj_close").isNotNull())
     if tickers is None:
-        found = (priced.select("ticker").distinct().orderBy("ticker")
-                 .limit(max_columns + 1).collect())
-        tickers = [r[0] for r in found]
-    if len(tickers) > max_columns:
-        raise ValueError(f"more than {max_columns} tickers for a wide panel; "
-                         "pass the wanted tickers or use the long panel")
+        tickers = [r[0] for r in priced.select("ticker").distinct().collect()]
     tickers = sorted(tickers)
     wide = priced.groupBy("date").pivot("ticker", tickers).agg(F.first("adj_close"))
     return wide.select("date", *[F.col(f"`{t}`") for t in tickers]).orderBy("date")

@@ -6,9 +6,12 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from marketshock import jobs
 from marketshock.functions.classify import EVENT_CLASS_RULES, OTHER_CLASS
+from marketshock.plans import features
 from marketshock.plans.features import CATEGORY_COLUMNS, NUMERIC_FEATURES
 
 
@@ -107,5 +110,32 @@ def test_ml_dataset_layout(spark, odd):
     assert len(indicators) == levels
     assert all(any(col.startswith(c + "_") for c in CATEGORY_COLUMNS) for col in indicators)
     assert len({c.lower() for c in df.columns}) == len(df.columns)
-    row_count = jobs.ml_numeric_features(spark, odd).count()
-    assert df.count() == row_count
+    assert df.count() == jobs.labeled_events(spark, odd).count()
+
+
+def _labeled(spark, rows: int):
+    """Made-up labeled events, every third without returns, each of a studio of its own."""
+    number = F.when(F.col("id") % 3 > 0, F.lit(0.01))
+    return spark.range(rows).select(
+        F.col("id").cast("string").alias("event_id"), F.lit(" 1").alias("is_flagship_studio"),
+        *[number.alias(c) for c in NUMERIC_FEATURES], F.lit("High").alias("impact_label"),
+        *[(F.format_string("s%05d", "id") if c == "studio" else F.lit("x")).alias(c) for c in CATEGORY_COLUMNS])
+
+
+def test_feature_table_with_more_than_five_thousand_levels(spark):
+    df = features.ml_dataset(_labeled(spark, 5_200))
+    assert len(df.columns) == 11 + 5_199
+    assert df.select("event_id", "studio_s05199").where("studio_s05199").collect() == [("5199", True)]
+    assert features.ml_dataset(_labeled(spark, 9), complete_only=True).count() == 6
+
+
+def test_flags_of_incomplete_events_are_checked(spark):
+    bad = _labeled(spark, 3).withColumn("is_flagship_studio", F.when(F.col("event_id") == "0", "yes"))
+    with pytest.raises(ValueError, match="yes"):
+        features.numeric_features(bad)
+
+
+def test_strict_impact_check_fails(spark, odd):
+    assert jobs.check_impact_domain(spark, odd).count() > 0
+    with pytest.raises(ValueError):
+        jobs.check_impact_domain(spark, odd, strict=True)

@@ -255,12 +255,11 @@ def test_quote_file_lines_parse_and_reject(spark):
     assert sorted(r.line_no for r in rejected.collect()) == [5, 9, 10, 11]
 
 
-def test_wide_panel_refuses_too_many_tickers(spark):
-    rows = [(D(2024, 1, 1), t, 1.0) for t in ["a", "b", "c"]]
+def test_wide_panel_of_more_than_ten_thousand_tickers(spark):
+    rows = [(D(2024, 1, 1), f"t{i:05}", float(i)) for i in range(10_050)]
     df = spark.createDataFrame(rows, "date date, ticker string, adj_close double")
-    assert price_panel_wide(df, max_columns=3).columns == ["date", "a", "b", "c"]
-    with pytest.raises(ValueError):
-        price_panel_wide(df, max_columns=2)
+    (row,) = price_panel_wide(df).collect()
+    assert len(row) == 10_051 and row[10_050] == 10_049.0
 
 
 def test_caar_by_day_matches_brute_force(spark):
