@@ -2,8 +2,9 @@
 
 These are the study's entry points for schedulers and notebooks. Each reads
 the Parquet tables it needs from ``data_dir`` (``<data_dir>/<table>.parquet``)
-and returns a lazy DataFrame; nothing runs until the caller writes or collects
-it. Parameterised jobs take their parameters as keyword arguments with the
+and returns a DataFrame. Jobs that read a derived table several times compute and
+store that table before they return; the rest runs when the caller writes or
+collects the result. Parameterised jobs take their parameters as keyword arguments with the
 defaults documented on each function.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketshock.plans import events as ev
 from marketshock.plans import export, run
 from marketshock.plans import features as fe
+from marketshock.plans import impact as im
 from marketshock.plans import indices as ix
 from marketshock.plans import prices as pr
 from marketshock.plans import reports as rp
@@ -168,13 +170,41 @@ def classify_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.classify_events(records)
 
 
-def check_impact_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analysts' impact values outside low, medium and high after cleaning."""
+def check_impact_domain(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Analysts' impact values outside low, medium and high after cleaning.
+
+    With ``strict``, such values fail the run instead.
+    """
     records = ev.current_event_records(_tables(spark, data_dir).game_events,
                                        ["event_id", "impact_expectation_manual", "recorded_at"])
+    if strict:
+        fe.assert_label_domain(records, "impact_expectation_manual")
     return fe.label_violations(records, "impact_expectation_manual")
 
 
+def sales_event_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total global sales of the game that each event names."""
+    t = _tables(spark, data_dir)
+    return im.sales_event_link(_study_events(spark, data_dir), t.title_links, t.title_sales)
+
+
+def confounded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose return windows overlap those of other events of the same ticker."""
+    return im.confounded_events(labeled_events(spark, data_dir))
+
+
+def expected_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean abnormal return of the earlier events of each event's class, beside its own."""
+    return im.expected_event_impact(labeled_events(spark, data_dir))
+
+
+def event_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a ticker's other days whose abnormal return is as large as the event's."""
+    ar = materialize(_ar_panel(spark, data_dir))
+    labeled = st.labeled_events(_study_events(spark, data_dir), ar)
+    return im.event_placebo_test(labeled, ar)
+
+
 # -- event windows and reports ------------------------------------------------
 
 def event_car_window(spark: SparkSession, data_dir: str, lo: int = -3, hi: int = 3) -> DataFrame:
@@ -327,6 +357,17 @@ def ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.ml_dataset(materialize(labeled_events(spark, data_dir)))
 
 
+def training_matrix(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
+    """Features of complete labeled events in long form; their targets go to a table of their own.
+
+    The target table is written to ``target_path``, a new folder (default: one under the
+    work folder of ``data_dir``).
+    """
+    features, target = fe.training_matrix(materialize(labeled_events(spark, data_dir)))
+    target.write.parquet(target_path or f"{run.work_dir(spark, data_dir)}/training_targets/{uuid.uuid4().hex}")
+    return features
+
+
 def impact_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a logistic-regression model of the impact label."""
     return fe.impact_classifier(materialize(labeled_events(spark, data_dir)))
@@ -421,41 +462,46 @@ def export_labeled_events_csv(spark: SparkSession, data_dir: str,
     """
     if path is None:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        path = (f"{run.default_run_dir(spark, data_dir)}/exports/labeled_events_csv/"
+        path = (f"{run.work_dir(spark, data_dir)}/exports/labeled_events_csv/"
                 f"{stamp}-{uuid.uuid4().hex[:8]}")
     return export.export_labeled_events(labeled_events(spark, data_dir), path)
 
 
 # -- streams ------------------------------------------------------------------------------
 
-def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{run.default_run_dir(spark, data_dir)}/streams/{name}"
+# A stream's tables and progress stay in ``out_dir``, by default a folder that depends on
+# the data path alone, so a later run reads only files that have arrived since.
+
+#: Files that a stream takes in one micro-batch.
+FILES_PER_BATCH = 200
 
 
-def _run_quote_stream(spark: SparkSession, data_dir: str) -> str:
+def _run_quote_stream(spark: SparkSession, data_dir: str, out_dir: str | None, with_returns: bool) -> str:
     t = _tables(spark, data_dir)
-    out = _stream_dir(spark, data_dir, "quotes")
-    sq.run_quote_stream(spark, table_path(data_dir, "quotes"), t.listings, out).awaitTermination()
+    name = "returns" if with_returns else "panel"
+    out = out_dir or f"{run.work_dir(spark, data_dir)}/streams/{name}"
+    sq.run_quote_stream(spark, table_path(data_dir, "quotes"), t.listings, out, FILES_PER_BATCH,
+                        with_returns).awaitTermination()
     return out
 
 
-def quote_stream_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_stream_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price panel maintained by streaming the vendor quote batches (restatements applied)."""
-    return sq.read_stream_panel(spark, _run_quote_stream(spark, data_dir))
+    return sq.read_stream_panel(spark, _run_quote_stream(spark, data_dir, out_dir, False))
 
 
-def quote_stream_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_stream_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily and market returns maintained by streaming the vendor quote batches."""
-    return sq.read_stream_returns(spark, _run_quote_stream(spark, data_dir))
+    return sq.read_stream_returns(spark, _run_quote_stream(spark, data_dir, out_dir, True))
 
 
-def event_stream_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_stream_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Events aligned to prices as their records stream in, corrections applied."""
     t = _tables(spark, data_dir)
-    out = _stream_dir(spark, data_dir, "events")
+    out = out_dir or f"{run.work_dir(spark, data_dir)}/streams/events"
     returns = _stored_returns(spark, data_dir)
-    se.run_event_stream(spark, table_path(data_dir, "game_events"), t.listings, returns,
-                        out).awaitTermination()
+    se.run_event_stream(spark, table_path(data_dir, "game_events"), t.listings, returns, out,
+                        FILES_PER_BATCH).awaitTermination()
     return se.read_stream_aligned(spark, out)
 
 

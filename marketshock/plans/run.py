@@ -30,7 +30,7 @@ from marketshock.sources.tables import StudyTables, table_path
 
 #: Tables the run writes, in the order it writes them.
 STAGES = ("price_panel", "price_panel_skipped_lines", "return_panel", "abnormal_return_panel",
-          "event_ingest", "aligned_events", "events_with_car", "labeled_events", "clean_sales")
+          "event_ingest", "unparsed_event_dates", "aligned_events", "events_with_car", "labeled_events", "clean_sales")
 
 RESULT_COLUMNS = ["event_id", "trading_date", "CAR_m1_p1", "CAR_m5_p5", "CAR_0_1", "CAR_0_3",
                   "CAR_0_5", "impact_label"]
@@ -77,6 +77,12 @@ def default_run_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/event_study/{input_fingerprint(spark, data_dir)}"
 
 
+def work_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder for exports and streams of a data folder, the same whatever files it holds."""
+    name = hashlib.sha1(f"{__version__}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/event_study/{name}"
+
+
 class StudyRun:
     """Writes the study's tables under ``out_dir``, skipping tables already complete."""
 
@@ -130,6 +136,8 @@ class StudyRun:
         returns = self.stage("return_panel", lambda: pr.return_panel(panel))
         ar = self.stage("abnormal_return_panel", lambda: st.abnormal_return_panel(returns))
         events = self.stage("event_ingest", lambda: ev.ingest_events(t.game_events, t.listings))
+        self.stage("unparsed_event_dates",
+                   lambda: ev.unparsed_event_dates(t.game_events, t.listings))
         self.stage("aligned_events", lambda: st.aligned_events(events, returns))
         self.stage("events_with_car", lambda: st.events_with_car(events, ar))
         labeled = self.stage("labeled_events", lambda: st.labeled_events(events, ar))

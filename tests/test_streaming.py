@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from marketshock import jobs
+from marketshock import jobs, schemas
 from marketshock.plans import events as ev
 from marketshock.plans import prices as pr
+from marketshock.plans import run
 from marketshock.plans import study as st
 from marketshock.sources import quotes as qs
 from marketshock.sources.tables import StudyTables
@@ -125,3 +126,23 @@ def test_log_upsert_keeps_latest_and_ignores_own_version(spark, scratch_dir):
     before = {r.k: (r.t, r.v) for r in
               current_rows(spark, path, ["k"], cols, before_version=1).collect()}
     assert before == {"a": (1, 1.0), "b": (1, None)}
+
+
+def test_stream_jobs_go_on_where_they_stopped(spark, odd, scratch_dir):
+    # The quotes arrive in two files; the second run must read only the new one.
+    data = os.path.join(scratch_dir, "data")
+    for name in ("quote_lines", "listings", "game_events"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    quotes = spark.read.parquet(f"{odd}/quotes.parquet")
+    middle = quotes.agg({"batch_id": "avg"}).first()[0]
+    for part in (quotes.where(quotes.batch_id <= middle), quotes.where(quotes.batch_id > middle)):
+        part.coalesce(1).write.mode("append").parquet(f"{data}/quotes.parquet")
+        found = jobs.quote_stream_panel(spark, data)
+        arrived = spark.read.parquet(f"{data}/quotes.parquet")
+        expected = pr.price_panel(arrived, spark.createDataFrame([], schemas.QUOTE_LINES),
+                                      spark.read.parquet(f"{data}/listings.parquet"))
+        assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in expected.collect()])
+    log = f"{run.work_dir(spark, data)}/streams/panel"
+    sources = [os.path.join(folder, f) for folder, _, files in os.walk(log) for f in files
+               if os.path.basename(os.path.dirname(folder)) == "sources" and f.isdigit()]
+    assert [open(s).read().count('"path"') for s in sorted(sources)] == [1, 1]
