@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from marketshock.session import materialize
 
 
+#: A node with many links is spread over so many tasks.
+SALTS = 16
+
+
+def _join_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Add each node's ``m`` to its links; a node's links are split by their other end."""
+    spread = links.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int"))
+    copies = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return spread.join(copies, ["u", "salt"])
+
+
 def _least_neighbour(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("u").agg(F.min("v").alias("m"))
 
@@ -16,14 +27,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the least node around it."""
     both = links.select("u", "v").union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = _least_neighbour(both).select("u", F.least("u", "m").alias("m"))
-    return (both.where("v > u").join(least, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return _join_least(both.where("v > u"), least).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the least of them (``v < u`` in every link)."""
     least = _least_neighbour(links)
-    moved = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = _join_least(links, least).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least.select("u", F.col("m").alias("v")))
 
 
