@@ -85,8 +85,3 @@ def parse_day_month_year(c: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
 def release_year(c: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
     """Year of a ``d Mon yy`` release date, null when unparsed."""
     return F.year(parse_day_month_year(c, pivot))
-
-
-def shift_days(c: Column | str, days: int) -> Column:
-    """Signed calendar-day offset; null stays null."""
-    return F.date_add(_col(c), days)

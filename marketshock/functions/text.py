@@ -6,8 +6,6 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,14 +36,6 @@ def upper_ticker(c: Column | str) -> Column:
     return F.upper(_col(c).cast("string"))
 
 
-def replace_literals(c: Column | str, pairs: Iterable[tuple[str, str]]) -> Column:
-    """Apply literal substring replacements in order (no regular expressions)."""
-    out = _col(c)
-    for old, new in pairs:
-        out = F.replace(out, F.lit(old), F.lit(new))
-    return out
-
-
 def normalize_text(c: Column | str, lower: bool = False) -> Column:
     """Strip white space and optionally lower-case; null stays null."""
     out = strip_space(c)
@@ -57,12 +47,6 @@ def category_text(c: Column | str, lower: bool = False) -> Column:
     return normalize_text(F.coalesce(_col(c).cast("string"), F.lit("nan")), lower=lower)
 
 
-def is_missing_text(c: Column | str) -> Column:
-    """True for null or for one of the missing-value tokens, compared exactly."""
-    col = _col(c)
-    return col.isNull() | col.isin(*MISSING_TOKENS)
-
-
 def nan_to_null(c: Column | str) -> Column:
     """Turn a floating-point NaN into SQL null."""
     col = _col(c)

@@ -44,6 +44,11 @@ def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.price_panel(t.quotes, t.quote_lines, t.listings)
 
 
+def _quoted_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return pr.quoted_days(t.quotes, t.quote_lines, t.listings)
+
+
 def _stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price panel computed once and checkpointed for its several readers."""
     return materialize(price_panel(spark, data_dir))
@@ -155,7 +160,7 @@ def publisher_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event tickers without any price row, with their event counts."""
-    return st.unpriced_tickers(_study_events(spark, data_dir), price_panel(spark, data_dir))
+    return st.unpriced_tickers(_study_events(spark, data_dir), _quoted_days(spark, data_dir))
 
 
 def events_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +327,7 @@ def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_quote_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market trading days without a price row, per ticker."""
-    return rp.missing_quote_days(price_panel(spark, data_dir))
+    return rp.missing_quote_days(materialize(_quoted_days(spark, data_dir)))
 
 
 def price_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:

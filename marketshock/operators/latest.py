@@ -4,7 +4,7 @@ Vendors re-deliver quote batches with restated values and analysts re-record
 events with new content. The current value of a key is the record with the
 greatest ordering tuple (for example ``loaded_at`` then ``batch_id``).
 
-This is a hash aggregate, not a window: Spark combines records map-side
+This is an aggregate, not a window: Spark combines records map-side
 (partial aggregation) before the shuffle, so repeated deliveries shrink before
 they cross the network, and no key's history has to be sorted in one task.
 The result is independent of the order in which records arrive, and merging
@@ -51,9 +51,3 @@ def merge_latest(current: DataFrame, incoming: DataFrame, keys: Sequence[str],
     """
     both = current.unionByName(incoming)
     return latest_per_key(both, keys, order_by, tie_break=tie_break).select(*current.columns)
-
-
-def count_distinct_records(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the number of distinct records, exact repeats counted once."""
-    return (df.dropDuplicates()
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_records")))

@@ -2,8 +2,7 @@
 
 The panel has one row per ticker and trading date, with the adjusted close.
 It merges the vendor feed (restated batches, the latest delivery wins) with
-single-ticker quote files in one hash aggregate, so the whole panel costs one
-shuffle keyed by ``(ticker, date)``.
+single-ticker quote files in one aggregate keyed by ``(ticker, date)``.
 """
 
 from __future__ import annotations
@@ -49,6 +48,13 @@ def price_panel(quotes: DataFrame, quote_lines: DataFrame | None,
     return latest.select(*PANEL_COLUMNS)
 
 
+def quoted_days(quotes: DataFrame, quote_lines: DataFrame, listings: DataFrame) -> DataFrame:
+    """Distinct ``ticker, date`` pairs of the panel, without merging any prices."""
+    files, _ = parse_quote_lines(quote_lines)
+    vendor = normalized_quotes(quotes, listings).select("ticker", F.col("trade_date").alias("date"))
+    return vendor.union(files.select("ticker", "date")).distinct()
+
+
 def price_panel_skipped_lines(quote_lines: DataFrame) -> DataFrame:
     """Quote-file lines the panel skipped (blank or malformed), for the run report."""
     return skipped_lines(quote_lines)

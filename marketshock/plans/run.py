@@ -18,7 +18,6 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketshock import __version__
 from marketshock.plans import events as ev
@@ -30,7 +29,8 @@ from marketshock.sources.tables import StudyTables, table_path
 
 #: Tables the run writes, in the order it writes them.
 STAGES = ("price_panel", "price_panel_skipped_lines", "return_panel", "abnormal_return_panel",
-          "event_ingest", "unparsed_event_dates", "aligned_events", "events_with_car", "labeled_events", "clean_sales")
+          "event_ingest", "unparsed_event_dates", "labeled_events", "aligned_events", "events_with_car",
+          "clean_sales")
 
 RESULT_COLUMNS = ["event_id", "trading_date", "CAR_m1_p1", "CAR_m5_p5", "CAR_0_1", "CAR_0_3",
                   "CAR_0_5", "impact_label"]
@@ -138,17 +138,13 @@ class StudyRun:
         events = self.stage("event_ingest", lambda: ev.ingest_events(t.game_events, t.listings))
         self.stage("unparsed_event_dates",
                    lambda: ev.unparsed_event_dates(t.game_events, t.listings))
-        self.stage("aligned_events", lambda: st.aligned_events(events, returns))
-        self.stage("events_with_car", lambda: st.events_with_car(events, ar))
         labeled = self.stage("labeled_events", lambda: st.labeled_events(events, ar))
+        # The narrower tables hold columns of the labeled events: one join serves all three.
+        self.stage("aligned_events", lambda: labeled.select(*st.ALIGNED_COLUMNS))
+        self.stage("events_with_car", lambda: labeled.select(*st.CAR_COLUMNS))
         self.stage("clean_sales", lambda: sa.clean_sales(t.title_sales, t.listings))
         return labeled.select(*RESULT_COLUMNS)
 
-    def label_report(self) -> DataFrame:
-        """Counts per impact label of the written labeled events."""
-        labeled = self.table("labeled_events")
-        return labeled.groupBy("impact_label").agg(F.count(F.lit(1)).alias("n_events"))
-
 
 class StopAfterStage(Exception):
     """Raised to stop a run after a named stage (used to exercise restarts)."""
