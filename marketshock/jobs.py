@@ -10,6 +10,7 @@ defaults documented on each function.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -199,8 +200,15 @@ def confounded_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean abnormal return of the earlier events of each event's class, beside its own."""
-    return im.expected_event_impact(labeled_events(spark, data_dir))
+    """Mean abnormal return of the earlier events of each event's class, beside its own.
+
+    The log tells how far off it is on average, beside always expecting zero.
+    """
+    expected = materialize(im.expected_event_impact(labeled_events(spark, data_dir)))
+    errors = im.expectation_errors(expected).first()
+    logging.getLogger(__name__).info("mean squared error over %s events: %s expected from the past, %s expecting zero",
+                                     errors.n_events, errors.mse_expected, errors.mse_zero)
+    return expected
 
 
 def event_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
