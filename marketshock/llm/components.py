@@ -13,10 +13,13 @@ SALTS = 16
 
 
 def _join_least(links: DataFrame, least: DataFrame) -> DataFrame:
-    """Add each node's ``m`` to its links; a node's links are split by their other end."""
+    """Add each node's ``m`` to its links; a node's links are split by their other end.
+
+    The copies compress so well that Spark would take them for small and broadcast them.
+    """
     spread = links.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int"))
     copies = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(copies, ["u", "salt"])
+    return spread.join(copies.hint("merge"), ["u", "salt"])
 
 
 def _least_neighbour(pairs: DataFrame) -> DataFrame:
