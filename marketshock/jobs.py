@@ -91,10 +91,12 @@ def quote_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
-def quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current quotes: the latest delivered values per symbol and trading day."""
-    t = _tables(spark, data_dir)
-    return qs.current_quotes(t.quotes, t.listings)
+def quote_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current quotes: the latest delivered values per symbol and trading day.
+
+    The merged table stays in ``out_dir``; a later run merges only files that have arrived since.
+    """
+    return sq.read_current_quotes(spark, _run_quote_stream(spark, data_dir, out_dir, "quotes"))
 
 
 def quote_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +136,12 @@ def labeled_events(spark: SparkSession, data_dir: str) -> DataFrame:
                              _ar_panel(spark, data_dir))
 
 
-def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current raw event records: the latest record of each event, values unchanged."""
-    return ev.current_event_records(_tables(spark, data_dir).game_events)
+def event_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current raw event records: the latest record of each event, values unchanged.
+
+    The merged table stays in ``out_dir``; a later run merges only files that have arrived since.
+    """
+    return se.read_current_events(spark, _run_event_stream(spark, data_dir, out_dir, "event_records", None))
 
 
 def event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,33 +494,36 @@ def export_labeled_events_csv(spark: SparkSession, data_dir: str,
 FILES_PER_BATCH = 200
 
 
-def _run_quote_stream(spark: SparkSession, data_dir: str, out_dir: str | None, with_returns: bool) -> str:
-    t = _tables(spark, data_dir)
-    name = "returns" if with_returns else "panel"
-    out = out_dir or f"{run.work_dir(spark, data_dir)}/streams/{name}"
-    sq.run_quote_stream(spark, table_path(data_dir, "quotes"), t.listings, out, FILES_PER_BATCH,
-                        with_returns).awaitTermination()
+def _run_quote_stream(spark: SparkSession, data_dir: str, out_dir: str | None, result: str) -> str:
+    """Stream the vendor files into the tables up to ``result``: quotes, panel or returns."""
+    out = out_dir or f"{run.work_dir(spark, data_dir)}/streams/{result}"
+    sq.run_quote_stream(spark, table_path(data_dir, "quotes"), _tables(spark, data_dir).listings, out, FILES_PER_BATCH,
+                        with_returns=result == "returns", with_panel=result != "quotes").awaitTermination()
     return out
 
 
 def quote_stream_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price panel maintained by streaming the vendor quote batches (restatements applied)."""
-    return sq.read_stream_panel(spark, _run_quote_stream(spark, data_dir, out_dir, False))
+    return sq.read_stream_panel(spark, _run_quote_stream(spark, data_dir, out_dir, "panel"))
 
 
 def quote_stream_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily and market returns maintained by streaming the vendor quote batches."""
-    return sq.read_stream_returns(spark, _run_quote_stream(spark, data_dir, out_dir, True))
+    return sq.read_stream_returns(spark, _run_quote_stream(spark, data_dir, out_dir, "returns"))
+
+
+def _run_event_stream(spark: SparkSession, data_dir: str, out_dir: str | None, name: str,
+                      returns: DataFrame | None) -> str:
+    out = out_dir or f"{run.work_dir(spark, data_dir)}/streams/{name}"
+    se.run_event_stream(spark, table_path(data_dir, "game_events"), _tables(spark, data_dir).listings, returns, out,
+                        FILES_PER_BATCH).awaitTermination()
+    return out
 
 
 def event_stream_alignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Events aligned to prices as their records stream in, corrections applied."""
-    t = _tables(spark, data_dir)
-    out = out_dir or f"{run.work_dir(spark, data_dir)}/streams/events"
     returns = _stored_returns(spark, data_dir)
-    se.run_event_stream(spark, table_path(data_dir, "game_events"), t.listings, returns, out,
-                        FILES_PER_BATCH).awaitTermination()
-    return se.read_stream_aligned(spark, out)
+    return se.read_stream_aligned(spark, _run_event_stream(spark, data_dir, out_dir, "events", returns))
 
 
 def caar_by_day(spark: SparkSession, data_dir: str, lo: int = -5, hi: int = 5) -> DataFrame:

@@ -17,11 +17,13 @@ instead:
 2. Each left row gets a lookup day: its own day when it lies inside the key's
    span, the key's last day when it lies after it, and no day when it lies
    before the first right row.
-3. A plain equi-join on ``(key, lookup day)`` finishes the match; adaptive
-   execution splits hot join keys.
+3. A plain equi-join on ``(key, lookup day)`` finishes the match. Left rows after
+   a key's last day would all meet on that one day, and rows without a match on
+   none; a hash of the row deals them out, and the last day's right row is
+   repeated for each deal.
 
 The span table (one row per key) is counted and broadcast when it is small,
-so the left side is shuffled once, on ``(key, lookup day)``, and never on the
+so the left side is shuffled once, on ``(key, lookup day, deal)``, and never on the
 key alone, where a hot key would land in one task.
 """
 
@@ -35,19 +37,26 @@ from pyspark.sql import functions as F
 from marketshock.operators.broadcast import broadcast_if_small
 
 
+#: Tasks that share the left rows of a key which lie outside the key's span.
+SPREAD = 32
+
+
 def day_calendar(right: DataFrame, key: str, day: str, payload: Sequence[str],
                  matched_day: str) -> DataFrame:
     """Expand right rows so every day of a key's span maps to its as-of row.
 
-    Returns ``key, _lookup_day, matched_day, *payload``. The last right row of a
-    key covers only its own day; later days are clamped on the left side.
+    Returns ``key, _lookup_day, _deal, matched_day, *payload``. The last right row
+    of a key covers only its own day, once for each deal; later days are clamped on
+    the left side. All other rows are in deal 0.
     """
     w = Window.partitionBy(key).orderBy(day)
     nxt = F.lead(F.col(day)).over(w)
     covered_to = F.coalesce(F.date_sub(nxt, 1), F.col(day))
     return (right.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-            .select(key, day, *payload, covered_to.alias("_covered_to"))
-            .select(F.col(key),
+            .select(key, day, *payload, covered_to.alias("_covered_to"),
+                    F.when(nxt.isNull(), SPREAD - 1).otherwise(0).alias("_last_deal"))
+            .withColumn("_deal", F.explode(F.sequence(F.lit(0), F.col("_last_deal"))))
+            .select(F.col(key), "_deal",
                     F.explode(F.sequence(F.col(day), F.col("_covered_to"))).alias("_lookup_day"),
                     F.col(day).alias(matched_day),
                     *[F.col(c) for c in payload]))
@@ -81,8 +90,10 @@ def asof_join_days(left: DataFrame, right: DataFrame, key: str, left_day: str, r
     # least() skips nulls, so a null day must be caught before it.
     lookup = (F.when(d.isNull() | (d < F.col("_first_day")), F.lit(None).cast("date"))
               .otherwise(F.least(d, F.col("_last_day"))))
+    within = d.between(F.col("_first_day"), F.col("_last_day"))
+    deal = F.when(within, 0).otherwise(F.pmod(F.xxhash64(*left.columns), F.lit(SPREAD)).cast("int"))
     with_lookup = (left.join(spans, on=key, how="left")
-                   .withColumn("_lookup_day", lookup)
+                   .withColumn("_lookup_day", lookup).withColumn("_deal", deal)
                    .drop("_first_day", "_last_day"))
-    joined = with_lookup.join(calendar, on=[key, "_lookup_day"], how="left")
-    return joined.drop("_lookup_day")
+    joined = with_lookup.join(calendar, on=[key, "_lookup_day", "_deal"], how="left")
+    return joined.drop("_lookup_day", "_deal")

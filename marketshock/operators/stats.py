@@ -1,12 +1,13 @@
 """Distribution statistics as Spark aggregates: quantiles, box plots, histograms, densities.
 
 Exact quantiles are computed without gathering any group's values in one
-task. Spark's ``percentile`` aggregate keeps every value of a group in one
-buffer, which fails when one group (a ticker with a third of all events)
-dwarfs the rest. Here the values are range-partitioned and sorted by
+task. Spark's ``percentile`` aggregate keeps the distinct values of a group in
+one buffer, which fails when one group (a ticker with a third of all events)
+dwarfs the rest. Here equal values are counted first, so a value that repeats
+millions of times is one row. The counted values are range-partitioned by
 ``(group, value)``, so a large group spreads over many tasks; per-partition
-counts (a table of groups x partitions) give each row its rank within its
-group, and only the rows at the ranks that a quantile needs are kept.
+sums (a table of groups x partitions) give each value its ranks within its
+group, and one aggregate picks the values at the ranks that a quantile needs.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from marketshock.operators.broadcast import broadcast_if_small
-from marketshock.session import ensure_checkpoint_dir
-
-_POS_MASK = (1 << 33) - 1
+from marketshock.session import materialize
 
 
 def _clean_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -31,39 +31,46 @@ def _clean_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     return df.where(cond).select(*groups, v.cast("double").alias("_v"))
 
 
-def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
-    """Values with their 0-based rank within the group, and the group sizes.
+def counted_values(df: DataFrame, groups: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct values with their count and the 0-based rank of their first copy, and the group sizes.
 
-    Returns ``(ranked, sizes)``: ``ranked`` has ``*groups, _v, _rank``;
+    Returns ``(counted, sizes)``: ``counted`` has ``*groups, _v, _n, _rank``;
     ``sizes`` has ``*groups, n``. Null and NaN values, and rows with a null
-    group, are left out. The sorted, numbered values are checkpointed to the
-    session's checkpoint folder so that counts and positions come from one
-    and the same sort.
+    group, are left out. The partitioned counts are checkpointed to the
+    session's checkpoint folder so that sums and ranks come from one and the
+    same partitioning.
     """
-    groups = list(groups)
-    spark = df.sparkSession
-    vals = _clean_values(df, groups, value)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (vals.repartitionByRange(parts, *groups, "_v")
-               .sortWithinPartitions(*groups, "_v")
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
-    ensure_checkpoint_dir(spark)
-    ordered = ordered.checkpoint(eager=True)
-    per_part = ordered.groupBy(*groups, "_pid").agg(F.count(F.lit(1)).alias("_c"),
-                                                    F.min("_pos").alias("_p0"))
-    w = Window.partitionBy(*groups).orderBy("_pid") if groups else Window.orderBy("_pid")
-    per_part = per_part.withColumn(
-        "_off", F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)))
-    # One row per group and partition: broadcast when that is small, so the
-    # sorted values are not shuffled again.
-    offsets = broadcast_if_small(per_part.select(*groups, "_pid", "_off", "_p0"))
-    ranked = (ordered.join(offsets, [*groups, "_pid"])
-              .select(*groups, "_v", (F.col("_off") + F.col("_pos") - F.col("_p0"))
-                      .alias("_rank")))
-    sizes = per_part.groupBy(*groups).agg(F.sum("_c").alias("n"))
-    return ranked, sizes
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = _clean_values(df, groups, value).groupBy(*groups, "_v").agg(F.count("*").alias("_n"))
+    spread = materialize(counts.repartitionByRange(parts, *groups, "_v").withColumn("_pid", F.spark_partition_id()))
+    per_part = spread.groupBy(*groups, "_pid").agg(F.sum("_n").alias("_c"))
+
+    def sum_before(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # One row per group and partition: broadcast when that is small.
+    offsets = broadcast_if_small(per_part.select(
+        *groups, "_pid", sum_before("_c", Window.partitionBy(*groups).orderBy("_pid")).alias("_offset")))
+    inside = sum_before("_n", Window.partitionBy(*groups, "_pid").orderBy("_v"))
+    counted = (spread.withColumn("_inside", inside).join(offsets, [*groups, "_pid"])
+               .select(*groups, "_v", "_n", (F.col("_offset") + F.col("_inside")).alias("_rank")))
+    return counted, per_part.groupBy(*groups).agg(F.sum("_c").alias("n"))
+
+
+def _quantiles(counted: DataFrame, sizes: DataFrame, groups: Sequence[str],
+               probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    places = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+
+    def at(rank: Column) -> Column:
+        """The group's value of that rank."""
+        return F.max(F.when((F.col("_rank") <= rank) & (rank < F.col("_rank") + F.col("_n")), F.col("_v")))
+
+    picked = (counted.join(broadcast_if_small(sizes), groups).groupBy(*groups, "n")
+              .agg(*[at(F.floor(x)).alias(f"_lo{i}") for i, x in enumerate(places)],
+                   *[at(F.ceil(x)).alias(f"_hi{i}") for i, x in enumerate(places)]))
+    return picked.select(*groups, "n", *[
+        (F.col(f"_lo{i}") + (x - F.floor(x)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name)
+        for i, (x, name) in enumerate(zip(places, names))])
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
@@ -73,28 +80,10 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     Returns ``*groups, n, *names``. Values 1, 2, 4, 10 give 1.75, 3 and 5.5
     for p = 0.25, 0.5, 0.75. Groups without values have no row.
     """
-    groups = list(groups)
-    ranked, sizes = ranked_values(df, groups, value)
-    # One row per group and quantile: each group's size row is repeated once
-    # per requested probability.
-    probs_array = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = (sizes.select(*groups, "n", F.posexplode(probs_array).alias("_qi", "_p"))
-              .withColumn("_x", F.col("_p") * (F.col("n") - 1))
-              .withColumn("_lo", F.floor("_x").cast("long"))
-              .withColumn("_hi", F.ceil("_x").cast("long"))
-              .withColumn("_frac", F.col("_x") - F.col("_lo")))
-    needed = (wanted.select(*groups, F.col("_lo").alias("_rank"))
-              .unionByName(wanted.select(*groups, F.col("_hi").alias("_rank"))).distinct())
-    picks = ranked.join(broadcast_if_small(needed), [*groups, "_rank"], "inner")
-    lo_v = picks.select(*groups, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi_v = picks.select(*groups, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    q = (wanted.join(lo_v, [*groups, "_lo"]).join(hi_v, [*groups, "_hi"])
-         .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
-    aggs = [F.first("n").alias("n")] + [F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(nm)
-                                        for i, nm in enumerate(names)]
-    if groups:
-        return q.groupBy(*groups).agg(*aggs)
-    return q.agg(*aggs)
+    if not groups:
+        # One group holding every row: a constant key keeps every join keyed.
+        return exact_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], value, probs, names).drop("_all")
+    return _quantiles(*counted_values(df, groups, value), groups, probs, names)
 
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]
@@ -108,25 +97,20 @@ def box_stats(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     largest at or below ``q3 + 1.5 iqr``, and ``n_outliers`` counts the values
     beyond the whiskers.
     """
-    groups = list(groups)
     if not groups:
-        # One group holding every row: a constant key keeps every join keyed.
-        whole = df.withColumn("_all", F.lit(1))
-        return box_stats(whole, ["_all"], value).drop("_all")
-    quart = exact_quantiles(df, groups, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    fences = quart.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns({
-        "_lo_fence": F.col("q1") - 1.5 * F.col("_iqr"),
-        "_hi_fence": F.col("q3") + 1.5 * F.col("_iqr")})
-    vals = _clean_values(df, groups, value)
+        return box_stats(df.withColumn("_all", F.lit(1)), ["_all"], value).drop("_all")
+    counted, sizes = counted_values(df, groups, value)
+    quart = _quantiles(counted, sizes, groups, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
     # One row per group; broadcast when small so no group's values meet in one task.
-    bounds = broadcast_if_small(fences.select(*groups, "_lo_fence", "_hi_fence"))
-    joined = vals.join(bounds, groups)
-    inside = (F.col("_v") >= F.col("_lo_fence")) & (F.col("_v") <= F.col("_hi_fence"))
-    whiskers = joined.groupBy(*groups).agg(
-        F.min(F.when(inside, F.col("_v"))).alias("whisker_lo"),
-        F.max(F.when(inside, F.col("_v"))).alias("whisker_hi"),
-        F.count_if(~inside).alias("n_outliers"))
-    return quart.join(whiskers, groups).select(*groups, *BOX_COLUMNS)
+    fences = broadcast_if_small(quart.select("*", (F.col("q1") - reach).alias("_lo_fence"),
+                                             (F.col("q3") + reach).alias("_hi_fence")))
+    inside = F.col("_v").between(F.col("_lo_fence"), F.col("_hi_fence"))
+    return (counted.join(fences, groups).groupBy(*groups, "n", "q1", "median", "q3")
+            .agg(F.min(F.when(inside, F.col("_v"))).alias("whisker_lo"),
+                 F.max(F.when(inside, F.col("_v"))).alias("whisker_hi"),
+                 F.sum(F.when(inside, 0).otherwise(F.col("_n"))).alias("n_outliers"))
+            .select(*groups, *BOX_COLUMNS))
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:

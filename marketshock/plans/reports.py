@@ -298,21 +298,24 @@ def caar_by_day(events: DataFrame, ar_panel: DataFrame, lo: int = -5, hi: int =
     null ``aar`` adding nothing. This is the event study's average path of
     abnormal returns around the event.
 
-    Each event is repeated once per offset (a bounded fan-out of
-    ``hi - lo + 1``) and joined to the panel on ``(ticker, date)``, so the
-    events of a hot ticker spread over many join keys. The result has one row
-    per offset, so the running sum is a window over a handful of rows.
+    Events of one ticker and trading day are counted first, so a busy day is one
+    row, repeated once per offset and joined to the panel on ``(ticker, date)``.
+    The result has one row per offset, so the running sum is a window over a
+    handful of rows.
     """
     if lo > hi:
         raise ValueError(f"window start {lo} is after its end {hi}")
     offsets = (events.where(F.col("trading_date").isNotNull())
-               .select("ticker", "trading_date",
+               .groupBy("ticker", "trading_date").agg(F.count("*").alias("n"))
+               .select("ticker", "trading_date", "n",
                        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day_offset"))
                .withColumn("date", F.date_add("trading_date", F.col("day_offset"))))
     ar = ar_panel.select("ticker", "date", "AR")
+    found = F.sum(F.when(F.col("AR").isNotNull(), F.col("n")).otherwise(0))
     per_day = (offsets.join(ar, ["ticker", "date"], "left")
                .groupBy("day_offset")
-               .agg(F.count("AR").alias("n_events"), F.avg("AR").alias("aar")))
+               .agg(found.alias("n_events"),
+                    F.when(found > 0, F.sum(F.col("AR") * F.col("n")) / found).alias("aar")))
     running = Window.orderBy("day_offset").rowsBetween(Window.unboundedPreceding, 0)
     return per_day.select(F.col("day_offset").cast("int"), "n_events", "aar",
                           F.sum(F.coalesce(F.col("aar"), F.lit(0.0))).over(running)

@@ -49,12 +49,17 @@ class EventStreamTables:
 
 
 def merge_event_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame,
-                      returns: DataFrame, tables: EventStreamTables, version: int,
+                      returns: DataFrame | None, tables: EventStreamTables, version: int,
                       buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of records and re-align the events whose record changed."""
+    """Merge one micro-batch of records and re-align the events whose record changed.
+
+    Without ``returns`` only the current records are kept.
+    """
     staged = batch.select(*RAW_EVENT_COLUMNS).withColumn("bucket", bucket_of("event_id", buckets))
     changed = upsert(spark, staged, tables.current, ["event_id"], ["recorded_at"], "bucket",
                      version)
+    if returns is None:
+        return
     typed = changed.withColumn("event_date", parse_dayfirst_date("event_date"))
     events = resolve_tickers(typed, listings)
     aligned = (align(events, returns, ["adj_close", "return", "market_return"])
@@ -63,7 +68,7 @@ def merge_event_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame
 
 
 def run_event_stream(spark: SparkSession, events_path: str, listings: DataFrame,
-                     returns: DataFrame, out_dir: str, files_per_batch: int = 1,
+                     returns: DataFrame | None, out_dir: str, files_per_batch: int = 1,
                      buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
     """Start the event stream; with ``available_now`` it processes what exists and stops."""
     tables = EventStreamTables(out_dir)

@@ -3,11 +3,11 @@
 Each micro-batch of vendor rows is merged into the current-quotes log
 (partitioned by trading year; a vendor batch covers one year, so a
 micro-batch usually touches one partition). The quotes whose current value
-changed go to the panel log, and returns are recomputed from the earliest
-touched year on: a restated price changes later returns of its ticker
-(carried prices and the previous-row rule), and a restated index price changes
-the market return of every ticker on that date. The carried price at the
-start of that year comes from one aggregate over the earlier years. Only
+changed go to the panel log, and the returns of their tickers are recomputed
+from the earliest touched year on: a restated price changes later returns of its
+ticker (carried prices and the previous-row rule). The carried price at the
+start of that year comes from one aggregate over the earlier years. Only if the
+index itself changed do the other tickers' rows take a new market return. Only
 return rows that differ from the current ones are appended.
 
 All three tables are append-only logs read as "latest version per key"
@@ -70,6 +70,24 @@ def returns_from_year(panel: DataFrame, first_year: int,
     return with_ret.join(mkt, "date", "left").select(*RETURN_COLUMNS)
 
 
+def refreshed_returns(panel: DataFrame, changed: DataFrame, old: DataFrame | None, first_year: int,
+                      market: str = MARKET_TICKER) -> DataFrame:
+    """Return rows from ``first_year`` on that a change of quotes can have altered.
+
+    ``changed`` has the changed quotes' ``symbol``, ``old`` the rows as they stood before,
+    None if there were none.
+    """
+    with_index = panel.sparkSession.createDataFrame([(market,)], "ticker string")
+    touched = changed.select(F.col("symbol").alias("ticker")).union(with_index).distinct()
+    rows = (returns_from_year(panel.join(touched, "ticker", "left_semi"), first_year, market)
+            .withColumn("year", F.year("date")))
+    if old is None or changed.where(F.col("symbol") == market).isEmpty():
+        return rows
+    index = F.broadcast(rows.where(F.col("ticker") == market).select("date", "market_return"))
+    others = old.join(touched, "ticker", "left_anti").drop("market_return").join(index, "date", "left")
+    return rows.unionByName(others)
+
+
 class QuoteStreamTables:
     """Folder layout of the tables a quote stream maintains."""
 
@@ -82,10 +100,12 @@ class QuoteStreamTables:
 
 
 def merge_quote_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame,
-                      tables: QuoteStreamTables, version: int, with_returns: bool = True) -> None:
+                      tables: QuoteStreamTables, version: int, with_returns: bool = True,
+                      with_panel: bool = True) -> None:
     """Merge one micro-batch of vendor rows into the current quotes, panel and returns.
 
-    ``version`` is the micro-batch number; it orders the appended rows.
+    ``version`` is the micro-batch number; it orders the appended rows. Without the panel
+    there are no returns either.
     """
     norm = (normalized_quotes(batch, listings)
             .select(F.col("ticker").alias("symbol"), "trade_date", *QUOTE_VALUES,
@@ -94,7 +114,7 @@ def merge_quote_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame
     changed = upsert(spark, norm, tables.current, ["symbol", "trade_date"],
                      ["loaded_at", "batch_id", "_raw_symbol"], "year", version)
     years = partition_values(changed, "year")
-    if not years:
+    if not years or not with_panel:
         return
     panel_rows = changed.select(F.col("trade_date").alias("date"),
                                 F.col("symbol").alias("ticker"), "adj_close", "year")
@@ -102,22 +122,22 @@ def merge_quote_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame
     if with_returns:
         first = min(years)
         panel = _current_panel(spark, tables)
-        rows = returns_from_year(panel, first).withColumn("year", F.year("date"))
         # Rows of untouched years after the first touched one can change too
         # (carried prices, index returns), so every year from it on is compared.
         old = current_rows(spark, tables.returns, ["ticker", "date"], [*RETURN_COLUMNS, "year"],
                            where=F.col("year") >= first, before_version=version)
+        rows = refreshed_returns(panel, changed, old, first)
         append_rows(changed_rows(rows, old), tables.returns, "year", version)
 
 
 def run_quote_stream(spark: SparkSession, quotes_path: str, listings: DataFrame, out_dir: str,
                      files_per_batch: int = 1, with_returns: bool = True,
-                     available_now: bool = True):
+                     available_now: bool = True, with_panel: bool = True):
     """Start the quote stream; with ``available_now`` it processes what exists and stops."""
     tables = QuoteStreamTables(out_dir)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_quote_batch(spark, batch, listings, tables, epoch_id, with_returns)
+        merge_quote_batch(spark, batch, listings, tables, epoch_id, with_returns, with_panel)
 
     writer = (quote_stream(spark, quotes_path, files_per_batch).writeStream
               .foreachBatch(on_batch).option("checkpointLocation", tables.checkpoint))
@@ -144,3 +164,10 @@ def read_stream_returns(spark: SparkSession, out_dir: str) -> DataFrame:
             [], "date date, ticker string, adj_close double, return double, "
                 "market_return double")
     return returns
+
+
+def read_current_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current vendor quotes a quote stream maintains under ``out_dir``."""
+    columns = ["symbol", "trade_date", *QUOTE_VALUES]
+    current = current_rows(spark, QuoteStreamTables(out_dir).current, columns[:2], columns)
+    return spark.createDataFrame([], schemas.QUOTES).select(*columns) if current is None else current

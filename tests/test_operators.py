@@ -352,6 +352,32 @@ def test_calendar_sums_match_brute_force_on_random_rows(spark):
     check()
 
 
+def test_one_value_that_holds_most_rows(spark):
+    import numpy as np
+
+    from marketshock.operators.stats import box_stats
+
+    values = [0.5] * 5000 + [-3.0, 0.4, 0.6, 9.0]
+    df = spark.createDataFrame([("hot", v) for v in values], "g string, x double").repartition(7)
+    box = box_stats(df, ["g"], "x").first()
+    assert (box.n, box.q1, box.median, box.q3, box.n_outliers) == (5004, 0.5, 0.5, 0.5, 4)
+    assert (box.whisker_lo, box.whisker_hi) == (0.5, 0.5)
+    found = exact_quantiles(df, ["g"], "x", [0.0001, 0.9995], ["low", "high"]).first()
+    assert np.allclose([found.low, found.high], np.quantile(values, [0.0001, 0.9995]), rtol=0, atol=1e-12)
+
+
+def test_asof_join_deals_out_rows_beyond_the_last_day(spark):
+    from marketshock.operators import asof
+
+    right = spark.createDataFrame([("A", "2020-01-02", 1.0), ("A", "2020-01-06", 2.0)], "k string, day string, v double")
+    right = right.withColumn("day", F.to_date("day"))
+    left = spark.range(600).select("id", F.lit("A").alias("k"), F.to_date(F.lit("2021-05-05")).alias("d"))
+    joined = asof.asof_join_days(left, right, "k", "d", "day", ["v"], "matched")
+    assert [tuple(r) for r in joined.groupBy("v").count().collect()] == [(2.0, 600)]
+    calendar = asof.day_calendar(right, "k", "day", ["v"], "matched").groupBy("_lookup_day").count()
+    assert sorted(r["count"] for r in calendar.collect()) == [1, 1, 1, 1, asof.SPREAD]
+
+
 def test_exact_quantiles_match_numpy_on_random_groups(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 import time
@@ -101,6 +102,52 @@ def test_replayed_micro_batch_changes_nothing(spark, odd, scratch_dir):
     assert log.where(log["_version"] == 1).count() == 0
 
 
+def test_a_change_recomputes_its_own_tickers_returns(spark, scratch_dir):
+    listings = spark.createDataFrame([], schemas.LISTINGS)
+    day, loaded = datetime.date, datetime.datetime
+
+    def quotes(batch: int, *closes: tuple[str, int, float]):
+        rows = [(batch, loaded(2021, 1, batch), s, day(2020, 3, d), None, None, None, None, c, None)
+                for s, d, c in closes]
+        return spark.createDataFrame(rows, "batch_id long, loaded_at timestamp, symbol string, trade_date date,"
+                                           "open double, high double, low double, close double, adj_close double,"
+                                           "volume long")
+
+    batches = [quotes(1, *[(s, d, 10.0 + d) for s in ("^GIX", "AAA", "BBB") for d in (2, 3, 4)]),
+               quotes(2, ("AAA", 3, 20.0)), quotes(3, ("^GIX", 3, 30.0))]
+    tables = sq.QuoteStreamTables(os.path.join(scratch_dir, "changes"))
+    written = []
+    for version, batch in enumerate(batches):
+        sq.merge_quote_batch(spark, batch, listings, tables, version)
+        log = spark.read.parquet(tables.returns)
+        written.append({(r.ticker, r.date.day) for r in log.where(log["_version"] == version).collect()})
+    assert written[1] == {("AAA", 3), ("AAA", 4)}
+    assert written[2] == {(s, d) for s in ("^GIX", "AAA", "BBB") for d in (3, 4)}
+    panel = sq.read_stream_panel(spark, tables.out_dir)
+    assert_same_rows([tuple(r) for r in sq.read_stream_returns(spark, tables.out_dir).collect()],
+                     [tuple(r) for r in pr.return_panel(panel).collect()], tol=1e-12)
+
+
+def test_upsert_jobs_keep_their_table(spark, odd, scratch_dir):
+    # Records arrive in two files; each run merges the new ones into the table of the run before.
+    data = os.path.join(scratch_dir, "arriving")
+    spark.read.parquet(f"{odd}/listings.parquet").write.parquet(f"{data}/listings.parquet")
+    sources = {"quotes": ("loaded_at", jobs.quote_upsert), "game_events": ("recorded_at", jobs.event_upsert)}
+    for name, (time_column, job) in sources.items():
+        records = spark.read.parquet(f"{odd}/{name}.parquet")
+        middle = records.selectExpr(f"percentile_approx({time_column}, 0.5)").first()[0]
+        late = records[time_column] > middle
+        for part in (records.where(late), records.where(~late)):  # the newer file comes first
+            part.coalesce(1).write.mode("append").parquet(f"{data}/{name}.parquet")
+            job(spark, data)
+        t = StudyTables(spark, data)
+        expected = (qs.current_quotes(t.quotes, t.listings) if name == "quotes"
+                    else ev.current_event_records(t.game_events))
+        found = job(spark, data)
+        assert found.columns == expected.columns
+        assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in expected.collect()], tol=0)
+
+
 def test_log_upsert_keeps_latest_and_ignores_own_version(spark, scratch_dir):
     from marketshock.streaming.sinks import current_rows, upsert
 
