@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketshock.llm.common import read_table
@@ -43,15 +43,22 @@ def fingerprint(text: str | None, shingle_words: int, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document; null, empty and blank texts have fingerprint 0."""
+    """``(doc_id, text_hash, fingerprint)`` of every document.
+
+    Null, empty and blank texts have fingerprint 0.
+    """
 
     @F.arrow_udf("long")
     def simhash(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield pa.array([fingerprint(t.as_py(), shingle_words) for t in batch], pa.int64())
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", _text_hash().alias("text_hash"), simhash("text").alias("fingerprint"))
 
 
 def _segments(count: int) -> list[tuple[int, int]]:
@@ -98,7 +105,7 @@ def near_pairs(nodes: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Fingerprint and component of every document: ``(doc_id, fingerprint, component_id)``.
+    """Component of every document: ``(doc_id, text_hash, fingerprint, component_id)``.
 
     Documents are linked when their fingerprints differ in at most ``max_distance``
     bits; ``component_id`` is the smallest ``doc_id`` reachable over links, so a
@@ -116,17 +123,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     else:
         nodes = nodes.withColumn("root", F.col("node"))
     classes = nodes.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The documents whose id names their component; all columns stay as they were."""
+    """The documents whose id names their component; all columns stay as they were.
+
+    Where an id repeats with different texts, each text is judged on its own. Rows that
+    repeat both are one document and share its fate. Rows without an id always stay.
+    """
     classes = near_duplicates(docs, **options)
-    copies = classes.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = classes.where("doc_id <> component_id").select("doc_id", "text_hash")
+    same = (docs["doc_id"] == copies["doc_id"]) & (_text_hash() == copies["text_hash"])
+    return docs.join(copies, same, "left_anti")
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of the whole ``documents`` table, fingerprints as 16 hex digits."""
     classes = near_duplicates(read_table(spark, data_dir, "documents"))
-    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return classes.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -83,5 +83,15 @@ def test_one_document_of_each_component_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 9]
 
 
+def test_repeated_and_missing_ids(spark):
+    # Document 5 comes with two texts, one of them a copy of document 3; made up for the test.
+    docs = spark.createDataFrame(
+        [(5, "a text of its own", None, None), (5, "a b c d e", None, None), (3, "a b c d e", None, None),
+         (3, "a b c d e", None, None), (None, "a b c d e", None, None)],
+        SCHEMA.replace("fingerprint", "text_hash"))
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == [(3, "a b c d e"), (3, "a b c d e"), (5, "a text of its own"), (None, "a b c d e")]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
