@@ -134,8 +134,8 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """
     classes = near_duplicates(docs, **options)
     copies = classes.where("doc_id <> component_id").select("doc_id", "text_hash")
-    same = (docs["doc_id"] == copies["doc_id"]) & (_text_hash() == copies["text_hash"])
-    return docs.join(copies, same, "left_anti")
+    same = (F.col("d.doc_id") == F.col("c.doc_id")) & (_text_hash() == F.col("c.text_hash"))
+    return docs.alias("d").join(copies.alias("c"), same, "left_anti")
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
