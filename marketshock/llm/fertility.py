@@ -1,9 +1,11 @@
 """Quality rules from tokeniser fertility: how a public vocabulary breaks a text up.
 
-Fluent text in a script splits into pieces of a typical length, rarely falls back
-to single bytes and spreads over many different pieces. Shouting, symbol noise,
-encoded data and repetition leave those bands. Counts of words, symbols and
-repeated lines and passages accompany them as basic rules.
+Fluent text in a language splits into pieces of a typical length, rarely falls back
+to single bytes and spreads over many different pieces. What is typical is learned
+from the quartiles of all documents of a language and length, so shouting, symbol
+noise, encoded data and repetition fall outside. Wide limits for each script hold
+besides, and alone where a language has too few documents. Counts of words, symbols
+and repeated lines and passages accompany them as basic rules.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketshock.llm.common import read_table, tokenizer_file
+from marketshock.session import materialize
 
 VOCABULARY = "piece_bpe_32k.model"
 WINDOW = 5
@@ -27,11 +30,17 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 #: Tokens from which on the entropy of fluent text hardly grows with its length.
 ENTROPY_TOKENS = 256
+#: Powers of two that part documents by their tokens; all shorter or longer ones join the ends.
+SHORTEST, LONGEST = 4, 9
+#: Interquartile ranges beyond a quartile at which a language's band ends.
+REACH = 2.0
+#: Different documents that a band is learned from at least.
+MIN_DOCUMENTS = 30
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 
 
 class Band(NamedTuple):
-    """What fluent text of a script keeps to."""
+    """What fluent text of a script keeps to in any language."""
 
     min_chars_per_token: float
     max_chars_per_token: float
@@ -54,7 +63,8 @@ RESULT = pa.struct([
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
     ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()), ("base_failed", pa.bool_()),
     ("kept", pa.bool_()), ("script", pa.string()), ("chars_per_token", pa.float64()),
-    ("byte_share", pa.float64()), ("token_entropy", pa.float64())])
+    ("byte_share", pa.float64()), ("token_entropy", pa.float64()), ("length", pa.int32())])
+MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -110,11 +120,14 @@ def within(band: Band, found: dict) -> bool:
 
 
 def quality_udf(vocabulary: bytes):
-    """A function of a text column that returns all counts, measures and the verdict ``kept``."""
+    """A function of a text column: all counts and measures, and the length class.
+
+    ``kept`` is the verdict of the basic rules and the limits of the script.
+    """
 
     @F.arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
                  "base_failed boolean, kept boolean, script string, chars_per_token double,"
-                 "byte_share double, token_entropy double")
+                 "byte_share double, token_entropy double, length int")
     def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
         is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
@@ -123,7 +136,9 @@ def quality_udf(vocabulary: bytes):
             for value in batch:
                 text = value.as_py() or ""
                 row = basic_counts(text) | {"script": main_script(text)}
-                row |= fertility(np.array(pieces.encode(text), np.int64), len(text), is_byte)
+                ids = np.array(pieces.encode(text), np.int64)
+                row |= fertility(ids, len(text), is_byte)
+                row["length"] = min(max(len(ids).bit_length() - 1, SHORTEST), LONGEST)
                 row["kept"] = not row["base_failed"] and within(SCRIPTS[row["script"]][1], row)
                 rows.append(row)
             yield pa.array(rows, RESULT)
@@ -131,18 +146,63 @@ def quality_udf(vocabulary: bytes):
     return judge
 
 
+def _measured(docs: DataFrame, vocabulary: bytes, kept: Column) -> DataFrame:
+    """``kept`` as ``doc``, what was ``found`` in the text, and the ``language``, or the script if that is unknown."""
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    return (docs.select(kept.alias("doc"), lang.alias("language"), quality_udf(vocabulary)("text").alias("found"))
+            .withColumn("language", F.coalesce("language", "found.script")))
+
+
+def language_bands(measured: DataFrame) -> DataFrame:
+    """``(language, length, band)`` from the quartiles of all documents that pass the basic rules.
+
+    ``length`` is null in the band of a whole language. Exact copies have equal
+    measures and count once, so a text that is repeated often does not set the band.
+    """
+    different = (measured.where("not found.base_failed")
+                 .select("language", "found.length", *[f"found.{m}" for m in MEASURES]).distinct())
+    quartiles = [F.percentile(F.round(m, 3), F.array(F.lit(0.25), F.lit(0.75))).alias(m) for m in MEASURES]
+    low = lambda m: F.col(m)[0] - REACH * (F.col(m)[1] - F.col(m)[0])
+    high = lambda m: F.col(m)[1] + REACH * (F.col(m)[1] - F.col(m)[0])
+    band = F.struct(low("chars_per_token").alias("min_chars_per_token"),
+                    high("chars_per_token").alias("max_chars_per_token"),
+                    high("byte_share").alias("max_byte_share"), low("token_entropy").alias("min_entropy"))
+    return (different.rollup("language", "length").agg(F.count("*").alias("n"), *quartiles)
+            .where((F.col("n") >= MIN_DOCUMENTS) & F.col("language").isNotNull())
+            .select("language", "length", band.alias("band")))
+
+
+def _judged(measured: DataFrame, bands: DataFrame) -> DataFrame:
+    """``measured`` with the final verdict ``kept``; documents without a band keep that of their script."""
+    exact = bands.where("length is not null")
+    whole = bands.where("length is null").select("language", F.col("band").alias("whole"))
+    band = F.coalesce("band", "whole")
+    inside = (F.col("found.chars_per_token").between(band["min_chars_per_token"], band["max_chars_per_token"])
+              & (F.col("found.byte_share") <= band["max_byte_share"])
+              & (F.col("found.token_entropy") >= band["min_entropy"]))
+    return (measured.withColumn("length", F.col("found.length"))
+            .join(F.broadcast(exact), ["language", "length"], "left").join(F.broadcast(whole), "language", "left")
+            .select("doc", "found", (F.col("found.kept") & F.coalesce(inside, F.lit(True))).alias("kept")))
+
+
 def judge_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """``doc_id`` and the rules' counts, measures and verdict for every document.
 
     A null text counts as empty; texts of fewer than ten words are never kept.
     """
-    return (docs.select("doc_id", quality_udf(vocabulary)("text").alias("found"))
-            .select("doc_id", "found.*"))
+    measured = materialize(_measured(docs, vocabulary, F.col("doc_id")))
+    names = [field.name for field in RESULT if field.name != "length"]
+    return (_judged(measured, materialize(language_bands(measured)))
+            .select(F.col("doc").alias("doc_id"), *["kept" if n == "kept" else f"found.{n}" for n in names]))
 
 
 def keep_fluent(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Documents that pass the rules; all columns stay as they were."""
-    return docs.where(quality_udf(vocabulary)("text")["kept"])
+    """Documents that pass the rules; all columns stay as they were.
+
+    Texts are split once to learn the bands and once to judge, so none has to be stored in between.
+    """
+    bands = materialize(language_bands(_measured(docs, vocabulary, F.lit(None))))
+    return _judged(_measured(docs, vocabulary, F.struct("*")), bands).where("kept").select("doc.*")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 
@@ -55,6 +56,27 @@ def test_fluent_text_stays_and_noise_goes(spark):
     assert fertility.judge_documents(docs.limit(0), vocabulary).collect() == []
 
 
+def test_bands_follow_the_documents_of_a_language(spark):
+    rng = random.Random(7)
+    endings = {"en": "a e i o u an er in on".split(), "fr": "é ai eau ou eux ion ez".split()}
+    word = lambda lang: "".join(rng.choice("bcdfglmnprstv") + rng.choice(endings[lang]) for _ in range(rng.randint(1, 4)))
+    text = lambda lang, words: " ".join(word(lang) for _ in range(words))
+    rows = [(text(lang, rng.randint(60, 400)), lang) for lang in endings for _ in range(200)]
+    # Junk made up for the test: random letters, encoded data and shouting.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    junk = [" ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(200)) for _ in range(8)]
+    junk += ["\n".join(base64.b64encode(rng.randbytes(57)).decode() for _ in range(30)) for _ in range(8)]
+    junk += [text("en", 200).upper() for _ in range(8)]
+    copies = [rows[0]] * 500
+    rows += [(noise, "en") for noise in junk] + copies
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    vocabulary = tokenizer_file(fertility.VOCABULARY)
+    kept = {r.doc_id for r in fertility.judge_documents(docs, vocabulary).where("kept").collect()}
+    assert len(kept & set(range(400))) >= 380
+    assert not kept & set(range(400, 424))
+    assert {r.doc_id for r in fertility.keep_fluent(docs, vocabulary).collect()} == kept
+
+
 def test_measures_of_a_known_split():
     import numpy as np
 
