@@ -2,7 +2,9 @@
 
 Both steps use linear support vector machines trained for every pair of classes
 on hashed character n-grams. Close relatives are told apart only by machines that
-saw nothing but their own family.
+saw nothing but their own family. As these machines must always choose, the text's
+n-grams are then held against those of the chosen language: a text that lies farther
+off than the language's own documents is in none of the learned languages.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ FAMILIES = {
 FEATURES = 2048
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: Interquartile ranges beyond the upper quartile of its own documents at which a language ends.
+REACH = 4.0
 _BLOCK = 256
 
 
@@ -93,16 +97,50 @@ class PairwiseSvms:
         return best, wins[np.arange(len(x)), best].min(axis=1)
 
 
+def surprise(x: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Mean negative log of the n-gram ``shares`` of a language over the n-grams of each text."""
+    return -(x ** 2 * np.log(shares + 1e-5)).sum(axis=1)
+
+
+def evidence(x: np.ndarray) -> np.ndarray:
+    """Root of a text's length in n-grams, told by its rarest one; chance moves short texts farther."""
+    return np.sqrt(np.minimum(1 / np.where(x > 0, x ** 2, 1).min(axis=1), 1000))
+
+
+@dataclass
+class Centre:
+    """N-gram shares of a language, the usual surprise of its documents, and how far they stray."""
+
+    shares: np.ndarray
+    usual: float
+    limit: float
+
+    @classmethod
+    def fit(cls, x: np.ndarray) -> Centre:
+        """Each document is measured against all others, so none takes part in its own centre."""
+        total = (x ** 2).sum(axis=0, dtype=np.float64)
+        found = np.concatenate([surprise(x[i:i + _BLOCK], np.maximum(total - x[i:i + _BLOCK] ** 2, 0) / max(1, len(x) - 1))
+                                for i in range(0, len(x), _BLOCK)])
+        usual = float(np.median(found))
+        low, high = np.quantile((found - usual) * evidence(x), [0.25, 0.75])
+        return cls(total / len(x), usual, float(high + REACH * (high - low)))
+
+    def near(self, x: np.ndarray) -> np.ndarray:
+        return (surprise(x, self.shares) - self.usual) * evidence(x) <= self.limit
+
+
 @dataclass
 class LanguageModel:
     families: PairwiseSvms
     members: dict[str, PairwiseSvms]
+    centres: dict[str, Centre]
 
     @classmethod
     def fit(cls, x: np.ndarray, langs: np.ndarray) -> LanguageModel:
         groups = np.array([family(lang) for lang in langs], object)
         return cls(PairwiseSvms.fit(x, groups),
-                   {g: PairwiseSvms.fit(x[groups == g], langs[groups == g]) for g in set(groups)})
+                   {g: PairwiseSvms.fit(x[groups == g], langs[groups == g]) for g in set(groups)},
+                   {lang: Centre.fit(x[langs == lang]) for lang in set(langs)})
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best, score = self.families.predict(x)
@@ -115,6 +153,13 @@ class LanguageModel:
                 score[rows] *= sure
         return langs, score
 
+    def known(self, x: np.ndarray, langs: np.ndarray) -> np.ndarray:
+        """Whether each text is as near to its chosen language as that language's own documents."""
+        found = np.zeros(len(x), bool)
+        for lang in set(langs):
+            found[langs == lang] = self.centres[lang].near(x[langs == lang])
+        return found
+
 
 def train(docs: DataFrame, train_rows: int = 6000) -> LanguageModel | None:
     """Fit the model on about ``train_rows`` labelled documents, as many of each language.
@@ -145,24 +190,26 @@ def train(docs: DataFrame, train_rows: int = 6000) -> LanguageModel | None:
 
 
 def language_udf(model: LanguageModel | None):
-    """A function of a text column that returns a struct of ``lang_pred`` and ``score``.
+    """A function of a text column that returns a struct of ``lang_pred``, ``score`` and ``known``.
 
-    Texts that are null or have no letter are ``und`` with score 0; so is every text
-    if there is no model.
+    ``score`` tells how sure the choice among the learned languages is, ``known`` whether
+    the text is in one of them at all. Texts that are null or have no letter are ``und``
+    with score 0; so is every text if there is no model.
     """
-    kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+    kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("known", pa.bool_())])
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, known boolean")
     def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [{"lang_pred": UNDETERMINED, "score": 0.0}] * len(batch)
+            found = [{"lang_pred": UNDETERMINED, "score": 0.0, "known": False}] * len(batch)
             for start in range(0, len(batch) if model else 0, _BLOCK):
                 profiles = [ngram_profile(t.as_py()) for t in batch[start:start + _BLOCK]]
                 rows = [i for i, p in enumerate(profiles) if p is not None]
                 if rows:
-                    langs, scores = model.predict(np.array([profiles[i] for i in rows]))
-                    for i, lang, score in zip(rows, langs, scores.tolist()):
-                        found[start + i] = {"lang_pred": lang, "score": score}
+                    x = np.array([profiles[i] for i in rows])
+                    langs, scores = model.predict(x)
+                    for i, lang, score, known in zip(rows, langs, scores.tolist(), model.known(x, langs).tolist()):
+                        found[start + i] = {"lang_pred": lang, "score": score, "known": known}
             yield pa.array(found, kind)
 
     return identify
@@ -176,7 +223,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.2) -> DataFrame:
     """Documents written in a known language; all columns stay as they were."""
-    return docs.where(language_udf(model)("text")["score"] >= min_score)
+    found = language_udf(model)("text")
+    return (docs.select(F.struct("*").alias("doc"), found.alias("found"))
+            .where(F.col("found.known") & (F.col("found.score") >= min_score)).select("doc.*"))
 
 
 def learning_rows(docs: DataFrame) -> DataFrame:

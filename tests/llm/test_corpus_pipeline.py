@@ -14,9 +14,11 @@ corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 def test_stages_drop_what_they_should(spark, scratch_dir):
     rng = random.Random(4)
-    texts = [prose(lang, 25, rng) for lang in ("en", "de", "fr", "es") for _ in range(30)]
+    langs = [lang for lang in ("en", "de", "fr", "es") for _ in range(30)]
+    texts = [prose(lang, 25, rng) for lang in langs]
     texts += [texts[0]] * 5 + [None, "", "123 456", "too short", "same words all over " * 40]
-    rows = [(i, t, "en" if i < 30 else None, f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)]
+    texts += [prose("nl", 25, rng) for _ in range(10)]  # no document is labelled as this language
+    rows = [(i, t, langs[i] if i < 120 else None, f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         f"{scratch_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, scratch_dir).collect()

@@ -40,6 +40,21 @@ def test_texts_without_letters_and_long_texts(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {4}
 
 
+def test_unlearned_languages_and_random_letters_go(spark):
+    learned = documents(spark, 600, 6).where("lang <> 'nl'")
+    model = language.train(learned)
+    rng = random.Random(7)
+    # Random letters are made up for the test; no learned document is in nl.
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(40))
+             for _ in range(50)]
+    texts = [prose("nl", 40, rng) for _ in range(50)] + noise
+    texts += [prose(lang, 40, rng) for lang in ("en", "de", "fr", "es") for _ in range(50)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    kept = {r.doc_id for r in language.keep_identified(docs, model).collect()}
+    assert not kept & set(range(100))
+    assert len(kept) >= 194
+
+
 def test_one_language_and_none(spark):
     docs = documents(spark, 60, 5)
     only = language.train(docs.where("lang = 'de'"))
