@@ -4,7 +4,9 @@ The most frequent words are classes of their own; all others share classes by th
 last letters. The model predicts the class of each word from the classes before it:
 their vectors, weighted by position, add up to a prediction that is compared with
 the vector of every class. It is trained by telling real words from noise
-(noise-contrastive estimation), and normalised exactly when scoring. Within a
+(noise-contrastive estimation), and normalised exactly when scoring. Every task trains
+on all documents of its partition; after each pass the parameters of all tasks are
+averaged. Within a
 shared class, words have their share of the corpus counts, so every word of the
 corpus is counted.
 """
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketshock.llm.common import bounded_sample, key_bucket, read_table
+from marketshock.llm.common import key_bucket, read_table
 from marketshock.session import materialize
 
 #: Words with a class of their own, and classes that the other words share.
@@ -31,6 +33,10 @@ CLASSES = OWN_CLASSES + 1 + SHARED_CLASSES
 #: Most frequent words whose counts every task holds; the counts of others are joined.
 COMMON_WORDS = 200_000
 CONTEXT = 2
+#: Windows that a task gathers and shuffles before it learns from them.
+GATHERED = 1 << 18
+#: Parts in which parameters are averaged, so that no task holds those of all others whole.
+SLICES = 32
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -62,6 +68,98 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _unpacked(state: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    """Views of the parameters, then of their mean squared slopes, in one flat array."""
+    ends = np.cumsum([np.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(state, ends[:-1]), shapes)]
+
+
+def add_rows(total: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at`` for rows, many times faster: equal places are brought together and added up at once."""
+    order = np.argsort(places, kind="stable")
+    places = places[order]
+    starts = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+    total[places[starts]] += np.add.reduceat(values[order], starts, axis=0)
+
+
+def learn(theta: list[np.ndarray], squares: list[np.ndarray], rows: np.ndarray, shares: np.ndarray, rate: float,
+          rng: np.random.Generator, noise: int = 12, draws: int = 256) -> None:
+    """One update by noise-contrastive estimation with the class frequencies as noise.
+
+    The rows share ``draws`` noise words, weighed as ``noise`` of them for each real word.
+    """
+    vectors, weights, target, bias = theta
+    log_noise = np.log(noise * shares).astype(np.float32)
+    before = [vectors[rows[:, CONTEXT - 1 - i]] for i in range(CONTEXT)]
+    predicted = sum(v * w for v, w in zip(before, weights))
+    drawn = np.minimum(np.searchsorted(np.cumsum(shares), rng.random(draws)), CLASSES - 1)
+    # Every row meets its own word and one shared draw of noise words.
+    own = (predicted * target[rows[:, -1]]).sum(axis=1) + bias[rows[:, -1]] - log_noise[rows[:, -1]]
+    other = predicted @ target[drawn].T + (bias[drawn] - log_noise[drawn])
+    own_error = 1 / (1 + np.exp(own))
+    np.exp(np.negative(other, out=other), out=other)
+    other += 1
+    other_error = np.divide(np.float32(-noise / draws), other, out=other)
+    pull = own_error[:, None] * target[rows[:, -1]] + other_error @ target[drawn]
+    slopes = [np.zeros_like(t) for t in theta]
+    for i in range(CONTEXT):
+        add_rows(slopes[0], rows[:, CONTEXT - 1 - i], pull * weights[i])
+        slopes[1][i] = (pull * before[i]).sum(axis=0)
+    add_rows(slopes[2], rows[:, -1], own_error[:, None] * predicted)
+    add_rows(slopes[2], drawn, other_error.T @ predicted)
+    add_rows(slopes[3], rows[:, -1], own_error)
+    add_rows(slopes[3], drawn, other_error.sum(axis=0))
+    for t, slope, square in zip(theta, slopes, squares):
+        slope /= len(rows)
+        square *= 0.99
+        square += 0.01 * slope ** 2
+        t += rate * slope / (np.sqrt(square) + 1e-5)
+
+
+def _one_pass(sequences: DataFrame, state: np.ndarray, shapes: list, shares: np.ndarray, rate: float) -> np.ndarray:
+    """Parameters after each task has learned from all its documents, averaged by their words."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rng, seen = state.copy(), np.random.default_rng(11), 0
+        parts = _unpacked(own, shapes)
+        for windows in gathered(batches):
+            rng.shuffle(windows)
+            # Small tables are learned in small steps, so that there are enough of them.
+            size = min(4096, max(256, len(windows) // 16))
+            for start in range(0, len(windows), size):
+                learn(parts[:4], parts[4:], windows[start:start + size], shares, rate, rng)
+            seen += len(windows)
+        if seen:
+            slices = [part.tobytes() for part in np.array_split(own, SLICES)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([seen] * SLICES, pa.int64()),
+                                              pa.array(slices, pa.binary())], ["slice", "seen", "state"])
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held, count = [], 0
+        for batch in batches:
+            for value in batch.column(0):
+                ids = np.concatenate([np.full(CONTEXT, END), np.frombuffer(value.as_py(), "<u2")]).astype(np.int32)
+                for start in range(0, len(ids) - CONTEXT, GATHERED):
+                    held.append(np.lib.stride_tricks.sliding_window_view(
+                        ids[start:start + GATHERED + CONTEXT], CONTEXT + 1))
+                    count += len(held[-1])
+                    if count >= GATHERED:
+                        yield np.concatenate(held)
+                        held, count = [], 0
+        if held:
+            yield np.concatenate(held)
+
+    def average(table: pa.Table) -> pa.Table:
+        seen = table["seen"].to_numpy().astype(float)
+        states = [np.frombuffer(value.as_py(), np.float32) for value in table["state"]]
+        mean = sum(n * own for n, own in zip(seen / seen.sum(), states)).astype(np.float32)
+        return pa.table({"slice": table["slice"][:1], "state": pa.array([mean.tobytes()], pa.binary())})
+
+    found = (sequences.mapInArrow(train, "slice int, seen long, state binary").groupBy("slice")
+             .applyInArrow(average, "slice int, state binary").toArrow().sort_by("slice"))
+    return np.frombuffer(b"".join(found["state"].to_pylist()), np.float32) if found.num_rows else state
+
+
 @dataclass
 class LogBilinear:
     """``context`` has a vector per position and class; ``target`` and ``bias`` belong to predictions."""
@@ -71,50 +169,18 @@ class LogBilinear:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, sequences: list[np.ndarray], size: int = 32, noise: int = 12, draws: int = 256,
-            epochs: int = 3, batch: int = 4096, rate: float = 0.02) -> LogBilinear:
-        """Noise-contrastive estimation with the class frequencies as noise.
-
-        A batch shares ``draws`` noise words, weighed as ``noise`` of them for each real word.
-        """
+    def fit(cls, sequences: DataFrame, class_counts: np.ndarray, size: int = 32, passes: int = 3,
+            rate: float = 0.02) -> LogBilinear:
+        """Train on every row of ``sequences``, the classes of a document as 16-bit numbers."""
         rng = np.random.default_rng(11)
-        start = np.full(CONTEXT, END)
-        padded = [np.concatenate([start, s]) for s in sequences]
-        windows = [np.lib.stride_tricks.sliding_window_view(s, CONTEXT + 1) for s in padded]
-        seen = np.concatenate(windows) if windows else np.zeros((0, CONTEXT + 1), int)
-        shares = (np.bincount(seen[:, -1], minlength=CLASSES) + 0.5) / (len(seen) + 0.5 * CLASSES)
-        vectors = rng.normal(0, 0.1, (CLASSES, size))
-        weights = np.ones((CONTEXT, size)) / CONTEXT
-        theta = [vectors, weights, rng.normal(0, 0.1, (CLASSES, size)), np.log(shares)]
-        squares = [np.full_like(t, 1e-6) for t in theta]
-        log_noise, cumulative = np.log(noise * shares), np.cumsum(shares)
-        steps = epochs * -(-len(seen) // batch)
-        for step in range(steps):
-            rows = seen[rng.integers(0, len(seen), batch)]
-            vectors, weights, target, bias = theta
-            before = [vectors[rows[:, CONTEXT - 1 - i]] for i in range(CONTEXT)]
-            predicted = sum(v * w for v, w in zip(before, weights))
-            drawn = np.minimum(np.searchsorted(cumulative, rng.random(draws)), CLASSES - 1)
-            # Every row meets its own word and one shared draw of noise words.
-            own = (predicted * target[rows[:, -1]]).sum(axis=1) + bias[rows[:, -1]] - log_noise[rows[:, -1]]
-            other = predicted @ target[drawn].T + bias[drawn] - log_noise[drawn]
-            own_error = 1 / (1 + np.exp(own))
-            other_error = -noise / draws / (1 + np.exp(-other))
-            pull = own_error[:, None] * target[rows[:, -1]] + other_error @ target[drawn]
-            slopes = [np.zeros_like(t) for t in theta]
-            for i in range(CONTEXT):
-                np.add.at(slopes[0], rows[:, CONTEXT - 1 - i], pull * weights[i])
-                slopes[1][i] = (pull * before[i]).sum(axis=0)
-            np.add.at(slopes[2], rows[:, -1], own_error[:, None] * predicted)
-            np.add.at(slopes[2], drawn, other_error.T @ predicted)
-            np.add.at(slopes[3], rows[:, -1], own_error)
-            np.add.at(slopes[3], drawn, other_error.sum(axis=0))
-            for t, slope, square in zip(theta, slopes, squares):
-                slope /= batch
-                square *= 0.99
-                square += 0.01 * slope ** 2
-                t += rate * (1 - step / steps) * slope / (np.sqrt(square) + 1e-5)
-        vectors, weights, target, bias = theta
+        shares = (class_counts + 0.5) / (class_counts.sum() + 0.5 * CLASSES)
+        theta = [rng.normal(0, 0.1, (CLASSES, size)), np.ones((CONTEXT, size)) / CONTEXT,
+                 rng.normal(0, 0.1, (CLASSES, size)), np.log(shares)]
+        shapes = [t.shape for t in theta] * 2
+        state = np.concatenate([t.ravel() for t in theta] + [np.full(t.size, 1e-6) for t in theta]).astype(np.float32)
+        for done in range(passes):
+            state = _one_pass(sequences, state, shapes, shares, rate * (1 - done / passes))
+        vectors, weights, target, bias = _unpacked(state.astype(float), shapes)[:4]
         return cls(vectors[None] * weights[:, None], target, bias)
 
     def normalisers(self) -> np.ndarray:
@@ -167,8 +233,8 @@ def common_words(counts: DataFrame, most: int) -> pa.Table:
     return counts.where(level >= least if least is not None else F.lit(False)).toArrow()
 
 
-def fit_corpus_model(docs: DataFrame, counts: DataFrame, sample_rows: int = 3000) -> CorpusModel:
-    """Summarise the word counts of ``docs`` and train the network on about ``sample_rows`` of them."""
+def fit_corpus_model(docs: DataFrame, counts: DataFrame) -> CorpusModel:
+    """Summarise the word counts of ``docs`` and train the network on all of them."""
     top = common_words(counts, COMMON_WORDS).sort_by([("n", "descending"), ("word", "ascending")])
     words = [w.encode() for w in top["word"].to_pylist()]
     common = top["n"].to_numpy().astype(float)
@@ -188,8 +254,10 @@ def fit_corpus_model(docs: DataFrame, counts: DataFrame, sample_rows: int = 3000
         found = ([own.get(w) or (0 if w in own else shared_class(w)) for w in words_of(t.as_py())] for t in texts)
         return pa.array([np.array([*ids, END], "<u2").tobytes() for ids in found], pa.binary())
 
-    sample = bounded_sample(docs, "doc_id", sample_rows).select(sequence("text").alias("s")).toArrow()["s"]
-    model.network = LogBilinear.fit([np.frombuffer(s, "<u2").astype(int) for s in sorted(sample.to_pylist())])
+    class_counts = sums.copy()
+    class_counts[:min(len(common), OWN_CLASSES)] = common[:OWN_CLASSES]
+    class_counts[END] = documents
+    model.network = LogBilinear.fit(materialize(docs.select(sequence("text").alias("s"))), class_counts)
     return model
 
 

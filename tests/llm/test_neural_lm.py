@@ -11,6 +11,7 @@ import pytest
 from corpus import prose
 
 from marketshock.llm import neural_lm
+from marketshock.llm.common import bounded_sample
 
 SCHEMA = "doc_id long, text string, score string, row string"
 
@@ -56,6 +57,20 @@ def test_probabilities_add_up_to_one(scored):
         assert sum(chances) == pytest.approx(1, abs=1e-4)
 
 
+def test_every_document_teaches(spark):
+    rng = random.Random(5)
+    ids = spark.range(6000).withColumnRenamed("id", "doc_id")
+    sample = {r.doc_id for r in bounded_sample(ids, "doc_id", 3000).collect()}
+    # Only documents outside a sample of 3,000 have their words in a fixed order.
+    ordered = "a b c d e f g h i j".split()
+    rows = [(i, " ".join(rng.choices(ordered, k=20) if i in sample else ordered * 2), None, None) for i in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = neural_lm.fit_corpus_model(docs, neural_lm.count_words(docs))
+    a, b, c = (model.classes()[w] for w in (b"a", b"b", b"c"))
+    chances = model.network.log_probabilities(np.array([a, b, c]), model.network.normalisers())
+    assert math.exp(chances[2]) > 0.3
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", None, None)], SCHEMA)
     counts = neural_lm.count_words(docs.limit(0))
