@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +43,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def dense_rows(values: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Number lists as the rows of a matrix in double precision, shorter ones filled up with zeros."""
+    lists = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    out = np.zeros((len(lists), width))
+    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    out[np.arange(width) < lengths[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
+    return out
