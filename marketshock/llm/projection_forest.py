@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,8 +33,8 @@ from marketshock.session import materialize
 SAMPLE_NUMBERS = 1 << 21
 #: Queries whose true neighbours set the search limit.
 TRIAL_QUERIES = 256
-#: Vectors and queries that meet in one task at a time.
-BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
+#: Vectors that pass by up to so many queries in one task, and how many of them are held at a time.
+BLOCK_ROWS, BLOCK_QUERIES, HELD_ROWS = 1 << 18, 512, 4096
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -232,40 +233,96 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 4,
     numbered = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
     rows = (placed.join(layout, "leaf").withColumn("part", hashed("vec_id", F.col("parts")))
             .withColumn("query_part", numbered(F.lit(query_parts))))
-    wanted = (queries.withColumn("query_part", hashed("query_id", F.lit(query_parts)))
-              .select("*", F.inline(opened("v")))
+    wanted = (queries.repartition(query_parts * 2, "query_id").select("*", F.inline(opened("v")))
+              .withColumn("query_part", hashed("query_id", F.lit(query_parts)))
               .withColumn("part", numbered(F.col("parts"))))
 
-    def score(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        rows = rows.sort_by("leaf")
-        ids, query_ids = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-        v, q = dense_rows(rows["v"], width), dense_rows(queries["v"], width)
-        scores = np.full((len(q), len(v)), -np.inf)
-        asks = queries["leaves"].combine_chunks()
-        asking = np.repeat(np.arange(len(q)), np.diff(asks.offsets.to_numpy()))
-        asked_leaf = asks.flatten().to_numpy()
-        order = np.argsort(asked_leaf, kind="stable")
-        asking, asked_leaf = asking[order], asked_leaf[order]
-        here, start = np.unique(rows["leaf"].to_numpy(), return_index=True)
-        for leaf, low, high in zip(here, start, [*start[1:], len(v)]):
-            who = asking[slice(*np.searchsorted(asked_leaf, [leaf, leaf + 1]))]
-            scores[who, low:high] = q[who] @ v[low:high].T
-        scores[query_ids[:, None] == ids] = -np.inf
-        count = min(k, len(v))
-        # Products of matrices may differ in the last digit between equal vectors: keep near ties, then add up anew.
-        least = -np.partition(-scores, count - 1, axis=1)[:, count - 1] if scores.size else np.zeros(len(q))
-        slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(v, axis=1).max(initial=0.0)
-        i, j = np.nonzero((scores >= (least - slack)[:, None]) & (scores > -np.inf))
-        exact = np.concatenate([(q[i[s:s + 8192]] * v[j[s:s + 8192]]).sum(axis=1) for s in range(0, len(i), 8192)]
-                               or [np.zeros(0)])
-        return pa.table({"query_id": query_ids[i], "vec_id": ids[j], "score": exact})
-
-    keys = ["block", "part", "query_part"]
-    found = rows.groupBy(*keys).cogroup(wanted.groupBy(*keys)).applyInArrow(score, FOUND)
+    # The queries of a task come first, then its vectors by leaf.
+    group = ["query_part", "block", "part"]
+    both = (wanted.select(*group, F.lit(-1).alias("leaf"), F.col("query_id").alias("id"), "v", "leaves")
+            .union(rows.select(*group, "leaf", F.col("vec_id").alias("id"), "v", F.lit(None).cast("array<int>"))))
+    tasks = query_parts * int(parts.sum())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder, before = None, None
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy() for c in group], axis=1)
+            ends = [*(np.nonzero((keys[1:] != keys[:-1]).any(axis=1))[0] + 1), len(keys)]
+            for low, high in zip([0, *ends], ends):
+                if before != (before := tuple(keys[low])):
+                    if finder:
+                        yield finder.result()
+                    finder = LeafSearch(k, width)
+                piece = batch.slice(low, high - low)
+                asked = int((piece["leaf"].to_numpy() < 0).sum())
+                finder.ask(piece.slice(0, asked))
+                for start in range(asked, len(piece), HELD_ROWS):
+                    finder.show(piece.slice(start, HELD_ROWS))
+        if finder:
+            yield finder.result()
+
+    found = both.repartition(tasks, *group).sortWithinPartitions(*group, "leaf").mapInArrow(search, FOUND)
     return (_nearest(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
+class LeafSearch:
+    """The best vectors so far of some queries, while the vectors of the leaves pass by."""
+
+    def __init__(self, k: int, width: int):
+        self.k, self.width = k, width
+        self.ids, self.queries = np.zeros(0, dtype=np.int64), np.zeros((0, width))
+        self.asking, self.asked_leaf = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        self.found = [np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)]  # query, id, score
+        self.least = np.zeros(0)
+
+    def ask(self, queries: pa.RecordBatch) -> None:
+        """Add queries with the leaves they open."""
+        if not len(queries):
+            return
+        counts = pc.list_value_length(queries["leaves"]).to_numpy()
+        asking = np.concatenate([self.asking, np.repeat(np.arange(len(queries)) + len(self.ids), counts)])
+        leaves = np.concatenate([self.asked_leaf, queries["leaves"].flatten().to_numpy()])
+        order = np.argsort(leaves, kind="stable")
+        self.asking, self.asked_leaf = asking[order], leaves[order]
+        self.ids = np.concatenate([self.ids, queries["id"].to_numpy()])
+        self.queries = np.concatenate([self.queries, dense_rows(queries["v"], self.width)])
+        self.least = np.full(len(self.ids), -np.inf)
+
+    def show(self, rows: pa.RecordBatch) -> None:
+        """Score vectors, sorted by leaf, for the queries that open their leaf."""
+        ids, v = rows["id"].to_numpy(), dense_rows(rows["v"], self.width)
+        scores = np.full((len(self.ids), len(v)), -np.inf)
+        leaves, start = np.unique(rows["leaf"].to_numpy(), return_index=True)
+        for leaf, low, high in zip(leaves, start, [*start[1:], len(v)]):
+            who = self.asking[slice(*np.searchsorted(self.asked_leaf, [leaf, leaf + 1]))]
+            scores[who, low:high] = self.queries[who] @ v[low:high].T
+        scores[self.ids[:, None] == ids] = -np.inf
+        # Products of matrices may differ in the last digit between equal vectors: keep near ties, then add up anew.
+        slack = 1e-12 * np.linalg.norm(self.queries, axis=1) * np.linalg.norm(v, axis=1).max(initial=0.0)
+        if len(v) > self.k:
+            best = -np.partition(-scores, self.k - 1, axis=1)[:, self.k - 1]
+        else:
+            best = np.full(len(scores), -np.inf)
+        q, r = np.nonzero((scores >= (np.maximum(best, self.least) - slack)[:, None]) & (scores > -np.inf))
+        exact = np.concatenate([np.zeros(0), *((self.queries[q[s:s + 8192]] * v[r[s:s + 8192]]).sum(axis=1)
+                                               for s in range(0, len(q), 8192))])
+        q, i, score = (np.concatenate(pair) for pair in zip(self.found, (q, ids[r], exact)))
+        order = np.lexsort((i, -score, q))
+        q, i, score = q[order], i[order], score[order]
+        # Other trees show the same vector again, with the same score.
+        new = np.ones(len(q), dtype=bool)
+        new[1:] = (q[1:] != q[:-1]) | (i[1:] != i[:-1]) | (score[1:] != score[:-1])
+        q, i, score = q[new], i[new], score[new]
+        rank = np.arange(len(q)) - np.searchsorted(q, q)
+        self.found = [column[rank < self.k] for column in (q, i, score)]
+        self.least[q[rank == self.k - 1]] = score[rank == self.k - 1]
+
+    def result(self) -> pa.RecordBatch:
+        query, ids, score = self.found
+        return pa.record_batch({"query_id": self.ids[query], "vec_id": ids, "score": score})
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty nearest others of every twentieth vector, searched in the whole ``embeddings`` table."""
     vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))

@@ -24,7 +24,8 @@ def search(spark, vectors, step=1, **options):
 
 
 def test_most_true_neighbours_are_found(spark, monkeypatch):
-    monkeypatch.setattr(forest, "BLOCK_ROWS", 300)  # several tasks for each tree
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 500)  # several tasks for each tree
+    monkeypatch.setattr(forest, "HELD_ROWS", 70)
     monkeypatch.setattr(forest, "BLOCK_QUERIES", 50)
     random = np.random.default_rng(1)
     vectors = {i: v for i, v in enumerate(random.normal(size=(3000, 24)))}
