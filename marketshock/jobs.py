@@ -10,18 +10,19 @@ defaults documented on each function.
 
 from __future__ import annotations
 
-import logging
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketshock.plans import benchmarks as be
 from marketshock.plans import events as ev
 from marketshock.plans import export, run
 from marketshock.plans import features as fe
 from marketshock.plans import impact as im
 from marketshock.plans import indices as ix
 from marketshock.plans import prices as pr
+from marketshock.plans import publishers as pb
 from marketshock.plans import reports as rp
 from marketshock.plans import sales as sa
 from marketshock.plans import study as st
@@ -29,6 +30,7 @@ from marketshock.session import materialize
 from marketshock.sources import quotes as qs
 from marketshock.sources.quote_files import parse_quote_lines
 from marketshock.sources.tables import StudyTables, table_path
+from marketshock.sources.versions import PublishedTable
 from marketshock.streaming import events as se
 from marketshock.streaming import quotes as sq
 
@@ -204,18 +206,24 @@ def confounded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return im.confounded_events(labeled_events(spark, data_dir))
 
 
-def expected_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_event_impact(spark: SparkSession, data_dir: str, errors_path: str | None = None) -> DataFrame:
     """Mean abnormal return of the earlier events of each event's class, beside its own.
 
-    The log tells how far off it is on average, beside always expecting zero.
+    A table published at ``errors_path`` (default: a folder under the work folder of ``data_dir``) tells
+    how far off it is on average, beside always expecting zero.
     """
     expected = materialize(im.expected_event_impact(labeled_events(spark, data_dir)))
-    errors = im.expectation_errors(expected).first()
-    logging.getLogger(__name__).info("mean squared error over %s events: %s expected from the past, %s expecting zero",
-                                     errors.n_events, errors.mse_expected, errors.mse_zero)
+    PublishedTable(spark, errors_path or f"{run.work_dir(spark, data_dir)}/published/expectation_errors").publish_table(
+        im.expectation_errors(expected))
     return expected
 
 
+def event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with overlapping return windows merged into episodes, each with one abnormal return."""
+    ar = materialize(_ar_panel(spark, data_dir))
+    return im.event_episodes(st.labeled_events(_study_events(spark, data_dir), ar), ar)
+
+
 def event_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of a ticker's other days whose abnormal return is as large as the event's."""
     ar = materialize(_ar_panel(spark, data_dir))
@@ -223,6 +231,37 @@ def event_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return im.event_placebo_test(labeled, ar)
 
 
+# -- other benchmarks -------------------------------------------------------------
+
+def prior_model_car(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Abnormal returns of events against a market model of the ``days`` before each."""
+    returns = _stored_returns(spark, data_dir)
+    return be.prior_model_car(st.aligned_events(_study_events(spark, data_dir), returns), returns, days)
+
+
+def peer_abnormal_returns(spark: SparkSession, data_dir: str, k: int = 5, common_days: int = 250,
+                          peers_path: str | None = None) -> DataFrame:
+    """Event returns against those of the ``k`` tickers that usually move most like the event's own.
+
+    The peers and their correlations are published at ``peers_path`` (default: a folder under the
+    work folder of ``data_dir``).
+    """
+    returns = _stored_returns(spark, data_dir)
+    table = PublishedTable(spark, peers_path or f"{run.work_dir(spark, data_dir)}/published/peers")
+    peers = spark.read.parquet(table.publish_table(be.peers(returns, k, common_days)))
+    return be.peer_abnormal_returns(st.aligned_events(_study_events(spark, data_dir), returns), returns, peers)
+
+
+def beta_breaks(spark: SparkSession, data_dir: str, least_days: int = 250) -> DataFrame:
+    """Date on which each ticker's relation to the market changed most."""
+    return be.beta_breaks(pr.return_panel(_stored_panel(spark, data_dir)), least_days)
+
+
+def scaled_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily abnormal returns in units of their ticker's changing volatility."""
+    return be.scaled_abnormal_returns(_ar_panel(spark, data_dir))
+
+
 # -- event windows and reports ------------------------------------------------
 
 def event_car_window(spark: SparkSession, data_dir: str, lo: int = -3, hi: int = 3) -> DataFrame:
@@ -231,6 +270,11 @@ def event_car_window(spark: SparkSession, data_dir: str, lo: int = -3, hi: int =
                                abnormal_return_panel(spark, data_dir), lo, hi)
 
 
+def mean_car_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap interval of the mean abnormal return per event class."""
+    return rp.mean_car_interval(materialize(labeled_events(spark, data_dir)))
+
+
 def event_alignment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events aligned to an earlier trading day, with the gap in days."""
     return rp.event_alignment_gaps(aligned_events(spark, data_dir))
@@ -326,6 +370,13 @@ def car_regression(spark: SparkSession, data_dir: str) -> DataFrame:
                              _tables(spark, data_dir).index_closes)
 
 
+def car_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS of CAR on game sales, volatility and event class, with effects for franchises and publishers."""
+    t = _tables(spark, data_dir)
+    labeled = materialize(labeled_events(spark, data_dir))
+    return rp.car_fixed_effects(labeled, t.index_closes, im.sales_event_link(labeled, t.title_links, t.title_sales))
+
+
 def car_regression_holdout(spark: SparkSession, data_dir: str,
                            cutoff: str = "2022-01-01") -> DataFrame:
     """Fit of the CAR regression on events before ``cutoff`` scored on both sides of it."""
@@ -370,9 +421,12 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.category_levels(labeled_events(spark, data_dir))
 
 
-def ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table with numeric features, coded label and category indicators."""
-    return fe.ml_dataset(materialize(labeled_events(spark, data_dir)))
+def ml_dataset(spark: SparkSession, data_dir: str, clean_text: bool = True) -> DataFrame:
+    """Feature table with numeric features, coded label and category indicators.
+
+    Without ``clean_text``, categories are encoded as the analysts typed them.
+    """
+    return fe.ml_dataset(materialize(labeled_events(spark, data_dir)), clean_text=clean_text)
 
 
 def training_matrix(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
@@ -399,6 +453,12 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.clean_sales(t.title_sales, t.listings)
 
 
+def publisher_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed publisher that each spelling of a publisher most resembles."""
+    t = _tables(spark, data_dir)
+    return pb.publisher_match(t.title_sales, t.game_events, t.listings)
+
+
 def sales_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each sales cleaning step."""
     t = _tables(spark, data_dir)
@@ -472,19 +532,35 @@ def event_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def export_labeled_events_csv(spark: SparkSession, data_dir: str,
                               path: str | None = None) -> DataFrame:
-    """Labeled events written as semicolon-separated text, returned as read back.
+    """Labeled events published as semicolon-separated text, returned as read back.
 
-    ``path`` must be a new folder. By default every export goes to a new folder
-    under the run folder, named by the time and a random suffix, so the
-    latest export sorts last and no earlier export is touched.
+    The export replaces an earlier one at ``path`` (default: a folder under the work folder of
+    ``data_dir``); ``plans.export.read_exported_events`` reads the latest.
     """
-    if path is None:
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        path = (f"{run.work_dir(spark, data_dir)}/exports/labeled_events_csv/"
-                f"{stamp}-{uuid.uuid4().hex[:8]}")
+    path = path or f"{run.work_dir(spark, data_dir)}/exports/labeled_events_csv"
     return export.export_labeled_events(labeled_events(spark, data_dir), path)
 
 
+def study_revisions(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01 00:00:00",
+                    path: str | None = None) -> DataFrame:
+    """How quotes and event records since ``cutoff`` changed each event's abnormal return and label.
+
+    The study is published twice at ``path`` (default: a folder under the work folder of ``data_dir``):
+    as it was known before the cutoff, then from all rows, which stays the current version.
+    """
+    t = _tables(spark, data_dir)
+    table = PublishedTable(spark, path or f"{run.work_dir(spark, data_dir)}/published/labeled_events")
+
+    def publish(quotes: DataFrame, records: DataFrame) -> DataFrame:
+        returns = materialize(pr.return_panel(materialize(pr.price_panel(quotes, t.quote_lines, t.listings))))
+        events = ev.ingest_events(records, t.listings, ev.STUDY_EVENT_COLUMNS)
+        return spark.read.parquet(table.publish_table(st.labeled_events(events, st.abnormal_return_panel(returns))))
+
+    known = F.lit(cutoff).cast("timestamp")
+    old = publish(t.quotes.where(F.col("loaded_at") < known), t.game_events.where(F.col("recorded_at") < known))
+    return export.revisions(old, publish(t.quotes, t.game_events))
+
+
 # -- streams ------------------------------------------------------------------------------
 
 # A stream's tables and progress stay in ``out_dir``, by default a folder that depends on

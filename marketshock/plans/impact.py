@@ -97,3 +97,24 @@ def event_placebo_test(labeled: DataFrame, ar_panel: DataFrame) -> DataFrame:
     return (dated.select("event_id", "ticker", "trading_date", "CAR_m1_p1").join(counts, ["ticker", "trading_date"])
             .select("event_id", "ticker", "trading_date", "CAR_m1_p1", "n_days", "n_as_large",
                     ((F.col("n_as_large") + 1) / (F.col("n_days") + 1)).alias("p_value")))
+
+
+def event_episodes(labeled: DataFrame, ar_panel: DataFrame, reach: int = 1) -> DataFrame:
+    """Joint episodes of events of a ticker whose windows of ``reach`` days to each side share a day.
+
+    Each has one abnormal return, summed over its days once however many windows cover them. Events
+    are counted per ticker and day first, so a ticker's windows hold one row for each day.
+    """
+    series = Window.partitionBy("ticker").orderBy("trading_date")
+    apart = F.datediff("trading_date", F.lag("trading_date").over(series)) > 2 * reach
+    episodes = (labeled.where(F.col("trading_date").isNotNull()).groupBy("ticker", "trading_date").agg(F.count("*").alias("n"))
+                .withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+                .withColumn("episode", F.sum("starts").over(series))
+                .groupBy("ticker", "episode").agg(F.date_sub(F.min("trading_date"), reach).alias("start_date"),
+                                                  F.date_add(F.max("trading_date"), reach).alias("end_date"),
+                                                  F.sum("n").alias("n_events")))
+    days = episodes.select("ticker", "start_date", F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    returns = (days.join(ar_panel.select("ticker", "date", "AR"), ["ticker", "date"])
+               .groupBy("ticker", "start_date").agg(F.sum("AR").alias("car")))
+    return (episodes.join(returns, ["ticker", "start_date"], "left")
+            .select("ticker", "start_date", "end_date", "n_events", F.coalesce("car", F.lit(0.0)).alias("car")))

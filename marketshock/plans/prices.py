@@ -25,7 +25,7 @@ def price_panel(quotes: DataFrame, quote_lines: DataFrame | None,
 
     Per ticker and date, a vendor row beats a file row; among vendor rows the
     latest ``loaded_at`` wins, ties to the larger ``batch_id``, even when its
-    price is null; among file rows the later line wins. Rows with a null price
+    price is null; among file rows the first with a price counts. Rows with a null price
     stay in the panel.
     """
     vendor = (normalized_quotes(quotes, listings)

@@ -8,17 +8,21 @@ exact distributed quantiles of ``operators.stats``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketshock.functions.classify import OTHER_CLASS, classify_event_type
 from marketshock.functions.text import contains_flag, normalize_text
+from marketshock.operators import fixed_effects
+from marketshock.operators.bootstrap import mean_interval
 from marketshock.operators.regression import normal_equations, solve_least_squares
 from marketshock.operators.stats import (
     box_stats,
     equal_width_histogram,
     gaussian_density,
 )
+from marketshock.session import materialize
 from marketshock.sources.quotes import MARKET_TICKER
 
 HISTOGRAM_BINS = 30
@@ -99,7 +103,7 @@ def largest_car_events(labeled: DataFrame, k: int = 10) -> DataFrame:
 
 def search_events(labeled: DataFrame, pattern: str) -> DataFrame:
     """Labeled events whose ``event_id`` contains a match of ``pattern``, case ignored."""
-    return (labeled.where(F.col("event_id").rlike("(?i)" + pattern))
+    return (labeled.where(F.col("event_id").rlike("(?iu)" + pattern))
             .select("event_id", "ticker", "event_date", "trading_date", "CAR_m1_p1",
                     "impact_label"))
 
@@ -221,6 +225,30 @@ def car_regression(labeled: DataFrame, index_closes: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def car_fixed_effects(labeled: DataFrame, index_closes: DataFrame, game_sales: DataFrame) -> DataFrame:
+    """OLS of ``CAR_m1_p1`` on game sales, volatility and event class, with effects for franchises and tickers.
+
+    ``game_sales`` has ``event_id`` and ``total_global_sales``. The sample is the events with all of these. One row
+    per term; ``coefficient`` is null where the sample does not settle it, ``std_error`` also without
+    degrees of freedom left.
+    """
+    spark = labeled.sparkSession
+    events = labeled.select("event_id", "ticker", F.trim("franchise").alias("franchise"),
+                            classify_event_type("event_type").alias("event_class"))
+    sample = (events.join(event_volatility(labeled, index_closes), "event_id")
+              .join(game_sales.select("event_id", F.col("total_global_sales").alias("sales")), "event_id")
+              .select("franchise", "ticker", "event_class", "sales", "gvx", "CAR_m1_p1").dropna())
+    sample = materialize(sample)
+    classes = sorted(r[0] for r in sample.select("event_class").distinct().collect() if r[0] != OTHER_CLASS)
+    flags = {f"class_{c}": (F.col("event_class") == c).cast("double") for c in classes}
+    terms = ["sales", "gvx", *flags]
+    fit = fixed_effects.fit(sample.withColumns(flags), "CAR_m1_p1", terms, "franchise", "ticker")
+    rows = [] if fit is None else [
+        (term, *[None if np.isnan(v) else float(v) for v in (b, error)], fit.n, None if np.isnan(fit.r2) else fit.r2)
+        for term, b, error in zip(terms, fit.coefficients, fit.errors)]
+    return spark.createDataFrame(rows, "term string, coefficient double, std_error double, n_obs bigint, r2 double")
+
+
 def price_coverage(panel: DataFrame) -> DataFrame:
     """Per ticker: rows, first and last date, rows with a null price."""
     return panel.groupBy("ticker").agg(
@@ -355,3 +383,9 @@ def car_regression_holdout(labeled: DataFrame, index_closes: DataFrame,
     r2 = F.when((F.col("n") >= 2) & (sst > 0), F.lit(1.0) - F.col("_sse") / sst)
     return stats.select("split", "n", r2.alias("r2"),
                         F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"))
+
+
+def mean_car_interval(labeled: DataFrame, column: str = "CAR_m1_p1") -> DataFrame:
+    """Mean CAR per event class with a bootstrap interval that holds 95 % of resampled means."""
+    events = labeled.select("event_id", column, classify_event_type("event_type").alias("event_class"))
+    return mean_interval(events, "event_class", "event_id", column).withColumnRenamed("mean", "mean_car")

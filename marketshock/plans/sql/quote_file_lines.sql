@@ -17,13 +17,13 @@ WITH t AS (
          CASE WHEN regexp_matches(lft, '^(\d{4})-(\d{2})-(\d{2})$')
               THEN try_cast(lft AS DATE) END AS d,
          rgt = '' OR rgt = 'null' AS value_missing,
-         CASE WHEN rgt = '' OR rgt = 'null' THEN NULL ELSE try_cast(rgt AS DOUBLE) END AS val
+         CASE WHEN regexp_matches(rgt, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN CAST(rgt AS DOUBLE) END AS val
   FROM p
 )
 SELECT file_name, line_no, line,
        regexp_replace(regexp_extract(file_name, '([^/]*)$', 1), '_daily\.csv$', '') AS ticker,
        d AS date,
-       CASE WHEN isnan(val) THEN NULL ELSE val END AS adj_close,
+       val AS adj_close,
        CASE WHEN line_no <= 3 THEN 'preamble'
             WHEN txt = '' THEN 'empty'
             WHEN d IS NULL THEN 'malformed'

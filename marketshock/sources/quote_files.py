@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from marketshock.functions.dates import parse_iso_date
 from marketshock.functions.text import strip_space
-from marketshock.operators.latest import latest_per_key
 
 #: Number of preamble lines at the top of each quote file.
 PREAMBLE_LINES = 3
 
+#: Values that count as numbers; ``NaN``, ``Infinity`` or ``12d`` do not.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+
 #: Suffix of quote file names after the ticker.
 FILE_SUFFIX = "_daily.csv"
 
@@ -34,7 +36,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Status is ``preamble`` for the first three lines, ``empty`` for lines that
     are blank after trimming, ``malformed`` when the part before the first comma
-    is not a ``yyyy-MM-dd`` date or the value is not a number, and ``ok``
+    is not a ``yyyy-MM-dd`` date or the value is not a decimal number, and ``ok``
     otherwise. An empty value or ``null`` gives a null price.
     """
     text = strip_space(F.col("line"))
@@ -44,8 +46,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     staged = (lines.withColumn("_text", text).withColumn("_comma", comma)
               .withColumn("_left", left).withColumn("_right", strip_space(right)))
     value_missing = (F.col("_right") == "") | (F.col("_right") == "null")
-    value = F.when(value_missing, F.lit(None).cast("double")).otherwise(
-        F.expr("try_cast(_right AS DOUBLE)"))
+    value = F.when(F.col("_right").rlike(DECIMAL_NUMBER), F.col("_right").try_cast("double"))
     date = parse_iso_date(F.col("_left"))
     status = (F.when(F.col("line_no") <= PREAMBLE_LINES, "preamble")
               .when(F.col("_text") == "", "empty")
@@ -56,7 +57,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.col("file_name"), F.col("line_no"), F.col("line"),
         ticker_from_file_name(F.col("file_name")).alias("ticker"),
         date.alias("date"),
-        F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value).alias("adj_close"),
+        value.alias("adj_close"),
         status.alias("status")))
 
 
@@ -64,13 +65,14 @@ def parse_quote_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed daily closes and the quarantined lines of raw quote files.
 
     Returns ``(prices, rejected)``. ``prices`` has one row per ticker and date
-    (``ticker, date, adj_close``); when a file repeats a date the line read
-    last wins, and verbatim repeats count once. ``rejected`` lists the
+    (``ticker, date, adj_close``); when a file repeats a date, the first line
+    with a value counts. ``rejected`` lists the
     malformed lines with ``file_name, line_no, line``.
     """
     tagged = classify_lines(lines)
     good = tagged.where(F.col("status") == "ok")
-    prices = latest_per_key(good, ["ticker", "date"], ["line_no"], values=["adj_close"])
+    first = F.min(F.struct(F.isnull("adj_close").alias("missing"), "line_no", "adj_close"))
+    prices = good.groupBy("ticker", "date").agg(first.getField("adj_close").alias("adj_close"))
     rejected = (tagged.where(F.col("status") == "malformed")
                 .select("file_name", "line_no", "line"))
     return prices.select("ticker", "date", "adj_close"), rejected

@@ -240,19 +240,21 @@ def test_quote_file_lines_parse_and_reject(spark):
     from marketshock.sources.quote_files import parse_quote_lines
 
     # Made-up quote-file lines: preamble, padding, carriage returns, empty and
-    # 'null' values, a repeated date, a bad date, a bad number and a blank line.
+    # 'null' values, repeated dates, a bad date, texts that only casts take for numbers and a blank line.
     lines = ["Price,Adj Close", "Ticker,ABC", "Date,", "2024-01-02,10.5\r",
              "  2024-01-03 , 11 ", "2024-01-04,", "2024-01-05,null", "2024-01-03,12",
-             "2024-13-01,9", "Jan 8 2024,9", "2024-01-08,abc", "   ", "2024-01-09,NaN"]
+             "2024-13-01,9", "Jan 8 2024,9", "2024-01-08,abc", "   ", "2024-01-09,NaN",
+             "2024-01-10,Infinity", "2024-01-10,12d", "2024-01-10,null", "2024-01-10,8", "2024-01-10,",
+             "2024-01-02,99"]
     rows = [("ABC_daily.csv", i + 1, text) for i, text in enumerate(lines)]
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     prices, rejected = parse_quote_lines(df)
     got = {(r.ticker, r.date): r.adj_close for r in prices.collect()}
     assert got == {("ABC", D(2024, 1, 2)): 10.5, ("ABC", D(2024, 1, 3)): 12.0,
                    ("ABC", D(2024, 1, 4)): None, ("ABC", D(2024, 1, 5)): None,
-                   ("ABC", D(2024, 1, 9)): None}
+                   ("ABC", D(2024, 1, 10)): 8.0}
     # Line 5 keeps a space before its comma, so its date part is not yyyy-MM-dd.
-    assert sorted(r.line_no for r in rejected.collect()) == [5, 9, 10, 11]
+    assert sorted(r.line_no for r in rejected.collect()) == [5, 9, 10, 11, 13, 14, 15]
 
 
 def test_wide_panel_of_more_than_ten_thousand_tickers(spark):
