@@ -33,6 +33,7 @@ from marketshock.sources.tables import StudyTables, table_path
 from marketshock.sources.versions import PublishedTable
 from marketshock.streaming import events as se
 from marketshock.streaming import quotes as sq
+from marketshock.streaming.progress import stream_folder
 
 
 def _tables(spark: SparkSession, data_dir: str) -> StudyTables:
@@ -563,18 +564,21 @@ def study_revisions(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-0
 
 # -- streams ------------------------------------------------------------------------------
 
-# A stream's tables and progress stay in ``out_dir``, by default a folder that depends on
-# the data path alone, so a later run reads only files that have arrived since.
+# A stream's tables and progress stay below ``out_dir``, by default a folder that depends on
+# the data path alone, so a later run reads only files that have arrived since. A file that was
+# rewritten makes the stream begin anew.
 
 #: Files that a stream takes in one micro-batch.
 FILES_PER_BATCH = 200
 
 
 def _run_quote_stream(spark: SparkSession, data_dir: str, out_dir: str | None, result: str) -> str:
-    """Stream the vendor files into the tables up to ``result``: quotes, panel or returns."""
-    out = out_dir or f"{run.work_dir(spark, data_dir)}/streams/{result}"
-    sq.run_quote_stream(spark, table_path(data_dir, "quotes"), _tables(spark, data_dir).listings, out, FILES_PER_BATCH,
-                        with_returns=result == "returns", with_panel=result != "quotes").awaitTermination()
+    """Stream the vendor files into the tables up to ``result``: quotes, panel, returns or alerts."""
+    quotes, listings = table_path(data_dir, "quotes"), table_path(data_dir, "listings")
+    out = stream_folder(spark, out_dir or f"{run.work_dir(spark, data_dir)}/streams/{result}", quotes, [listings])
+    sq.run_quote_stream(spark, quotes, _tables(spark, data_dir).listings, out, FILES_PER_BATCH,
+                        with_returns=result in ("returns", "alerts"), with_panel=result != "quotes",
+                        with_alerts=result == "alerts").awaitTermination()
     return out
 
 
@@ -588,11 +592,18 @@ def quote_stream_returns(spark: SparkSession, data_dir: str, out_dir: str | None
     return sq.read_stream_returns(spark, _run_quote_stream(spark, data_dir, out_dir, "returns"))
 
 
+def return_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily returns unusually large for their ticker's recent volatility, kept current while quotes stream in."""
+    return sq.read_alerts(spark, _run_quote_stream(spark, data_dir, out_dir, "alerts"))
+
+
 def _run_event_stream(spark: SparkSession, data_dir: str, out_dir: str | None, name: str,
                       returns: DataFrame | None) -> str:
-    out = out_dir or f"{run.work_dir(spark, data_dir)}/streams/{name}"
-    se.run_event_stream(spark, table_path(data_dir, "game_events"), _tables(spark, data_dir).listings, returns, out,
-                        FILES_PER_BATCH).awaitTermination()
+    # Events are aligned to prices as they were, so other prices mean that all must be aligned again.
+    joined = [] if returns is None else [table_path(data_dir, t) for t in ("listings", "quotes", "quote_lines")]
+    records = table_path(data_dir, "game_events")
+    out = stream_folder(spark, out_dir or f"{run.work_dir(spark, data_dir)}/streams/{name}", records, joined)
+    se.run_event_stream(spark, records, _tables(spark, data_dir).listings, returns, out, FILES_PER_BATCH).awaitTermination()
     return out
 
 

@@ -10,7 +10,11 @@ start of that year comes from one aggregate over the earlier years. Only if the
 index itself changed do the other tickers' rows take a new market return. Only
 return rows that differ from the current ones are appended.
 
-All three tables are append-only logs read as "latest version per key"
+On request, returns that are unusually large for their ticker's recent volatility raise alerts.
+The alerts of a ticker are worked out again whenever one of its returns changes; those that the
+current quotes no longer justify are withdrawn.
+
+All tables are append-only logs read as "latest version per key"
 (``streaming/sinks.py``). Progress lives in the stream's checkpoint folder: a
 restarted stream neither loses nor repeats input files, and a replayed
 micro-batch appends rows equal to those it appended before.
@@ -22,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketshock import schemas
+from marketshock.plans.benchmarks import with_volatility
 from marketshock.plans.prices import PANEL_COLUMNS, RETURN_COLUMNS
+from marketshock.session import materialize
 from marketshock.sources.quotes import MARKET_TICKER, QUOTE_VALUES, normalized_quotes
 from marketshock.streaming.sinks import (
     append_rows,
@@ -96,12 +102,41 @@ class QuoteStreamTables:
         self.current = f"{self.out_dir}/current_quotes"
         self.panel = f"{self.out_dir}/price_panel"
         self.returns = f"{self.out_dir}/return_panel"
+        self.alerts = f"{self.out_dir}/return_alerts"
         self.checkpoint = f"{self.out_dir}/_stream_checkpoint"
 
 
+#: A return beyond so many times the volatility before it raises an alert.
+ALERT_TIMES = 3
+ALERT_COLUMNS = ["ticker", "date", "return", "volatility"]
+
+
+def unusual_returns(returns: DataFrame, times: float = ALERT_TIMES) -> DataFrame:
+    """Returns larger than ``times`` their ticker's volatility up to the day before."""
+    known = returns.where("return IS NOT NULL AND ticker IS NOT NULL")
+    return (with_volatility(known, "return").where("volatility > 0")
+            .where(F.abs("return") > times * F.col("volatility")).select(*ALERT_COLUMNS))
+
+
+def update_alerts(spark: SparkSession, changed: DataFrame, tables: QuoteStreamTables, version: int) -> None:
+    """Raise and withdraw alerts of the tickers in ``changed``, whose returns have changed."""
+    tickers = changed.select("ticker").distinct()
+    returns = current_rows(spark, tables.returns, ["ticker", "date"], RETURN_COLUMNS)
+    if returns is None:
+        return
+    now = unusual_returns(returns.join(tickers, "ticker", "left_semi")).withColumn("active", F.lit(True))
+    old = current_rows(spark, tables.alerts, ["ticker", "date"], [*ALERT_COLUMNS, "active"], before_version=version)
+    if old is not None:
+        old = materialize(old.where("active").join(tickers, "ticker", "left_semi"))
+        now = materialize(now)
+        withdrawn = old.join(now, ["ticker", "date"], "left_anti").withColumn("active", F.lit(False))
+        now = changed_rows(now, old).unionByName(withdrawn)
+    append_rows(now.withColumn("year", F.year("date")), tables.alerts, "year", version)
+
+
 def merge_quote_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame,
                       tables: QuoteStreamTables, version: int, with_returns: bool = True,
-                      with_panel: bool = True) -> None:
+                      with_panel: bool = True, with_alerts: bool = False) -> None:
     """Merge one micro-batch of vendor rows into the current quotes, panel and returns.
 
     ``version`` is the micro-batch number; it orders the appended rows. Without the panel
@@ -127,17 +162,22 @@ def merge_quote_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame
         old = current_rows(spark, tables.returns, ["ticker", "date"], [*RETURN_COLUMNS, "year"],
                            where=F.col("year") >= first, before_version=version)
         rows = refreshed_returns(panel, changed, old, first)
-        append_rows(changed_rows(rows, old), tables.returns, "year", version)
+        changed_returns = changed_rows(rows, old)
+        if with_alerts:
+            changed_returns = materialize(changed_returns)
+        append_rows(changed_returns, tables.returns, "year", version)
+        if with_alerts:
+            update_alerts(spark, changed_returns, tables, version)
 
 
 def run_quote_stream(spark: SparkSession, quotes_path: str, listings: DataFrame, out_dir: str,
                      files_per_batch: int = 1, with_returns: bool = True,
-                     available_now: bool = True, with_panel: bool = True):
+                     available_now: bool = True, with_panel: bool = True, with_alerts: bool = False):
     """Start the quote stream; with ``available_now`` it processes what exists and stops."""
     tables = QuoteStreamTables(out_dir)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_quote_batch(spark, batch, listings, tables, epoch_id, with_returns, with_panel)
+        merge_quote_batch(spark, batch, listings, tables, epoch_id, with_returns, with_panel, with_alerts)
 
     writer = (quote_stream(spark, quotes_path, files_per_batch).writeStream
               .foreachBatch(on_batch).option("checkpointLocation", tables.checkpoint))
@@ -166,6 +206,14 @@ def read_stream_returns(spark: SparkSession, out_dir: str) -> DataFrame:
     return returns
 
 
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts that the current quotes justify."""
+    alerts = current_rows(spark, QuoteStreamTables(out_dir).alerts, ["ticker", "date"], [*ALERT_COLUMNS, "active"])
+    if alerts is None:
+        return spark.createDataFrame([], "ticker string, date date, return double, volatility double")
+    return alerts.where("active").select(*ALERT_COLUMNS)
+
+
 def read_current_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current vendor quotes a quote stream maintains under ``out_dir``."""
     columns = ["symbol", "trade_date", *QUOTE_VALUES]
