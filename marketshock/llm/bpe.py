@@ -12,6 +12,7 @@ there, whatever stands before or after.
 from __future__ import annotations
 
 import base64
+import re
 from collections import OrderedDict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +30,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits text into words before merging, and its one added token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 #: A cut follows one byte in ``2 ** CUT_BITS``.
 CUT_BITS = 9
 #: Encoded chunks that a task remembers; beyond that it forgets the longest unused.
@@ -79,7 +81,20 @@ class ChunkEncoder:
         self.known: OrderedDict[bytes, Chunk] = OrderedDict()
 
     def _tokens(self, text: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text.decode(), allowed_special="all").astype(np.int32)
+        """Token ids of a text. Very long white space would overflow the pattern's stack and is merged on its own."""
+        left, parts, start = text.decode(), [], 0
+        for run in LONG_SPACE.finditer(left):
+            # The pattern leaves the last character of white space to the word that follows.
+            end = run.end() - (run.end() < len(left) and not left.startswith(END_OF_TEXT, run.end()))
+            parts += [self._pieces(left[start:run.start()]), self._space(left[run.start():end])]
+            start = end
+        return np.concatenate([*parts, self._pieces(left[start:])]) if parts else self._pieces(left)
+
+    def _pieces(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+
+    def _space(self, text: str) -> np.ndarray:
+        return np.array(self.encoding._encode_single_piece(text), np.int32)
 
     def _chunk(self, text: bytes, tokens: np.ndarray) -> Chunk:
         codes = np.frombuffer(text, np.uint8)

@@ -47,7 +47,7 @@ def family(lang: str) -> str:
 def ngram_profile(text: str | None) -> np.ndarray | None:
     """Unit vector of hashed one- to three-character grams of the letters; None without letters."""
     words = _LETTERS.findall((text or "").lower())
-    if not words:
+    if not any(letter.isalpha() for word in words for letter in word):  # fractions and Roman numerals are no letters
         return None
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4")
     pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]

@@ -109,6 +109,10 @@ def forward_backward(good: list[np.ndarray], follows: np.ndarray) -> tuple[list[
     return found, pairs
 
 
+#: Lines, padding included, that go through the field at a time unless one document has more.
+PADDED_LINES = 1 << 16
+
+
 @dataclass
 class LineField:
     weights: np.ndarray
@@ -118,8 +122,14 @@ class LineField:
 
     def _evidence(self, features: list[np.ndarray], lengths: list[np.ndarray]) -> np.ndarray:
         """Length-weighted mean of the lines' probabilities of being good."""
-        marginals, _ = forward_backward([with_neighbours(x) @ self.weights for x in features], self.follows)
-        return np.array([np.average(m, weights=w) for m, w in zip(marginals, lengths)])
+        good = [with_neighbours(x) @ self.weights for x in features]
+        found, order, start = np.zeros(len(good)), np.argsort([-len(g) for g in good], kind="stable"), 0
+        while start < len(good):  # documents of like length advance together, so that little is padded
+            some = order[start:start + max(PADDED_LINES // len(good[order[start]]), 1)]
+            marginals, _ = forward_backward([good[i] for i in some], self.follows)
+            found[some] = [np.average(m, weights=lengths[i]) for i, m in zip(some, marginals)]
+            start += len(some)
+        return found
 
     def scores(self, features: list[np.ndarray], lengths: list[np.ndarray]) -> np.ndarray:
         return 1 / (1 + np.exp(-self.slope * self._evidence(features, lengths) - self.offset))

@@ -8,7 +8,7 @@ of a combination over its actual one is the probability of keeping its documents
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketshock.llm.common import bounded_sample, read_table
+from marketshock.session import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
 WORD_BUCKETS = 1024
@@ -42,33 +43,65 @@ class TopicModel:
     def assign(self, counts: np.ndarray) -> np.ndarray:
         return (self.profiles(counts) @ self.centres.T).argmax(axis=1)
 
-    @classmethod
-    def fit(cls, counts: np.ndarray, topics: int, steps: int = 15) -> TopicModel:
-        """Spherical k-means; each new starting centre is the profile farthest from the others."""
-        rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))
-        model = cls(rarity, np.zeros((1, counts.shape[1])))
-        x = model.profiles(counts)
-        centres = x[:1]
-        while 0 < len(centres) < min(topics, len(x)):
-            centres = np.vstack([centres, x[(x @ centres.T).max(axis=1).argmin()]])
-        for _ in range(steps if len(x) else 0):
-            nearest = (x @ centres.T).argmax(axis=1)
-            sums = np.stack([x[nearest == k].sum(axis=0) for k in range(len(centres))])
-            norms = np.linalg.norm(sums, axis=1, keepdims=True)
-            centres = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centres)
-        return cls(rarity, centres) if len(x) else model
-
-
-def fit_topics(docs: DataFrame, topics: int = 8, sample_rows: int = 3000) -> TopicModel:
-    """Topics of about ``sample_rows`` documents; only their word counts reach the driver."""
+
+def counted_words(docs: DataFrame) -> DataFrame:
+    """``(doc_id, counts)``: word counts of each text as 16-bit numbers."""
 
     @F.arrow_udf("binary")
     def counts(texts: pa.Array) -> pa.Array:
-        return pa.array([word_counts(t.as_py()).astype("<u2").tobytes() for t in texts], pa.binary())
+        return pa.array([np.minimum(word_counts(t.as_py()), 0xFFFF).astype("<u2").tobytes() for t in texts], pa.binary())
+
+    return docs.select("doc_id", counts("text").alias("counts"))
+
+
+def unpacked_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, WORD_BUCKETS).astype(np.float32)
+
+
+def _sum_over_documents(counted: DataFrame, part, size: int) -> np.ndarray:
+    """Add up what ``part`` makes of the word counts of all documents; each task sends one sum."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for start in range(0, len(batch), 2048):
+                total += part(unpacked_counts(batch.column(0)[start:start + 2048])).ravel()
+        yield pa.record_batch({"cell": np.arange(size), "part": total})
+
+    out = np.zeros(size)
+    for cell, value in (counted.select("counts").mapInArrow(task, "cell long, part double").groupBy("cell")
+                        .agg(F.sum("part")).collect()):
+        out[cell] = value
+    return out
 
-    found = bounded_sample(docs, "doc_id", sample_rows).select(counts("text").alias("c")).toArrow()["c"]
-    rows = np.frombuffer(b"".join(sorted(found.to_pylist())), "<u2").reshape(-1, WORD_BUCKETS)
-    return TopicModel.fit(rows[rows.any(axis=1)].astype(float), topics)
+
+def fit_topics(counted: DataFrame, topics: int = 8, steps: int = 6, start_rows: int = 3000) -> TopicModel:
+    """Group documents by their words with spherical k-means over all of them.
+
+    ``counted`` comes from ``counted_words``. The first centres are profiles far from each other, taken
+    from about ``start_rows`` documents; every step then moves them to the middle of all their documents.
+    """
+    having = _sum_over_documents(counted, lambda counts: (counts > 0).sum(axis=0), WORD_BUCKETS)
+    rarity = np.log((1 + counted.count()) / (1 + having)).astype(np.float32)
+    rows = unpacked_counts(pa.array(sorted(
+        bounded_sample(counted, "doc_id", start_rows).select("counts").toArrow()["counts"].to_pylist()), pa.binary()))
+    model = TopicModel(rarity, np.zeros((1, WORD_BUCKETS), np.float32))
+    x = model.profiles(rows[rows.any(axis=1)])
+    if not len(x):
+        return model
+    model.centres = x[:1]
+    while len(model.centres) < min(topics, len(x)):
+        model.centres = np.vstack([model.centres, x[(x @ model.centres.T).max(axis=1).argmin()]])
+
+    def members(counts: np.ndarray) -> np.ndarray:
+        profiles = model.profiles(counts)
+        return np.eye(len(model.centres), dtype=np.float32)[(profiles @ model.centres.T).argmax(axis=1)].T @ profiles
+
+    for _ in range(steps):
+        sums = _sum_over_documents(counted, members, model.centres.size).reshape(model.centres.shape)
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        model.centres = np.where(norms > 0, sums / np.maximum(norms, 1e-12), model.centres).astype(np.float32)
+    return model
 
 
 def topic_udf(model: TopicModel):
@@ -88,12 +121,23 @@ def topic_udf(model: TopicModel):
     return describe
 
 
-def smoothed_targets(cells: np.ndarray, tokens: np.ndarray, power: float) -> list[np.ndarray]:
+def with_wanted(shares: np.ndarray, wanted: Mapping[int, float]) -> np.ndarray:
+    """Target shares where those in ``wanted`` are fixed; the other categories divide the rest as in ``shares``."""
+    given = np.zeros(len(shares))
+    given[list(wanted)] = list(wanted.values())
+    others = np.where(np.isin(np.arange(len(shares)), list(wanted)), 0.0, shares)
+    total = given + others * max(1 - given.sum(), 0.0) / max(others.sum(), 1e-300)
+    return total / max(total.sum(), 1e-300)
+
+
+def smoothed_targets(cells: np.ndarray, tokens: np.ndarray, power: float,
+                     wanted: Sequence[Mapping[int, float]] = ({}, {}, {})) -> list[np.ndarray]:
     """Target shares of sources, languages and topics: the present ones raised to ``power``.
 
     A power below 1 lifts small categories. Topics are made of words and so mostly lie
     within one language; theirs are smoothed within each language and weighed by its
-    target, as the two could not be met together otherwise.
+    target, as the two could not be met together otherwise. ``wanted`` fixes shares of single
+    categories.
     """
     def smoothed(shares: np.ndarray) -> np.ndarray:
         raised = shares ** power
@@ -102,9 +146,10 @@ def smoothed_targets(cells: np.ndarray, tokens: np.ndarray, power: float) -> lis
     source, lang, topic = cells.T
     joint = np.zeros((lang.max() + 1, topic.max() + 1))
     np.add.at(joint, (lang, topic), tokens / tokens.sum())
-    languages = smoothed(joint.sum(axis=1))
+    languages = with_wanted(smoothed(joint.sum(axis=1)), wanted[1])
     within = smoothed(joint / joint.sum(axis=1, keepdims=True))
-    return [smoothed(np.bincount(source, tokens) / tokens.sum()), languages, languages @ within]
+    sources = with_wanted(smoothed(np.bincount(source, tokens) / tokens.sum()), wanted[0])
+    return [sources, languages, with_wanted(languages @ within, wanted[2])]
 
 
 def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], total: float,
@@ -125,15 +170,18 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], total
     return taken
 
 
-def calibrated_sample(docs: DataFrame, keep_share: float = 0.6, power: float = 0.8, seed: int = 17) -> DataFrame:
+def calibrated_sample(docs: DataFrame, keep_share: float = 0.6, power: float = 0.8, seed: int = 17,
+                      wanted: Mapping[str, Mapping] | None = None) -> DataFrame:
     """Documents drawn with calibrated probabilities: ``(doc, topic, n_tokens, probability)``.
 
     ``doc`` is a struct of all columns of ``docs``, unchanged. About ``keep_share`` of all
-    tokens stay. A null source or language is a category of its own. Whether a document
+    tokens stay. ``wanted`` may fix shares of tokens, as in ``{"source": {"web": 0.5}, "lang": {"en": 0.7}}``;
+    topics are known by their numbers. All other targets are the present shares raised to ``power``. A null or
+    empty text counts as one token, its end, and has topic -1. An empty table gives an empty result. A null source or language is a category of its own. Whether a document
     is drawn depends on its id alone, so a repeated run draws the same ones. The driver
     holds one row for each combination of source, language and topic, never documents.
     """
-    describe = topic_udf(fit_topics(docs))
+    describe = topic_udf(fit_topics(materialize(counted_words(docs))))
     described = (docs.select(F.struct("*").alias("doc"), describe("text").alias("about"))
                  .select("doc", "about.topic", "about.n_tokens",
                          *[F.coalesce(f"doc.{c}", F.lit("")).alias(f"cell_{c}") for c in DIMENSIONS[:2]]))
@@ -142,7 +190,10 @@ def calibrated_sample(docs: DataFrame, keep_share: float = 0.6, power: float = 0
     if len(table):
         cells = np.stack([np.unique(table[k], return_inverse=True)[1] for k in keys], axis=1)
         tokens = table.tokens.to_numpy(float)
-        targets = smoothed_targets(cells, tokens, power)
+        asked = [(wanted or {}).get(name, {}) for name in DIMENSIONS]
+        fixed = [{code: shares[name] for code, name in enumerate(np.unique(table[key]).tolist()) if name in shares}
+                 for key, shares in zip(keys, asked)]
+        targets = smoothed_targets(cells, tokens, power, fixed)
         table["probability"] = rake(cells, tokens, targets, keep_share * tokens.sum()) / tokens
     else:
         table["probability"] = table.tokens.astype(float)

@@ -4,9 +4,10 @@ The most frequent words are classes of their own; all others share classes by th
 last letters. The model predicts the class of each word from the classes before it:
 their vectors, weighted by position, add up to a prediction that is compared with
 the vector of every class. It is trained by telling real words from noise
-(noise-contrastive estimation), and normalised exactly when scoring. Every task trains
-on all documents of its partition; after each pass the parameters of all tasks are
-averaged. Within a
+(noise-contrastive estimation), and normalised exactly when scoring. Equal windows of
+classes are counted over the whole corpus and learned together, so training costs no more for
+a corpus that repeats itself. Every task trains on its share of the windows; after each pass
+the parameters of all tasks are averaged. Within a
 shared class, words have their share of the corpus counts, so every word of the
 corpus is counted.
 """
@@ -33,8 +34,12 @@ CLASSES = OWN_CLASSES + 1 + SHARED_CLASSES
 #: Most frequent words whose counts every task holds; the counts of others are joined.
 COMMON_WORDS = 200_000
 CONTEXT = 2
-#: Windows that a task gathers and shuffles before it learns from them.
+#: Windows that a task gathers before it counts them, or shuffles before it learns from them.
 GATHERED = 1 << 18
+#: Windows in one training step.
+STEP = 1024
+#: A frequent window is learned in portions of so many times the mean count, so that it outweighs no step.
+PORTION = 4
 #: Parts in which parameters are averaged, so that no task holds those of all others whole.
 SLICES = 32
 
@@ -82,11 +87,11 @@ def add_rows(total: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
     total[places[starts]] += np.add.reduceat(values[order], starts, axis=0)
 
 
-def learn(theta: list[np.ndarray], squares: list[np.ndarray], rows: np.ndarray, shares: np.ndarray, rate: float,
-          rng: np.random.Generator, noise: int = 12, draws: int = 256) -> None:
+def learn(theta: list[np.ndarray], squares: list[np.ndarray], rows: np.ndarray, counts: np.ndarray, shares: np.ndarray,
+          rate: float, rng: np.random.Generator, noise: int = 12, draws: int = 256) -> None:
     """One update by noise-contrastive estimation with the class frequencies as noise.
 
-    The rows share ``draws`` noise words, weighed as ``noise`` of them for each real word.
+    Each row counts as often as ``counts`` says. The rows share ``draws`` noise words, weighed as ``noise`` of them for each real word.
     """
     vectors, weights, target, bias = theta
     log_noise = np.log(noise * shares).astype(np.float32)
@@ -96,10 +101,10 @@ def learn(theta: list[np.ndarray], squares: list[np.ndarray], rows: np.ndarray,
     # Every row meets its own word and one shared draw of noise words.
     own = (predicted * target[rows[:, -1]]).sum(axis=1) + bias[rows[:, -1]] - log_noise[rows[:, -1]]
     other = predicted @ target[drawn].T + (bias[drawn] - log_noise[drawn])
-    own_error = 1 / (1 + np.exp(own))
+    own_error = counts / (1 + np.exp(own))
     np.exp(np.negative(other, out=other), out=other)
     other += 1
-    other_error = np.divide(np.float32(-noise / draws), other, out=other)
+    other_error = np.divide((np.float32(-noise / draws) * counts)[:, None], other, out=other)
     pull = own_error[:, None] * target[rows[:, -1]] + other_error @ target[drawn]
     slopes = [np.zeros_like(t) for t in theta]
     for i in range(CONTEXT):
@@ -110,52 +115,77 @@ def learn(theta: list[np.ndarray], squares: list[np.ndarray], rows: np.ndarray,
     add_rows(slopes[3], rows[:, -1], own_error)
     add_rows(slopes[3], drawn, other_error.sum(axis=0))
     for t, slope, square in zip(theta, slopes, squares):
-        slope /= len(rows)
+        slope /= counts.sum()
         square *= 0.99
         square += 0.01 * slope ** 2
         t += rate * slope / (np.sqrt(square) + 1e-5)
 
 
-def _one_pass(sequences: DataFrame, state: np.ndarray, shapes: list, shares: np.ndarray, rate: float) -> np.ndarray:
-    """Parameters after each task has learned from all its documents, averaged by their words."""
+def count_windows(sequences: DataFrame) -> DataFrame:
+    """``(window, n)``: how often each class follows each pair of classes, over all documents.
+
+    ``sequences`` holds the classes of a document as 16-bit numbers, its end included. There are at most
+    ``CLASSES ** 3`` windows, however large the corpus.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for value in batch.column(0):
+                ids = np.concatenate([np.full(CONTEXT, END), np.frombuffer(value.as_py(), "<u2")]).astype(np.int64)
+                held.append((ids[:-2] * CLASSES + ids[1:-1]) * CLASSES + ids[2:])
+                size += len(held[-1])
+            if size >= GATHERED:
+                yield table(held)
+                held, size = [], 0
+        if held:
+            yield table(held)
+
+    def table(held: list[np.ndarray]) -> pa.RecordBatch:
+        windows, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(windows.astype(np.int32)), pa.array(n)], ["window", "n"])
+
+    return sequences.mapInArrow(counted, "window int, n long").groupBy("window").agg(F.sum("n").alias("n"))
+
+
+def _one_pass(windows: DataFrame, portion: float, state: np.ndarray, shapes: list, shares: np.ndarray,
+              rate: float) -> np.ndarray:
+    """Parameters after each task has learned from all its windows, averaged by their counts."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rng, seen = state.copy(), np.random.default_rng(11), 0
         parts = _unpacked(own, shapes)
-        for windows in gathered(batches):
-            rng.shuffle(windows)
-            # Small tables are learned in small steps, so that there are enough of them.
-            size = min(4096, max(256, len(windows) // 16))
-            for start in range(0, len(windows), size):
-                learn(parts[:4], parts[4:], windows[start:start + size], shares, rate, rng)
-            seen += len(windows)
+        for rows, n in gathered(batches):
+            order = rng.permutation(len(rows))
+            rows, n = rows[order], n[order]
+            for start in range(0, len(rows), STEP):
+                learn(parts[:4], parts[4:], rows[start:start + STEP], n[start:start + STEP], shares, rate, rng)
+            seen += n.sum()
         if seen:
             slices = [part.tobytes() for part in np.array_split(own, SLICES)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([seen] * SLICES, pa.int64()),
+            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([seen] * SLICES, pa.float64()),
                                               pa.array(slices, pa.binary())], ["slice", "seen", "state"])
 
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        held, count = [], 0
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        held, size = [], 0
         for batch in batches:
-            for value in batch.column(0):
-                ids = np.concatenate([np.full(CONTEXT, END), np.frombuffer(value.as_py(), "<u2")]).astype(np.int32)
-                for start in range(0, len(ids) - CONTEXT, GATHERED):
-                    held.append(np.lib.stride_tricks.sliding_window_view(
-                        ids[start:start + GATHERED + CONTEXT], CONTEXT + 1))
-                    count += len(held[-1])
-                    if count >= GATHERED:
-                        yield np.concatenate(held)
-                        held, count = [], 0
+            window, n = batch["window"].to_numpy(), batch["n"].to_numpy()
+            times = np.ceil(n / portion).astype(np.int64)
+            rows = np.stack([window // CLASSES ** 2, window // CLASSES % CLASSES, window % CLASSES], axis=1)
+            held.append((np.repeat(rows, times, axis=0), np.repeat((n / times).astype(np.float32), times)))
+            size += len(held[-1][1])
+            if size >= GATHERED:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size = [], 0
         if held:
-            yield np.concatenate(held)
+            yield tuple(map(np.concatenate, zip(*held)))
 
     def average(table: pa.Table) -> pa.Table:
-        seen = table["seen"].to_numpy().astype(float)
+        seen = table["seen"].to_numpy()
         states = [np.frombuffer(value.as_py(), np.float32) for value in table["state"]]
         mean = sum(n * own for n, own in zip(seen / seen.sum(), states)).astype(np.float32)
         return pa.table({"slice": table["slice"][:1], "state": pa.array([mean.tobytes()], pa.binary())})
 
-    found = (sequences.mapInArrow(train, "slice int, seen long, state binary").groupBy("slice")
+    found = (windows.mapInArrow(train, "slice int, seen double, state binary").groupBy("slice")
              .applyInArrow(average, "slice int, state binary").toArrow().sort_by("slice"))
     return np.frombuffer(b"".join(found["state"].to_pylist()), np.float32) if found.num_rows else state
 
@@ -169,9 +199,10 @@ class LogBilinear:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, sequences: DataFrame, class_counts: np.ndarray, size: int = 32, passes: int = 3,
+    def fit(cls, windows: DataFrame, class_counts: np.ndarray, size: int = 32, passes: int = 3,
             rate: float = 0.02) -> LogBilinear:
-        """Train on every row of ``sequences``, the classes of a document as 16-bit numbers."""
+        """Train on all ``windows`` with their counts."""
+        mean = windows.agg(F.avg("n")).first()[0] or 1.0
         rng = np.random.default_rng(11)
         shares = (class_counts + 0.5) / (class_counts.sum() + 0.5 * CLASSES)
         theta = [rng.normal(0, 0.1, (CLASSES, size)), np.ones((CONTEXT, size)) / CONTEXT,
@@ -179,7 +210,7 @@ class LogBilinear:
         shapes = [t.shape for t in theta] * 2
         state = np.concatenate([t.ravel() for t in theta] + [np.full(t.size, 1e-6) for t in theta]).astype(np.float32)
         for done in range(passes):
-            state = _one_pass(sequences, state, shapes, shares, rate * (1 - done / passes))
+            state = _one_pass(windows, PORTION * mean, state, shapes, shares, rate * (1 - done / passes))
         vectors, weights, target, bias = _unpacked(state.astype(float), shapes)[:4]
         return cls(vectors[None] * weights[:, None], target, bias)
 
@@ -257,7 +288,7 @@ def fit_corpus_model(docs: DataFrame, counts: DataFrame) -> CorpusModel:
     class_counts = sums.copy()
     class_counts[:min(len(common), OWN_CLASSES)] = common[:OWN_CLASSES]
     class_counts[END] = documents
-    model.network = LogBilinear.fit(materialize(docs.select(sequence("text").alias("s"))), class_counts)
+    model.network = LogBilinear.fit(materialize(count_windows(docs.select(sequence("text").alias("s")))), class_counts)
     return model
 
 

@@ -115,14 +115,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     a ``doc_id`` keep their own fingerprints.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
     if max_distance:
-        nodes = materialize(nodes)
+        nodes = materialize(classes.withColumn("node", F.col("fingerprint")))
         roots = component_roots(near_pairs(nodes, max_distance))
-        nodes = nodes.join(roots, "node", "left")
-    else:
-        nodes = nodes.withColumn("root", F.col("node"))
-    classes = nodes.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+        linked = roots.union(roots.select("root", "root").distinct()).join(nodes, "node")
+        least = linked.groupBy("root").agg(F.min("component_id").alias("least"))
+        classes = (nodes.join(linked.select("node", "root").join(least, "root"), "node", "left")
+                   .select("fingerprint", F.coalesce("least", "component_id").alias("component_id")))
     return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 

@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketshock.llm.common import read_table
+from marketshock.llm.common import dense_rows, read_table
 from marketshock.session import materialize
 
 #: Vectors and queries that meet in one task at a time.
 SLICE_ROWS, BLOCK_QUERIES = 4096, 1024
+#: Listed entries of a query whose true scores set its cutoff, for each result asked for.
+LISTED = 10
 ENTRY = "query_id long, vec_id long, partial double"
 
 
@@ -38,18 +40,9 @@ def first_of_equal(vectors: DataFrame, count: int) -> DataFrame:
     return vectors.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
-def _matrix(values: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Rows of numbers, shorter ones filled up with zeros."""
-    rows = values.combine_chunks()
-    lengths = np.diff(rows.offsets.to_numpy())
-    out = np.zeros((len(rows), width))
-    out[np.arange(width) < lengths[:, None]] = rows.flatten().to_numpy()
-    return out
-
-
 def _partial_scores(rows: pa.Table, queries: pa.Table, width: int) -> np.ndarray:
     """Scores of one segment, queries by rows; a query's own row gets minus infinity."""
-    scores = _matrix(queries["part"], width) @ _matrix(rows["part"], width).T
+    scores = dense_rows(queries["part"], width) @ dense_rows(rows["part"], width).T
     scores[queries["query_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()] = -np.inf
     return scores
 
@@ -80,8 +73,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, segments: int = 2)
     ``vectors`` has ``(vec_id, v)``, ``queries`` has ``(query_id, v)``, with whole numbers as
     components; scores are exact below 2 ** 53. Ties go to the smaller ``vec_id``. A vector is
     no result of the query that has its id. With fewer than ``k`` others, all are returned.
+    Rows that repeat an id and its vector count once.
     """
-    vectors, queries = materialize(first_of_equal(vectors, k + 1)), materialize(queries)
+    vectors, queries = materialize(first_of_equal(vectors.distinct(), k + 1)), materialize(queries.distinct())
     size = vectors.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
     slices, blocks = -(-size.n // SLICE_ROWS) or 1, -(-queries.count() // BLOCK_QUERIES) or 1
     width = -(-(size.width or 1) // segments) or 1
@@ -103,7 +97,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, segments: int = 2)
 
     def local_lists(rows: pa.Table, queries: pa.Table) -> pa.Table:
         scores = _partial_scores(rows, queries, width)
-        count = min(k, scores.shape[1])
+        count = min(max(k, -(-LISTED * k // (slices * segments))), scores.shape[1])
         best = np.argpartition(-scores, count - 1, axis=1)[:, :count] if scores.size else np.zeros((0, 0), int)
         return _entries(rows, queries, scores, np.repeat(np.arange(len(best)), best.shape[1]), best.ravel())
 
@@ -111,7 +105,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, segments: int = 2)
         scores = _partial_scores(rows, queries, width)
         return _entries(rows, queries, scores, *np.nonzero(scores >= queries["cutoff"].to_numpy()[:, None] / segments))
 
-    listed = _best(rows.cogroup(asked(queries)).applyInArrow(local_lists, ENTRY), ["query_id"], "partial", 2 * k)
+    listed = _best(rows.cogroup(asked(queries)).applyInArrow(local_lists, ENTRY), ["query_id"], "partial", LISTED * k)
     known = _best(_exact(listed.select("query_id", "vec_id").distinct(), vectors, queries), ["query_id"], "score", k)
     cutoffs = known.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
     lowest = F.lit(float("-inf"))  # for queries with fewer listed vectors than k

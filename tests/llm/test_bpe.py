@@ -73,3 +73,18 @@ def test_digests_of_a_table(spark, scratch_dir):
 @pytest.mark.parametrize("columns", ["doc_id long, text string"])
 def test_empty_table(spark, columns):
     assert bpe.encode_documents(spark.createDataFrame([], columns), VOCABULARY).collect() == []
+
+
+@pytest.mark.parametrize("before,space,after", [
+    ("", " " * 60_000, ""), ("word", " " * 60_000, "next"), ("word", "\n  " * 20_000, "next"), ("word", " " * 60_000, "<|endoftext|>"),
+    ("a", "\t" * 60_000, " b"), ("1", " " * 59_999 + "\n", "2 " * 9)])
+def test_long_white_space_is_merged_like_any_other(before, space, after):
+    # 60,000 characters still fit the pattern's stack, so both ways can be compared.
+    text = before + space + after
+    assert bpe.ChunkEncoder(ENCODING).encode([text])[0].tolist() == whole(text)
+
+
+def test_two_million_spaces():
+    text = "start" + " " * 2_000_000 + "end"
+    ids = bpe.ChunkEncoder(ENCODING).encode([text])[0]
+    assert ENCODING.decode(ids.tolist()) == text

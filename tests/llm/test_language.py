@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from corpus import SOUNDS, prose
 
 from marketshock.llm import language
@@ -62,3 +63,8 @@ def test_one_language_and_none(spark):
     assert language.train(docs.where("lang is null")) is None
     assert {r.lang_pred for r in language.identify_languages(docs, None).collect()} == {"und"}
     assert language.identify_languages(docs.limit(0), only).collect() == []
+
+
+@pytest.mark.parametrize("text,letters", [("½ ²", False), ("①② Ⅷ", False), ("12 _", False), ("½ a", True), ("漢", True), (None, False)])
+def test_only_letters_make_a_profile(text, letters):
+    assert (language.ngram_profile(text) is not None) == letters

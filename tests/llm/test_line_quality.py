@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 from corpus import prose
@@ -68,3 +69,17 @@ def test_odd_texts(spark):
     assert line_quality.score_documents(odd.limit(0), field).collect() == []
     assert line_quality.train(docs, labels.where("quality is null")) is None
     assert {r.score for r in line_quality.score_documents(odd, None).collect()} == {0.5}
+
+
+def test_a_long_text_among_short_ones_needs_little_memory():
+    rng = np.random.default_rng(4)
+    field = line_quality.LineField(rng.normal(size=3 * line_quality.FEATURES + 1), np.array([[0.5, 0.0], [0.0, 0.5]]))
+    lines = [200_000, *rng.integers(1, 40, 255)]
+    features = [rng.random((n, line_quality.FEATURES), np.float32) for n in lines]
+    lengths = [rng.integers(1, 9, n) for n in lines]
+    alone = [field.scores([x], [n])[0] for x, n in zip(features, lengths)]
+    tracemalloc.start()
+    together = field.scores(features, lengths)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(together, alone) and peak < 300e6

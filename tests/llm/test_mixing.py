@@ -51,3 +51,21 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert mixing.calibrated_sample(docs, keep_share=1.0, power=1.0).count() == 4
     assert mixing.calibrated_sample(docs.limit(0)).collect() == []
+
+
+def test_wanted_shares_are_reached(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(lang := rng.choice(["en", "en", "de"]), 20, rng), lang, rng.choice("abc"), None, None)
+            for i in range(12_000)]
+    wanted = {"source": {"a": 0.6}, "lang": {"de": 0.5}}
+    drawn = mixing.calibrated_sample(spark.createDataFrame(rows, SCHEMA), keep_share=0.4, power=1.0, wanted=wanted)
+    found = drawn.select("doc.source", "doc.lang", "n_tokens").toPandas()
+    total = found.n_tokens.sum()
+    # Drawing adds chance to the calibrated shares: its standard error is below 0.01 here.
+    assert abs(found[found.source == "a"].n_tokens.sum() / total - 0.6) < 0.03
+    assert abs(found[found.lang == "de"].n_tokens.sum() / total - 0.5) < 0.03
+
+
+def test_wanted_shares_leave_the_rest_in_proportion():
+    shares = mixing.with_wanted(np.array([0.2, 0.2, 0.6]), {0: 0.5})
+    assert np.allclose(shares, [0.5, 0.125, 0.375])

@@ -41,3 +41,10 @@ def test_results_equal_those_of_all_pairs(spark, monkeypatch, rows, segments):
 def test_empty_tables(spark):
     vectors = top_k.whole_components(spark.createDataFrame([], SCHEMA))
     assert top_k.top_k(vectors, vectors.withColumnRenamed("vec_id", "query_id")).collect() == []
+
+
+def test_repeated_rows_count_once(spark):
+    table = spark.createDataFrame([(1, [1.0], ""), (1, [1.0], ""), (2, [0.5], ""), (2, [0.5], "")], SCHEMA)
+    vectors = top_k.whole_components(table)
+    found = top_k.top_k(vectors, vectors.withColumnRenamed("vec_id", "query_id")).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(1, 1, 2), (2, 1, 1)]
