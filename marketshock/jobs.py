@@ -225,6 +225,12 @@ def event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return im.event_episodes(st.labeled_events(_study_events(spark, data_dir), ar), ar)
 
 
+def rival_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the shares of all other publishers moved around each event."""
+    ar = materialize(_ar_panel(spark, data_dir))
+    return im.rival_response(st.labeled_events(_study_events(spark, data_dir), ar), ar, qs.MARKET_TICKER)
+
+
 def event_placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of a ticker's other days whose abnormal return is as large as the event's."""
     ar = materialize(_ar_panel(spark, data_dir))

@@ -19,6 +19,8 @@ from marketshock.session import materialize
 
 #: What may be left of an effect, as a share of the column's own variation.
 PRECISION = 1e-12
+#: So many pairs of levels are solved in memory, where a pass takes no Spark job; more of them stay distributed.
+PAIRS_HELD = 500_000
 #: A regressor with a smaller share of its variation left has none of its own.
 COLLINEAR = 1e-9
 
@@ -89,6 +91,44 @@ def _take_out_effects(cells: DataFrame, one: str, other: str, columns: list[str]
             return state
 
 
+def _solve_held(one: np.ndarray, other: np.ndarray, n: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, int]:
+    """Both results in memory: what the levels leave of the columns of ``values``, and the number of connected parts."""
+    codes = [np.unique(key, return_inverse=True)[1] for key in (one, other)]
+
+    def without_means(v: np.ndarray, code: np.ndarray) -> np.ndarray:
+        sums = np.stack([np.bincount(code, column * n) for column in v.T], axis=1)
+        return v - (sums / np.bincount(code, n)[:, None])[code]
+
+    def moved(v: np.ndarray) -> np.ndarray:
+        left = v
+        for code in (codes[0], codes[1], codes[0]):
+            left = without_means(left, code)
+        return v - left
+
+    def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a * b * n[:, None]).sum(axis=0)
+
+    enough = PRECISION ** 2 * product(values, values)
+    left = without_means(values, codes[0])
+    rest = moved(left)
+    ahead, size = rest, product(rest, rest)
+    while (size > enough).any():
+        step = moved(ahead)
+        along = np.where(size > enough, size / np.maximum(product(ahead, step), 1e-300), 0.0)
+        left, rest = left - along * ahead, rest - along * step
+        before, size = size, np.where(size > enough, product(rest, rest), 0.0)
+        ahead = rest + size / np.maximum(before, 1e-300) * ahead
+
+    marks, last = codes[0], None
+    while last is None or (marks != last).any():
+        last = marks
+        for code in (codes[1], codes[0]):
+            least = np.full(code.max() + 1, len(n))
+            np.minimum.at(least, code, marks)
+            marks = least[code]
+    return left, len(np.unique(marks))
+
+
 def fit(rows: DataFrame, y: str, regressors: Sequence[str], one: str, other: str) -> Fit | None:
     """Regress ``y`` on ``regressors`` and an effect for every level of ``one`` and of ``other``.
 
@@ -110,8 +150,15 @@ def fit(rows: DataFrame, y: str, regressors: Sequence[str], one: str, other: str
         *[(F.covar_pop(columns[i], columns[j]) * F.count("*")).alias(f"within_{i}_{j}") for i, j in pairs]))
 
     within = cells.agg(*[F.sum(f"within_{i}_{j}") for i, j in pairs]).first()
-    left = _take_out_effects(cells.select(one, other, "n", *columns), one, other, columns)
-    between = left.agg(*[F.sum(F.col(columns[i]) * F.col(columns[j]) * F.col("n")) for i, j in pairs]).first()
+    pairs_of_levels = cells.select(one, other, "n", *columns)
+    if cells.count() <= PAIRS_HELD:
+        held = pairs_of_levels.toPandas()
+        left, parts = _solve_held(*(held[c].to_numpy() for c in (one, other, "n")), held[columns].to_numpy())
+        between = [(left[:, i] * left[:, j] * held.n).sum() for i, j in pairs]
+    else:
+        parts = _connected_parts(cells, one, other)
+        left = _take_out_effects(pairs_of_levels, one, other, columns)
+        between = left.agg(*[F.sum(F.col(columns[i]) * F.col(columns[j]) * F.col("n")) for i, j in pairs]).first()
     products = np.zeros((len(names), len(names)))
     for (i, j), a, b in zip(pairs, within, between):
         products[i, j] = products[j, i] = (a + b) / n
@@ -123,7 +170,7 @@ def fit(rows: DataFrame, y: str, regressors: Sequence[str], one: str, other: str
     settled = (np.abs(vectors[:, ~free]) < 1e-6).all(axis=1)
     slopes = inverse @ products[1:, 0]
     unexplained = max(products[0, 0] - slopes @ products[1:, 0], 0.0)
-    freedom = n - (levels[0] + levels[1] - _connected_parts(cells, one, other)) - int(free.sum())
+    freedom = n - (levels[0] + levels[1] - parts) - int(free.sum())
     errors = np.sqrt(unexplained / freedom * np.diag(inverse)) if freedom > 0 else np.full(len(slopes), np.nan)
     back = np.where(settled, scales[0] / scales[1:], np.nan)
     varies = spreads[0] > 1e-12 * abs(means[0])

@@ -118,3 +118,25 @@ def event_episodes(labeled: DataFrame, ar_panel: DataFrame, reach: int = 1) -> D
                .groupBy("ticker", "start_date").agg(F.sum("AR").alias("car")))
     return (episodes.join(returns, ["ticker", "start_date"], "left")
             .select("ticker", "start_date", "end_date", "n_events", F.coalesce("car", F.lit(0.0)).alias("car")))
+
+
+def rival_response(labeled: DataFrame, ar_panel: DataFrame, market: str, reach: int = 1) -> DataFrame:
+    """Mean abnormal return of all other tickers around each event.
+
+    Returns are summed up once per day with events for all tickers together; an event's own
+    ticker is then taken off, so events are never paired with their rivals.
+    """
+    dated = labeled.where(F.col("trading_date").isNotNull())
+    days = F.broadcast(dated.select("trading_date").distinct())  # bounded by the calendar
+    near = F.explode(F.sequence(F.date_sub("date", reach), F.date_add("date", reach)))
+    moves = (ar_panel.where(F.col("AR").isNotNull() & (F.col("ticker") != market))
+             .select("ticker", "AR", near.alias("trading_date")).join(days, "trading_date", "left_semi")
+             .groupBy("ticker", "trading_date").agg(F.sum("AR").alias("own")))
+    together = moves.groupBy("trading_date").agg(F.sum("own").alias("total"), F.count("*").alias("n"))
+    n_rivals = F.coalesce("n", F.lit(0)) - F.col("own").isNotNull().cast("int")
+    return (dated.select("event_id", "ticker", "trading_date", "CAR_m1_p1")
+            .join(moves, ["ticker", "trading_date"], "left").join(F.broadcast(together), "trading_date", "left")
+            .withColumn("n_rivals", n_rivals)
+            .select("event_id", "ticker", "trading_date", "CAR_m1_p1", "n_rivals",
+                    F.when(F.col("n_rivals") > 0, (F.col("total") - F.coalesce("own", F.lit(0.0))) / F.col("n_rivals"))
+                    .alias("rival_car")))

@@ -28,8 +28,9 @@ def dense_fit(rows, levels):
     return np.where(settled, slopes[:x.shape[1]], np.nan), np.where(settled, errors, np.nan), 1 - left / ((y - y.mean()) ** 2).sum()
 
 
-@pytest.mark.parametrize("links", ["many", "separate"])
-def test_fixed_effects_equal_dense_least_squares(spark, links):
+@pytest.mark.parametrize("links,held", [("many", 500), ("separate", 500), ("many", 0), ("separate", 0)])
+def test_fixed_effects_equal_dense_least_squares(spark, monkeypatch, links, held):
+    monkeypatch.setattr(fixed_effects, "PAIRS_HELD", held)  # 0: no pair is held in memory
     random = np.random.default_rng(3)
     rows = []
     for i in range(400):
