@@ -199,10 +199,11 @@ def judge_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 def keep_fluent(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Documents that pass the rules; all columns stay as they were.
 
-    Texts are split once to learn the bands and once to judge, so none has to be stored in between.
+    Texts are split once: documents are stored with their measures until the bands are learned.
+    Rows of a repeated ``doc_id`` are judged one by one. A null text counts as empty and goes.
     """
-    bands = materialize(language_bands(_measured(docs, vocabulary, F.lit(None))))
-    return _judged(_measured(docs, vocabulary, F.struct("*")), bands).where("kept").select("doc.*")
+    measured = materialize(_measured(docs, vocabulary, F.struct("*")))
+    return _judged(measured, materialize(language_bands(measured))).where("kept").select("doc.*")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
