@@ -181,7 +181,8 @@ def calibrated_sample(docs: DataFrame, keep_share: float = 0.6, power: float = 0
     is drawn depends on its id alone, so a repeated run draws the same ones. The driver
     holds one row for each combination of source, language and topic, never documents.
     """
-    describe = topic_udf(fit_topics(materialize(counted_words(docs))))
+    # Spark would repeat a function that it takes for deterministic in the join's null filter.
+    describe = topic_udf(fit_topics(materialize(counted_words(docs)))).asNondeterministic()
     described = (docs.select(F.struct("*").alias("doc"), describe("text").alias("about"))
                  .select("doc", "about.topic", "about.n_tokens",
                          *[F.coalesce(f"doc.{c}", F.lit("")).alias(f"cell_{c}") for c in DIMENSIONS[:2]]))
