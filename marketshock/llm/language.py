@@ -222,10 +222,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.2) -> DataFrame:
-    """Documents written in a known language; all columns stay as they were."""
-    found = language_udf(model)("text")
-    return (docs.select(F.struct("*").alias("doc"), found.alias("found"))
-            .where(F.col("found.known") & (F.col("found.score") >= min_score)).select("doc.*"))
+    """Documents written in a known language, with a null ``lang`` replaced by the language found.
+
+    All other columns stay as they were. Texts that are null or have no letter go. Without a
+    model nothing is known of any language, so every text with a letter stays.
+    """
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # Spark may repeat a function that it takes for deterministic in the filter and in the result.
+    found = language_udf(model).asNondeterministic()("text")
+    kept = (docs.select(F.struct("*").alias("doc"), found.alias("found"))
+            .where(F.col("found.known") & (F.col("found.score") >= min_score)))
+    return kept.select(*[F.coalesce("doc.lang", "found.lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c)
+                         for c in docs.columns])
 
 
 def learning_rows(docs: DataFrame) -> DataFrame:
