@@ -1,7 +1,8 @@
 """Corpus preparation: the stages that turn raw documents into training tokens.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all documents that the stage
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``. An empty table gives
+an empty one in every stage, and rows of a repeated ``doc_id`` are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -17,22 +18,28 @@ from marketshock.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognised language."""
+    """Drop documents without a recognised language and fill in the ``lang`` of the others where it is null.
+
+    Null texts and texts without a letter go. If no document names its language, all others stay.
+    """
     return language.keep_identified(docs, language.train(language.learning_rows(docs)))
 
 
 def fluent_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the tokeniser-based quality rules reject."""
+    """Drop documents that the tokeniser-based quality rules reject, null and empty texts among them."""
     return fertility.keep_fluent(docs, tokenizer_file(fertility.VOCABULARY))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, equal texts included: that of the smallest ``doc_id``."""
     return simhash.keep_one_of_each(docs, shingle_words=4, max_distance=4)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics have their target shares of tokens."""
+    """Draw documents so that sources, languages and topics have their target shares of tokens.
+
+    Null sources and languages form a group of their own.
+    """
     return mixing.calibrated_sample(docs).select("doc.*")
 
 
