@@ -576,6 +576,8 @@ def study_revisions(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-0
 
 #: Files that a stream takes in one micro-batch.
 FILES_PER_BATCH = 200
+#: New micro-batches after which a stream's tables are compacted.
+COMPACT_EVERY = 50
 
 
 def _run_quote_stream(spark: SparkSession, data_dir: str, out_dir: str | None, result: str) -> str:
@@ -585,6 +587,7 @@ def _run_quote_stream(spark: SparkSession, data_dir: str, out_dir: str | None, r
     sq.run_quote_stream(spark, quotes, _tables(spark, data_dir).listings, out, FILES_PER_BATCH,
                         with_returns=result in ("returns", "alerts"), with_panel=result != "quotes",
                         with_alerts=result == "alerts").awaitTermination()
+    sq.compact_quote_tables(spark, out, COMPACT_EVERY)
     return out
 
 
@@ -610,6 +613,7 @@ def _run_event_stream(spark: SparkSession, data_dir: str, out_dir: str | None, n
     records = table_path(data_dir, "game_events")
     out = stream_folder(spark, out_dir or f"{run.work_dir(spark, data_dir)}/streams/{name}", records, joined)
     se.run_event_stream(spark, records, _tables(spark, data_dir).listings, returns, out, FILES_PER_BATCH).awaitTermination()
+    se.compact_event_tables(spark, out, COMPACT_EVERY)
     return out
 
 

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketshock import schemas
+from marketshock.operators.broadcast import broadcast_if_small
 from marketshock.plans.events import RAW_EVENT_COLUMNS, resolve_tickers
 from marketshock.functions.dates import parse_dayfirst_date
 from marketshock.plans.study import align
-from marketshock.streaming.sinks import append_rows, current_rows, stream_source_path, upsert
+from marketshock.streaming.sinks import append_rows, compact, current_rows, stream_source_path, upsert
 
 #: Number of hash buckets of the event tables; size it so one bucket's events
 #: fit comfortably in one task (for example one bucket per 1-2 million events).
@@ -62,6 +63,9 @@ def merge_event_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame
         return
     typed = changed.withColumn("event_date", parse_dayfirst_date("event_date"))
     events = resolve_tickers(typed, listings)
+    # Only the returns of these events' tickers are spread over the calendar.
+    tickers = broadcast_if_small(events.select("ticker").distinct())
+    returns = returns.join(tickers, "ticker", "left_semi")
     aligned = (align(events, returns, ["adj_close", "return", "market_return"])
                .select(*ALIGNED_STREAM_COLUMNS, "bucket"))
     append_rows(aligned, tables.aligned, "bucket", version)
@@ -82,6 +86,12 @@ def run_event_stream(spark: SparkSession, events_path: str, listings: DataFrame,
     return writer.start()
 
 
+def compact_event_tables(spark: SparkSession, out_dir: str, every: int = 1) -> int:
+    """Compact the tables below ``out_dir`` that have ``every`` new micro-batches; returns how many did."""
+    tables = EventStreamTables(out_dir)
+    return sum(compact(spark, path, ["event_id"], "bucket", every) for path in (tables.current, tables.aligned))
+
+
 def read_stream_aligned(spark: SparkSession, out_dir: str) -> DataFrame:
     """Aligned events an event stream maintains under ``out_dir``."""
     aligned = current_rows(spark, EventStreamTables(out_dir).aligned, ["event_id"],

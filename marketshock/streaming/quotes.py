@@ -33,6 +33,7 @@ from marketshock.sources.quotes import MARKET_TICKER, QUOTE_VALUES, normalized_q
 from marketshock.streaming.sinks import (
     append_rows,
     changed_rows,
+    compact,
     current_rows,
     partition_values,
     stream_source_path,
@@ -185,6 +186,15 @@ def run_quote_stream(spark: SparkSession, quotes_path: str, listings: DataFrame,
     return writer.start()
 
 
+def compact_quote_tables(spark: SparkSession, out_dir: str, every: int = 1) -> int:
+    """Compact the tables below ``out_dir`` that have ``every`` new micro-batches; returns how many did."""
+    tables = QuoteStreamTables(out_dir)
+    done = [compact(spark, tables.current, ["symbol", "trade_date"], "year", every)]
+    done += [compact(spark, path, ["ticker", "date"], "year", every)
+             for path in (tables.panel, tables.returns, tables.alerts)]
+    return sum(done)
+
+
 def _current_panel(spark: SparkSession, tables: QuoteStreamTables) -> DataFrame:
     panel = current_rows(spark, tables.panel, ["ticker", "date"], PANEL_COLUMNS)
     return panel if panel is not None else spark.createDataFrame([], schemas.PRICE_PANEL)

@@ -11,9 +11,9 @@ A micro-batch compares its rows with the table as it stood before its own
 version, so a micro-batch replayed after a failure appends the same rows
 again, which the latest-version rule reads as one: replays change nothing.
 
-The log grows with every change. To compact it, write ``current_rows`` of the
-log (with its partition and version columns) to a new folder and point the
-stream's readers at that folder.
+The log grows with every change. ``compact`` publishes the current rows up to the last
+micro-batch as a table of their own beside the log. From then on readers take that table and
+only the log's rows from that micro-batch on; Parquet's statistics keep them from reading older files.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marketshock.operators.latest import latest_per_key
 from marketshock.session import materialize
+from marketshock.sources.versions import PublishedTable
 
 #: Column of a log that holds the micro-batch number that wrote the row.
 VERSION = "_version"
@@ -65,6 +66,47 @@ def append_rows(df: DataFrame, path: str, partition_column: str, version: int) -
      .write.mode("append").partitionBy(partition_column).parquet(path))
 
 
+def _compacted(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The compacted rows of the log at ``path``, and the first version that is not among them."""
+    table = PublishedTable(spark, f"{path}_compacted")
+    if not table.versions():
+        return None, 0
+    folder = table.current()
+    return spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/end").first().end
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that can still be the latest of their key: the compacted ones and the log's newer ones."""
+    log = spark.read.parquet(path)
+    rows, end = _compacted(spark, path)
+    return log if rows is None else rows.unionByName(log.where(F.col(VERSION) >= end))
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], partition_column: str, every: int = 1) -> bool:
+    """Publish the latest row of each key as the start of the log at ``path``; tells whether it did.
+
+    Nothing happens until ``every`` micro-batches have come since the last time. The newest
+    micro-batch in the log stays out, as it may still be written or be replayed, so a running
+    stream need not stop. Readers that have begun go on with the files they know.
+    """
+    if not path_exists(spark, path):
+        return False
+    newest = spark.read.parquet(path).agg(F.max(VERSION)).first()[0]
+    if newest is None or newest - _compacted(spark, path)[1] < every:
+        return False
+    log = read_log(spark, path).where(F.col(VERSION) < newest)
+    values = [c for c in log.columns if c not in keys]
+    # Rebalancing gives each partition few files and splits those too large for one task.
+    rows = latest_per_key(log, keys, [VERSION], values=values).hint("rebalance", partition_column)
+
+    def write(folder: str) -> None:
+        rows.write.partitionBy(partition_column).parquet(f"{folder}/rows")
+        spark.range(1).select(F.lit(newest).alias("end")).write.parquet(f"{folder}/end")
+
+    PublishedTable(spark, f"{path}_compacted").publish(write)
+    return True
+
+
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
                  where: Column | None = None,
                  before_version: int | None = None) -> DataFrame | None:
@@ -76,7 +118,7 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: S
     """
     if not path_exists(spark, path):
         return None
-    log = spark.read.parquet(path)
+    log = read_log(spark, path)
     if where is not None:
         log = log.where(where)
     if before_version is not None:

@@ -20,6 +20,7 @@ from marketshock.sources import quotes as qs
 from marketshock.sources.tables import StudyTables
 from marketshock.streaming import events as se
 from marketshock.streaming import quotes as sq
+from marketshock.streaming import sinks
 from frames import assert_same_rows
 
 
@@ -193,3 +194,52 @@ def test_stream_jobs_go_on_where_they_stopped(spark, odd, scratch_dir):
     sources = [os.path.join(folder, f) for folder, _, files in os.walk(log) for f in files
                if os.path.basename(os.path.dirname(folder)) == "sources" and f.isdigit()]
     assert [open(s).read().count('"path"') for s in sorted(sources)] == [1, 1]
+
+
+def test_compaction_keeps_what_readers_see(spark, scratch_dir):
+    path, schema = os.path.join(scratch_dir, "log"), "k string, v int, at int, part int"
+    columns = ["k", "v", "at", "part"]
+
+    def put(rows, version):
+        sinks.upsert(spark, spark.createDataFrame(rows, schema), path, ["k"], ["at"], "part", version)
+
+    def seen():
+        return sorted((tuple(r) for r in sinks.current_rows(spark, path, ["k"], columns).collect()), key=str)
+
+    assert not sinks.compact(spark, path, ["k"], "part")
+    put([("a", 1, 1, 0), ("b", 1, 1, 1), (None, 1, 1, 1)], 0)
+    assert not sinks.compact(spark, path, ["k"], "part")
+    put([("a", 2, 2, 0), ("c", None, 2, 1)], 1)
+    put([("b", 3, 3, 1)], 2)
+    before = seen()
+    assert not sinks.compact(spark, path, ["k"], "part", every=3)
+    assert sinks.compact(spark, path, ["k"], "part", every=2)
+    assert seen() == before
+    rows, end = sinks._compacted(spark, path)
+    assert end == 2 and rows.count() == 4
+
+    put([("b", 3, 3, 1)], 2)  # the newest micro-batch once more, as after a failure
+    assert seen() == before
+    put([("a", 9, 1, 0), ("d", 4, 4, 0)], 3)  # an old record of a, which must not come back
+    want = sorted([*before, ("d", 4, 4, 0)], key=str)
+    assert seen() == want
+    assert sinks.compact(spark, path, ["k"], "part") and seen() == want
+
+
+def test_a_stream_goes_on_after_compaction(spark, odd, scratch_dir):
+    src = os.path.join(scratch_dir, "quotes_in")
+    quotes = pq.read_table(os.path.join(odd, "quotes.parquet"))
+    half = quotes.num_rows // 2
+    _write_in_order(quotes.slice(0, half), "batch_id", 2, src, 3)
+    t, out = StudyTables(spark, odd), os.path.join(scratch_dir, "stream")
+    sq.run_quote_stream(spark, src, t.listings, out).awaitTermination()
+    assert sq.compact_quote_tables(spark, out) == 3
+    pq.write_table(quotes.slice(half), os.path.join(src, "later.parquet"))
+    sq.run_quote_stream(spark, src, t.listings, out).awaitTermination()
+    panel = (qs.current_quotes(t.quotes, t.listings)
+             .selectExpr("trade_date AS date", "symbol AS ticker", "adj_close"))
+    assert_same_rows([tuple(r) for r in sq.read_stream_panel(spark, out).collect()],
+                     [tuple(r) for r in panel.collect()], tol=0, context="panel")
+    returns = pr.return_panel(panel)
+    assert_same_rows([tuple(r) for r in sq.read_stream_returns(spark, out).collect()],
+                     [tuple(r) for r in returns.collect()], tol=1e-12, context="returns")
