@@ -20,7 +20,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,8 +32,11 @@ from marketshock.session import materialize
 SAMPLE_NUMBERS = 1 << 21
 #: Queries whose true neighbours set the search limit.
 TRIAL_QUERIES = 256
-#: Vectors that pass by up to so many queries in one task, and how many of them are held at a time.
-BLOCK_ROWS, BLOCK_QUERIES, HELD_ROWS = 1 << 18, 512, 4096
+#: Vectors of 64 components that a task holds (fewer if longer), while up to so many queries at a time pass by,
+#: and how many of the vectors are compared with these in one step.
+BLOCK_ROWS, BLOCK_QUERIES, HELD_ROWS = 1 << 17, 512, 4096
+#: Blocks that a tree has at least, so that small tables use several tasks too.
+LEAST_BLOCKS = 8
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -171,6 +173,11 @@ def set_limit(forest: Forest, queries: np.ndarray, neighbours: np.ndarray, recal
     forest.limit = float(np.quantile(needed, recall))
 
 
+def in_blocks(placed: DataFrame, layout: DataFrame) -> DataFrame:
+    """Add ``block`` and ``part`` to vectors with a ``leaf``: one task each, however many queries there are."""
+    return placed.join(layout, "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 4, leaf_rows: int = 64,
             recall: float = 0.95) -> DataFrame:
     """The ``k`` vectors of largest inner product that each query finds: ``(query_id, rank, vec_id, score)``.
@@ -202,98 +209,84 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 4,
     def leaves(v: pd.Series) -> pd.Series:
         return pd.Series(list(forest.leaves(dense_rows(pa.array(v), width)).astype(np.int32)))
 
-    placed = materialize(vectors.withColumn("leaf", F.explode(leaves("v"))))
+    placed = vectors.withColumn("leaf", F.explode(leaves("v")))
     sizes = np.zeros(trees * 2 ** forest.depth, dtype=np.int64)
     for leaf, count in placed.groupBy("leaf").count().collect():
         sizes[leaf] = count
-    # Neighbouring leaves of a tree share a block; a block with more rows than fit is split by vector.
+    # Neighbouring leaves of a tree share a block; a block with more rows than a task holds is split by vector.
+    held = max(min(BLOCK_ROWS * 64 // max(width, 64), -(-size.n // LEAST_BLOCKS)), 1)
     before = np.cumsum(sizes.reshape(trees, -1), axis=1).ravel() - sizes
-    block = before // BLOCK_ROWS + np.repeat(np.arange(trees), 2 ** forest.depth) * (size.n // BLOCK_ROWS + 1)
-    parts = -(-np.bincount(block, weights=sizes).astype(np.int64) // BLOCK_ROWS)
-    query_parts = -(-asked.n // BLOCK_QUERIES)
+    block = before // held + np.repeat(np.arange(trees), 2 ** forest.depth) * (size.n // held + 1)
+    parts = -(-np.bincount(block, weights=sizes).astype(np.int64) // held)
+    first_leaf = np.searchsorted(block, np.arange(len(parts) + 1))
 
-    @F.pandas_udf("array<struct<block: int, parts: int, leaves: array<int>>>")
+    @F.pandas_udf("array<struct<block: int, parts: int, leaves: binary>>")
     def opened(v: pd.Series) -> pd.Series:
         found = []
         for start in range(0, len(v), 64):
             costs = forest.side_costs(dense_rows(pa.array(v[start:start + 64]), width))
             for row in costs:
-                mine = np.sort(forest.open_leaves(row.tolist(), sizes, k + 1)).astype(np.int32)
-                blocks, first = np.unique(block[mine], return_index=True)
-                found.append([{"block": b, "parts": parts[b], "leaves": own}
-                              for b, own in zip(blocks, np.split(mine, first[1:]))])
+                mine = np.zeros(len(sizes), dtype=bool)
+                mine[forest.open_leaves(row.tolist(), sizes, k + 1)] = True
+                found.append([{"block": b, "parts": parts[b],
+                               "leaves": np.packbits(mine[first_leaf[b]:first_leaf[b + 1]]).tobytes()}
+                              for b in np.unique(block[mine])])
         return pd.Series(found)
 
-    def hashed(column: str, count) -> F.Column:
-        return F.pmod(F.xxhash64(column), count).cast("int")
-
     layout = F.broadcast(spark.createDataFrame(  # one short row for each leaf
         pd.DataFrame({"leaf": np.arange(len(sizes)), "block": block, "parts": parts[block]}),
         "leaf int, block int, parts int"))
-    numbered = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
-    rows = (placed.join(layout, "leaf").withColumn("part", hashed("vec_id", F.col("parts")))
-            .withColumn("query_part", numbered(F.lit(query_parts))))
-    wanted = (queries.repartition(query_parts * 2, "query_id").select("*", F.inline(opened("v")))
-              .withColumn("query_part", hashed("query_id", F.lit(query_parts)))
-              .withColumn("part", numbered(F.col("parts"))))
-
-    # The queries of a task come first, then its vectors by leaf.
-    group = ["query_part", "block", "part"]
-    both = (wanted.select(*group, F.lit(-1).alias("leaf"), F.col("query_id").alias("id"), "v", "leaves")
-            .union(rows.select(*group, "leaf", F.col("vec_id").alias("id"), "v", F.lit(None).cast("array<int>"))))
-    tasks = query_parts * int(parts.sum())
+    rows = in_blocks(placed, layout)
+    wanted = (queries.repartition(-(-asked.n // BLOCK_QUERIES) * 2, "query_id").select("*", F.inline(opened("v")))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+
+    # Each vector goes to one task for each tree. There its block comes first, by leaf; then the queries pass by.
+    group = ["block", "part"]
+    both = (rows.select(*group, "leaf", F.col("vec_id").alias("id"), "v", F.lit(None).cast("binary").alias("leaves"))
+            .union(wanted.select(*group, F.lit(len(sizes)).alias("leaf"), F.col("query_id").alias("id"), "v", "leaves")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder, before = None, None
+        before, shown = None, []
         for batch in batches:
             keys = np.stack([batch[c].to_numpy() for c in group], axis=1)
             ends = [*(np.nonzero((keys[1:] != keys[:-1]).any(axis=1))[0] + 1), len(keys)]
             for low, high in zip([0, *ends], ends):
                 if before != (before := tuple(keys[low])):
-                    if finder:
-                        yield finder.result()
-                    finder = LeafSearch(k, width)
+                    shown = []
                 piece = batch.slice(low, high - low)
-                asked = int((piece["leaf"].to_numpy() < 0).sum())
-                finder.ask(piece.slice(0, asked))
-                for start in range(asked, len(piece), HELD_ROWS):
-                    finder.show(piece.slice(start, HELD_ROWS))
-        if finder:
-            yield finder.result()
-
-    found = both.repartition(tasks, *group).sortWithinPartitions(*group, "leaf").mapInArrow(search, FOUND)
-    return (_nearest(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
+                vectors = int((piece["leaf"].to_numpy() < len(sizes)).sum())
+                for start in range(0, vectors, HELD_ROWS):
+                    rows = piece.slice(start, min(HELD_ROWS, vectors - start))
+                    shown.append((rows["leaf"].to_numpy(), rows["id"].to_numpy(), dense_rows(rows["v"], width)))
+                for start in range(vectors, len(piece), BLOCK_QUERIES):
+                    finder = LeafSearch(k, width, piece.slice(start, BLOCK_QUERIES), first_leaf[before[0]])
+                    for rows in shown:
+                        finder.show(*rows)
+                    yield finder.result()
+
+    found = both.repartition(int(parts.sum()), *group).sortWithinPartitions(*group, "leaf").mapInArrow(search, FOUND)
+    # Trees show the same vector again. Dealt by query, its scores meet where the query's neighbours are ranked.
+    return (_nearest(found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
 class LeafSearch:
     """The best vectors so far of some queries, while the vectors of the leaves pass by."""
 
-    def __init__(self, k: int, width: int):
-        self.k, self.width = k, width
-        self.ids, self.queries = np.zeros(0, dtype=np.int64), np.zeros((0, width))
-        self.asking, self.asked_leaf = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    def __init__(self, k: int, width: int, queries: pa.RecordBatch, first_leaf: int):
+        """``queries`` has ``id``, ``v`` and ``leaves``: one bit for each leaf from ``first_leaf`` on, set if opened."""
+        self.k = k
+        self.ids, self.queries = queries["id"].to_numpy(), dense_rows(queries["v"], width)
+        bits = np.stack([np.unpackbits(np.frombuffer(b, dtype=np.uint8)) for b in queries["leaves"].to_pylist()])
+        self.asked_leaf, self.asking = np.nonzero(bits.T)
+        self.asked_leaf += first_leaf
         self.found = [np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)]  # query, id, score
-        self.least = np.zeros(0)
-
-    def ask(self, queries: pa.RecordBatch) -> None:
-        """Add queries with the leaves they open."""
-        if not len(queries):
-            return
-        counts = pc.list_value_length(queries["leaves"]).to_numpy()
-        asking = np.concatenate([self.asking, np.repeat(np.arange(len(queries)) + len(self.ids), counts)])
-        leaves = np.concatenate([self.asked_leaf, queries["leaves"].flatten().to_numpy()])
-        order = np.argsort(leaves, kind="stable")
-        self.asking, self.asked_leaf = asking[order], leaves[order]
-        self.ids = np.concatenate([self.ids, queries["id"].to_numpy()])
-        self.queries = np.concatenate([self.queries, dense_rows(queries["v"], self.width)])
         self.least = np.full(len(self.ids), -np.inf)
 
-    def show(self, rows: pa.RecordBatch) -> None:
+    def show(self, leaf: np.ndarray, ids: np.ndarray, v: np.ndarray) -> None:
         """Score vectors, sorted by leaf, for the queries that open their leaf."""
-        ids, v = rows["id"].to_numpy(), dense_rows(rows["v"], self.width)
         scores = np.full((len(self.ids), len(v)), -np.inf)
-        leaves, start = np.unique(rows["leaf"].to_numpy(), return_index=True)
+        leaves, start = np.unique(leaf, return_index=True)
         for leaf, low, high in zip(leaves, start, [*start[1:], len(v)]):
             who = self.asking[slice(*np.searchsorted(self.asked_leaf, [leaf, leaf + 1]))]
             scores[who, low:high] = self.queries[who] @ v[low:high].T

@@ -41,6 +41,14 @@ def test_most_true_neighbours_are_found(spark, monkeypatch):
     assert hits >= 0.9 * len(found)
 
 
+def test_each_vector_goes_to_one_task_of_a_tree(spark):
+    placed = spark.range(300).selectExpr("id AS vec_id", "array(1.0D) AS v", "explode(array(0, 5)) AS leaf")
+    layout = spark.createDataFrame([(leaf, leaf // 4, 3) for leaf in range(8)], "leaf int, block int, parts int")
+    dealt = forest.in_blocks(placed, layout)
+    assert dealt.count() == 2 * 300
+    assert dealt.select("block", "part").distinct().count() == 2 * 3
+
+
 def test_small_tables_are_searched_whole(spark):
     # Equal vectors, a repeated row, and vectors that take no part.
     vectors = [(i, [1.0, 0.5]) for i in range(30)] + [(40, [0.0, 0.0]), (41, None), (42, [1.0, None]),
