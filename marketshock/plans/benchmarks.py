@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -74,51 +75,63 @@ def prior_model_car(aligned: DataFrame, returns: DataFrame, days: int = 365) ->
             .select("event_id", "ticker", "trading_date", "n_days", "alpha", "beta", "AR_event", "CAR_m1_p1"))
 
 
-#: Tickers whose series meet in one task at a time.
-TICKERS_AT_ONCE = 256
+#: Tickers of a block, and how many of them are compared with another block in one step.
+TICKERS_IN_BLOCK, TICKERS_AT_ONCE = 2048, 256
 
 
 def peers(returns: DataFrame, k: int = 5, common_days: int = 250, market: str = MARKET_TICKER) -> DataFrame:
     """The ``k`` tickers whose returns correlate most with each ticker's: ``(ticker, rank, peer, correlation)``.
 
     A pair needs ``common_days`` dates with both returns, which must vary over them. Ties go to the
-    smaller ticker. Blocks of tickers are compared in one task each, as products of matrices.
+    smaller ticker. Two blocks of tickers meet in one task, once for both directions, as products of matrices.
     """
     series = materialize(returns.where("return is not null and ticker is not null").groupBy("ticker").agg(
         F.collect_list(_day("date")).alias("days"), F.collect_list("return").alias("values")))
-    blocks = -(-series.count() // TICKERS_AT_ONCE) or 1
+    blocks = -(-series.count() // TICKERS_IN_BLOCK) or 1
     own = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = series.withColumn("one", own).withColumn("other", every)
-    right = series.where(F.col("ticker") != market).withColumn("other", own).withColumn("one", every)
+    left = series.withColumn("one", own).withColumn("other", F.explode(F.sequence("one", F.lit(blocks - 1))))
+    right = series.withColumn("other", own).withColumn("one", F.explode(F.sequence(F.lit(0), "other")))
 
-    def matrix(table: pa.Table, first: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        values, known = np.zeros((table.num_rows, width)), np.zeros((table.num_rows, width))
+    def matrix(table: pa.Table, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, known = np.zeros((table.num_rows, len(dates))), np.zeros((table.num_rows, len(dates)))
         for i, (days, returns_) in enumerate(zip(table["days"], table["values"])):
-            at, found = np.array(days.values) - first, np.array(returns_.values)
+            at, found = np.searchsorted(dates, np.array(days.values)), np.array(returns_.values)
             values[i, at], known[i, at] = found - found.mean(), 1.0
         return values, known
 
-    def best(one: pa.Table, other: pa.Table) -> pa.Table:
-        out = {"ticker": [], "peer": [], "correlation": []}
-        if one.num_rows and other.num_rows:
-            days = [np.array(d.values) for t in (one, other) for d in t["days"]]
-            first, last = min(d.min() for d in days), max(d.max() for d in days)
-            (a, in_a), (b, in_b) = (matrix(t, first, last - first + 1) for t in (one, other))
+    def correlations(one: pa.Table, other: pa.Table) -> np.ndarray:
+        """One row for each ticker of ``one``; minus infinity where a pair has too little in common."""
+        dates = np.array(pc.unique(pa.chunked_array([c.flatten() for t in (one, other) for c in t["days"].chunks])))
+        dates.sort()
+        b, in_b = matrix(other, dates)
+        out = np.empty((one.num_rows, other.num_rows))
+        for start in range(0, one.num_rows, TICKERS_AT_ONCE):
+            a, in_a = matrix(one.slice(start, TICKERS_AT_ONCE), dates)
             n = in_a @ in_b.T
             sa, sb, safe = a @ in_b.T, in_a @ b.T, np.maximum(n, 1)
             squares_a, squares_b = (a * a) @ in_b.T, in_a @ (b * b).T
             spread_a, spread_b = squares_a - sa * sa / safe, squares_b - sb * sb / safe
             usable = (n >= common_days) & (spread_a > 1e-12 * squares_a) & (spread_b > 1e-12 * squares_b)
             together = np.where(usable, a @ b.T - sa * sb / safe, -np.inf)
-            values = together / np.sqrt(np.where(usable, spread_a * spread_b, 1.0))
+            out[start:start + TICKERS_AT_ONCE] = together / np.sqrt(np.where(usable, spread_a * spread_b, 1.0))
+        return out
+
+    def best(one: pa.Table, other: pa.Table) -> pa.Table:
+        out = {"ticker": [], "peer": [], "correlation": []}
+        if one.num_rows and other.num_rows:
+            values = correlations(one, other)
             names, others = (np.array(t["ticker"].to_pylist(), dtype=object) for t in (one, other))
             values[names[:, None] == others] = -np.inf
-            for i, row in enumerate(values):
-                order = sorted(np.nonzero(row > -np.inf)[0], key=lambda j: (-row[j], others[j]))[:k]
-                out["ticker"] += [names[i]] * len(order)
-                out["peer"] += list(others[order])
-                out["correlation"] += list(row[order])
+            # A block that meets itself has both directions of each pair already.
+            sides = [(names, others, values), (others, names, values.T)][:1 if one["one"][0] == one["other"][0] else 2]
+            for tickers, found, table in sides:
+                table = np.where(found == market, -np.inf, table)
+                for ticker, row in zip(tickers, table):
+                    least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+                    order = sorted(np.nonzero((row >= least) & (row > -np.inf))[0], key=lambda j: (-row[j], found[j]))[:k]
+                    out["ticker"] += [ticker] * len(order)
+                    out["peer"] += list(found[order])
+                    out["correlation"] += list(row[order])
         return pa.table({"ticker": pa.array(out["ticker"], pa.string()), "peer": pa.array(out["peer"], pa.string()),
                          "correlation": pa.array(out["correlation"], pa.float64())})
 

@@ -130,6 +130,27 @@ def test_breaks_in_beta_are_found(spark):
     assert found["EXACT"].f_stat is None and found["EXACT"].break_date == day + dt.timedelta(days=50)
 
 
+def test_peers_equal_all_pairs_whatever_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(benchmarks, "TICKERS_IN_BLOCK", 5)
+    monkeypatch.setattr(benchmarks, "TICKERS_AT_ONCE", 2)
+    random, day = np.random.default_rng(4), dt.date(2020, 1, 1)
+    market = random.normal(size=60)
+    series = {name: market * random.uniform(0, 2) + random.normal(size=60) for name in [*"ABCDEFGHIJKLMNOPQ", "^GIX"]}
+    known = {name: random.random(60) < 0.8 for name in series}
+    rows = [(name, day + dt.timedelta(days=i), float(v)) for name, values in series.items()
+            for i, v in enumerate(values) if known[name][i]]
+    found = benchmarks.peers(spark.createDataFrame(rows, "ticker string, date date, return double"), 3, 38).collect()
+    expected = {}
+    for name, values in series.items():
+        both = {other: known[name] & known[other] for other in series if other not in (name, "^GIX")}
+        scores = sorted((-np.corrcoef(values[b], series[other][b])[0, 1], other) for other, b in both.items() if b.sum() >= 38)
+        expected |= {(name, i + 1): (other, -score) for i, (score, other) in enumerate(scores[:3])}
+    assert {(r.ticker, r["rank"]): r.peer for r in found} == {key: peer for key, (peer, _) in expected.items()}
+    assert len(found) == len(expected)
+    for r in found:
+        assert r.correlation == pytest.approx(expected[r.ticker, r["rank"]][1], abs=1e-12)
+
+
 def test_names_match_like_all_pairs(spark):
     # Made-up publisher names.
     known = [("A", "Northwind Games"), ("B", "Northwind Game"), ("C", "Blue Harbor"), ("D", "X"), ("E", "blue harbor ")]
