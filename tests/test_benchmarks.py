@@ -151,7 +151,10 @@ def test_peers_equal_all_pairs_whatever_the_blocks(spark, monkeypatch):
         assert r.correlation == pytest.approx(expected[r.ticker, r["rank"]][1], abs=1e-12)
 
 
-def test_names_match_like_all_pairs(spark):
+@pytest.mark.parametrize("at_once", [2, 1000])
+def test_names_match_like_all_pairs(spark, monkeypatch, at_once):
+    monkeypatch.setattr(publishers, "NAMES_AT_ONCE", at_once)
+    monkeypatch.setattr(publishers, "KNOWN_AT_ONCE", at_once)
     # Made-up publisher names.
     known = [("A", "Northwind Games"), ("B", "Northwind Game"), ("C", "Blue Harbor"), ("D", "X"), ("E", "blue harbor ")]
     names = ["NORTHWIND GAMES", "Northwind Games Inc.", " blue  harbor", "Harbor Blue", "x", "", "Zzz", "North"]
