@@ -34,7 +34,9 @@ CLASSES = OWN_CLASSES + 1 + SHARED_CLASSES
 #: Most frequent words whose counts every task holds; the counts of others are joined.
 COMMON_WORDS = 200_000
 CONTEXT = 2
-#: Windows that a task gathers before it counts them, or shuffles before it learns from them.
+#: Different words, and windows, that a task holds before it passes their counts on.
+COUNTED_WORDS, COUNTED_WINDOWS = 200_000, 1 << 20
+#: Windows that a task shuffles before it learns from them.
 GATHERED = 1 << 18
 #: Windows in one training step.
 STEP = 1024
@@ -61,7 +63,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 found.update(words_of(text.as_py()))
-                if len(found) > 500_000:
+                if len(found) >= COUNTED_WORDS:
                     yield table(found)
                     found.clear()
         yield table(found)
@@ -121,22 +123,23 @@ def learn(theta: list[np.ndarray], squares: list[np.ndarray], rows: np.ndarray,
         t += rate * slope / (np.sqrt(square) + 1e-5)
 
 
-def count_windows(sequences: DataFrame) -> DataFrame:
-    """``(window, n)``: how often each class follows each pair of classes, over all documents.
+def count_windows(docs: DataFrame, own: dict[bytes, int]) -> DataFrame:
+    """``(window, n)``: how often each class follows each pair of classes, over all texts with their ends.
 
-    ``sequences`` holds the classes of a document as 16-bit numbers, its end included. There are at most
-    ``CLASSES ** 3`` windows, however large the corpus.
+    ``own`` has the words with a class of their own. There are at most ``CLASSES ** 3`` windows, however
+    large the corpus. Texts are classed and counted in one step, so each task has a single Python process.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for value in batch.column(0):
-                ids = np.concatenate([np.full(CONTEXT, END), np.frombuffer(value.as_py(), "<u2")]).astype(np.int64)
+            for text in batch.column(0):
+                found = [own[w] if w in own else shared_class(w) for w in words_of(text.as_py())]
+                ids = np.array([*[END] * CONTEXT, *found, END])
                 held.append((ids[:-2] * CLASSES + ids[1:-1]) * CLASSES + ids[2:])
                 size += len(held[-1])
-            if size >= GATHERED:
-                yield table(held)
-                held, size = [], 0
+                if size >= COUNTED_WINDOWS:
+                    yield table(held)
+                    held, size = [], 0
         if held:
             yield table(held)
 
@@ -144,7 +147,7 @@ def count_windows(sequences: DataFrame) -> DataFrame:
         windows, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(windows.astype(np.int32)), pa.array(n)], ["window", "n"])
 
-    return sequences.mapInArrow(counted, "window int, n long").groupBy("window").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(counted, "window int, n long").groupBy("window").agg(F.sum("n").alias("n"))
 
 
 def _one_pass(windows: DataFrame, portion: float, state: np.ndarray, shapes: list, shares: np.ndarray,
@@ -278,17 +281,10 @@ def fit_corpus_model(docs: DataFrame, counts: DataFrame) -> CorpusModel:
         sums[shared_class(word)] -= n
         kinds[shared_class(word)] -= 1
     model = CorpusModel(words, common, documents, tokens + documents, distinct + (documents > 0), sums, kinds)
-    own = model.classes()
-
-    @F.arrow_udf("binary")
-    def sequence(texts: pa.Array) -> pa.Array:
-        found = ([own.get(w) or (0 if w in own else shared_class(w)) for w in words_of(t.as_py())] for t in texts)
-        return pa.array([np.array([*ids, END], "<u2").tobytes() for ids in found], pa.binary())
-
     class_counts = sums.copy()
     class_counts[:min(len(common), OWN_CLASSES)] = common[:OWN_CLASSES]
     class_counts[END] = documents
-    model.network = LogBilinear.fit(materialize(count_windows(docs.select(sequence("text").alias("s")))), class_counts)
+    model.network = LogBilinear.fit(materialize(count_windows(docs, model.classes())), class_counts)
     return model
 
 

@@ -78,3 +78,17 @@ def test_nothing_to_learn_from(spark):
     row = neural_lm.score_documents(docs, counts, model).first()
     assert (row.n_tokens, row.n_known, round(row.base_score, 9)) == (3, 0, 0)
     assert neural_lm.score_documents(docs.limit(0), counts, model).collect() == []
+
+
+@pytest.mark.parametrize("held", [1 << 20, 3])
+def test_windows_are_counted_by_one_python_process_a_task(spark, monkeypatch, held):
+    monkeypatch.setattr(neural_lm, "COUNTED_WINDOWS", held)  # small: counts are passed on early
+    texts, own, end = ["a b a b", "A b", None, "rare"], {b"a": 0, b"b": 1}, neural_lm.END
+    windows = neural_lm.count_windows(spark.createDataFrame([(t,) for t in texts], "text string"), own)
+    expected = Counter()
+    for text in texts:
+        ids = [end, end, *({"a": 0, "b": 1}.get(w, neural_lm.shared_class(w.encode())) for w in (text or "").lower().split()), end]
+        expected.update(zip(ids, ids[1:], ids[2:]))
+    size = neural_lm.CLASSES
+    assert {(r.window // size ** 2, r.window // size % size, r.window % size): r.n for r in windows.collect()} == expected
+    assert "EvalPython" not in windows._jdf.queryExecution().executedPlan().toString()
