@@ -129,6 +129,22 @@ def test_feature_table_with_more_than_five_thousand_levels(spark):
     assert features.ml_dataset(_labeled(spark, 9), complete_only=True).count() == 6
 
 
+def test_categories_are_cleaned_once_however_many_levels(spark):
+    plans = [features.ml_dataset(_labeled(spark, n))._jdf.queryExecution().optimizedPlan().toString() for n in (3, 9)]
+    assert "studio_s00008" in plans[1]
+    assert plans[0].count("regexp_replace") == plans[1].count("regexp_replace")
+
+
+def test_levels_may_hold_any_character(spark):
+    # Made-up names with the characters that SQL text gives a meaning.
+    names = ["", "a", "it's", 'a "b"', "back\\slash\\n", "`tick`", "two\nlines", "Pokémon 東京", "a.b", "${x}"]
+    events = _labeled(spark, len(names)).drop("studio").join(
+        spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "event_id string, studio string"), "event_id")
+    df = features.ml_dataset(events)
+    found = {r["event_id"]: [c for c in df.columns[11:] if r[c]] for r in df.collect()}
+    assert found == {str(i): [f"studio_{n}"] if n else [] for i, n in enumerate(names)}
+
+
 def test_flags_of_incomplete_events_are_checked(spark):
     bad = _labeled(spark, 3).withColumn("is_flagship_studio", F.when(F.col("event_id") == "0", "yes"))
     with pytest.raises(ValueError, match="yes"):
