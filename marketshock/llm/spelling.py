@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from marketshock.llm.common import read_table
 from marketshock.session import materialize
 
-#: Runs of Latin letters, accents included.
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: For every byte of a Latin-1 text: letters, accents included, with A to Z lower-cased; a space for all others.
+RUNS = re.sub(rb"[^A-Za-z\xC0-\xFF]", b" ", bytes(range(256))).lower()
 #: One word in so many loses a letter, as if mistyped.
 TYPO_ONE_IN = 97
 #: Different words that a task counts before it passes them on.
@@ -34,11 +33,21 @@ COUNTED_AT_ONCE = 200_000
 WORDS_IN_TASK, WORDS_IN_GROUP = 50_000, 20_000
 
 
-def with_typos(word: str, doc_id: object) -> str:
-    """The word, or the word without one letter; which, depends on document and word alone."""
-    chance = zlib.crc32(f"{doc_id}:{word}".encode())
-    at = chance % len(word)
-    return word if chance % TYPO_ONE_IN else word[:at] + word[at + 1:]
+def letter_runs(text: str) -> list[bytes]:
+    """Runs of the letters A to Z, lower-cased, and À to ÿ. They are in Latin-1, where each letter is one byte."""
+    return text.encode("latin-1", "replace").translate(RUNS).split()
+
+
+def with_typos(run: bytes, doc: int) -> bytes:
+    """The run, or the run without one letter; which, depends on document and run alone.
+
+    ``doc`` is the checksum of the document's id and a colon; the run, in UTF-8, is added to it.
+    """
+    chance = zlib.crc32(run if run.isascii() else run.decode("latin-1").encode(), doc)
+    if chance % TYPO_ONE_IN:
+        return run
+    at = chance % len(run)
+    return run[:at] + run[at + 1:]
 
 
 def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3) -> DataFrame:
@@ -47,28 +56,27 @@ def count_words(docs: DataFrame, least_letters: int = 5, least_count: int = 3) -
     Only A to Z are lower-cased. A null text has no words. Rows of a repeated ``doc_id`` all count.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[str] = Counter()
+        words: defaultdict[bytes, int] = defaultdict(int)
 
         def passed_on() -> pa.RecordBatch:
-            out = pa.record_batch({"word": pa.array(words.keys(), pa.string()), "n": pa.array(words.values(), pa.int64())})
+            out = pa.record_batch({"word": pa.array([w.decode("latin-1") for w in words], pa.string()),
+                                   "n": pa.array(words.values(), pa.int64())})
             words.clear()
             return out
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                found: Counter[str] = Counter()
-                for run, n in Counter(LETTERS.findall(text or "")).items():
-                    found[run.translate(LOWER)] += n
-                for word, n in found.items():
-                    word = with_typos(word, doc_id)
-                    if len(word) >= least_letters:
-                        words[word] += n
+                doc = zlib.crc32(f"{doc_id}:".encode())
+                for run, n in Counter(letter_runs(text or "")).items():
+                    if len(run) >= least_letters:
+                        words[with_typos(run, doc)] += n
                 if len(words) >= COUNTED_AT_ONCE:
                     yield passed_on()
         yield passed_on()
 
     return (docs.select("doc_id", "text").mapInArrow(counted, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
+            .groupBy("word").agg(F.sum("n").alias("n"))
+            .where((F.length("word") >= least_letters) & (F.col("n") >= least_count)))
 
 
 class Acceptor:
@@ -162,15 +170,17 @@ def near_pairs(words: DataFrame) -> DataFrame:
         behind: defaultdict[str, dict[str, str]] = defaultdict(dict)
         for key, word, rest in zip(*(table[c].to_pylist() for c in ("key", "word", "rest"))):
             behind[key][rest] = word
-        pairs = [(words[one], words[other]) for words in behind.values() if len(words) > 1
+        pairs = [sorted((words[one], words[other])) for words in behind.values() if len(words) > 1
                  for one, other in Acceptor(words).one_edit_pairs()]
         return pa.table({"word": pa.array([p[0] for p in pairs], pa.string()),
                          "near": pa.array([p[1] for p in pairs], pa.string())})
 
     tasks = -(-ready.count() // WORDS_IN_TASK) or 1
     found = (ready.groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks)).alias("task"))
-             .applyInArrow(compose, "word string, near string"))
-    return found.union(found.select("near", "word")).distinct()
+             .applyInArrow(compose, "word string, near string").distinct())
+    # Both directions come from the same composition; a union of them would compose twice.
+    turned = F.struct(F.col("near").alias("word"), F.col("word").alias("near"))
+    return found.select(F.inline(F.array(F.struct("word", "near"), turned)))
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import pytest
@@ -48,6 +49,20 @@ def test_automaton_accepts_each_pair_once():
     assert sorted(pairs) == sorted((a, b) for a in words for b in words if a < b and one_edit_apart(a, b))
 
 
+def test_pairs_of_both_directions_come_from_one_composition(spark, capsys):
+    pairs = spelling.near_pairs(spark.createDataFrame([("market",), ("markets",), ("marked",)], "word string"))
+    pairs.explain()
+    assert capsys.readouterr().out.count("FlatMapGroupsInArrow") == 1
+    assert sorted(map(tuple, pairs.collect())) == [("marked", "market"), ("market", "marked"), ("market", "markets"),
+                                                   ("markets", "market")]
+
+
+def test_runs_hold_latin_letters_only():
+    text = "".join(map(chr, range(0x250))) + "Ünter×All İst\u0130K\u212ak 中文e\u0301a\U0001F600b"  # made up for this test
+    expected = ["".join(c.lower() if c.isascii() else c for c in run) for run in re.findall("[A-Za-z\u00C0-\u00FF]+", text)]
+    assert [run.decode("latin-1") for run in spelling.letter_runs(text)] == expected
+
+
 def test_words_are_counted_with_their_typos(spark):
     docs = [(i, "Market MARKET, market's École") for i in range(400)] + [(900, None), (901, ""), (5, "market")]
     table = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as word", "1 as n")
