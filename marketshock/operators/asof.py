@@ -9,14 +9,14 @@ every event of a key in one task: a ticker holding a third of all events would
 then sit in a single task. This module turns the as-of join into equi-joins
 instead:
 
-1. The right side becomes a *calendar*: each right row is repeated for every
-   day from its own day up to the day before the next right row of the key.
-   One right row per key and day is required (a de-duplicated price panel has
-   this), so the calendar of a key holds at most one row per day of the key's
-   span, whatever the number of events.
-2. Each left row gets a lookup day: its own day when it lies inside the key's
+1. Each left row gets a lookup day: its own day when it lies inside the key's
    span, the key's last day when it lies after it, and no day when it lies
    before the first right row.
+2. The right side becomes a *calendar*: for each lookup day, the latest right row
+   of the key. One right row per key and day is required (a de-duplicated price
+   panel has this), so the calendar of a key holds at most one row per day of the
+   key's span, whatever the number of events. Only the distinct lookup days travel to
+   the right rows, and only their matches travel back; the rest of a long panel stays.
 3. A plain equi-join on ``(key, lookup day)`` finishes the match. Left rows after
    a key's last day would all meet on that one day, and rows without a match on
    none; a hash of the row deals them out, and the last day's right row is
@@ -42,19 +42,29 @@ SPREAD = 32
 
 
 def day_calendar(right: DataFrame, key: str, day: str, payload: Sequence[str],
-                 matched_day: str) -> DataFrame:
-    """Expand right rows so every day of a key's span maps to its as-of row.
+                 matched_day: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Map every day of a key's span, or only the ``wanted`` ones, to its as-of row.
 
     Returns ``key, _lookup_day, _deal, matched_day, *payload``. The last right row
     of a key covers only its own day, once for each deal; later days are clamped on
-    the left side. All other rows are in deal 0.
+    the left side. All other rows are in deal 0. ``wanted`` holds distinct rows
+    ``key, _lookup_day, _deal`` without nulls.
     """
+    right = right.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    if wanted is not None:
+        # A right row comes before the wanted days of its own date, so they find it as the latest.
+        # Wanted days are dealt out by key alone, so right rows that lie together by key stay where they are.
+        row = F.struct(F.col(day).alias(matched_day), *payload)
+        upto = Window.partitionBy(key).orderBy("_lookup_day", F.col("_row").isNull())
+        return (right.select(key, F.col(day).alias("_lookup_day"), row.alias("_row"))
+                .unionByName(wanted.repartition(key), allowMissingColumns=True)
+                .withColumn("_latest", F.last("_row", ignorenulls=True).over(upto)).where(F.col("_row").isNull())
+                .select(key, "_deal", "_lookup_day", "_latest.*"))
     w = Window.partitionBy(key).orderBy(day)
     nxt = F.lead(F.col(day)).over(w)
     covered_to = F.coalesce(F.date_sub(nxt, 1), F.col(day))
-    return (right.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-            .select(key, day, *payload, covered_to.alias("_covered_to"),
-                    F.when(nxt.isNull(), SPREAD - 1).otherwise(0).alias("_last_deal"))
+    return (right.select(key, day, *payload, covered_to.alias("_covered_to"),
+                         F.when(nxt.isNull(), SPREAD - 1).otherwise(0).alias("_last_deal"))
             .withColumn("_deal", F.explode(F.sequence(F.lit(0), F.col("_last_deal"))))
             .select(F.col(key), "_deal",
                     F.explode(F.sequence(F.col(day), F.col("_covered_to"))).alias("_lookup_day"),
@@ -85,15 +95,15 @@ def asof_join_days(left: DataFrame, right: DataFrame, key: str, left_day: str, r
     if spans is None:
         spans = key_spans(right, key, right_day)
     spans = broadcast_if_small(spans, max_broadcast_keys)
-    calendar = day_calendar(right, key, right_day, payload, matched_day)
     d = F.col(left_day)
-    # least() skips nulls, so a null day must be caught before it.
-    lookup = (F.when(d.isNull() | (d < F.col("_first_day")), F.lit(None).cast("date"))
-              .otherwise(F.least(d, F.col("_last_day"))))
+    lookup = F.when(d >= F.col("_first_day"), F.least(d, F.col("_last_day")))
     within = d.between(F.col("_first_day"), F.col("_last_day"))
     deal = F.when(within, 0).otherwise(F.pmod(F.xxhash64(*left.columns), F.lit(SPREAD)).cast("int"))
     with_lookup = (left.join(spans, on=key, how="left")
                    .withColumn("_lookup_day", lookup).withColumn("_deal", deal)
                    .drop("_first_day", "_last_day"))
-    joined = with_lookup.join(calendar, on=[key, "_lookup_day", "_deal"], how="left")
+    match = [key, "_lookup_day", "_deal"]
+    wanted = with_lookup.where(F.col("_lookup_day").isNotNull()).select(*match).distinct()
+    calendar = day_calendar(right, key, right_day, payload, matched_day, wanted)
+    joined = with_lookup.join(calendar, on=match, how="left")
     return joined.drop("_lookup_day", "_deal")

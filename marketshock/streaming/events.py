@@ -63,7 +63,7 @@ def merge_event_batch(spark: SparkSession, batch: DataFrame, listings: DataFrame
         return
     typed = changed.withColumn("event_date", parse_dayfirst_date("event_date"))
     events = resolve_tickers(typed, listings)
-    # Only the returns of these events' tickers are spread over the calendar.
+    # Only the returns of these events' tickers are sorted and searched.
     tickers = broadcast_if_small(events.select("ticker").distinct())
     returns = returns.join(tickers, "ticker", "left_semi")
     aligned = (align(events, returns, ["adj_close", "return", "market_return"])

@@ -380,6 +380,28 @@ def test_asof_join_deals_out_rows_beyond_the_last_day(spark):
     assert sorted(r["count"] for r in calendar.collect()) == [1, 1, 1, 1, asof.SPREAD]
 
 
+def test_asof_join_leaves_a_long_series_in_place(spark):
+    from pyspark.sql.window import Window
+
+    from marketshock.operators import asof
+
+    series = spark.range(3000).select(F.col("id").cast("string").substr(-1, 1).alias("k"), F.col("id").alias("v"),
+                                      F.date_add(F.lit(D(2000, 1, 1)), (F.col("id") / 10).cast("int") * 3).alias("day"))
+    right = series.withColumn("total", F.sum("v").over(Window.partitionBy("k").orderBy("day")))
+    rows = [(1, "0", D(2000, 1, 3)), (1, "0", D(2000, 1, 3)), (2, "0", D(2000, 1, 4)), (3, "7", D(2020, 1, 1)),
+            (4, "7", None), (5, None, D(2000, 1, 4)), (6, "", D(2000, 1, 4)), (7, "7", D(1999, 1, 1))]
+    left = spark.createDataFrame(rows, "id int, k string, d date")
+    joined = asof.asof_join_days(left, right, "k", "d", "day", ["v", "total"], "matched", asof.key_spans(series, "k", "day"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan  # no row for every day of the calendar
+    assert "Exchange" not in plan.split("Window [last(")[1].split("Union")[0]
+    assert [tuple(r) for r in joined.orderBy("id").select("id", "matched", "v", "total").collect()] == [
+        (1, D(2000, 1, 1), 0, 0), (1, D(2000, 1, 1), 0, 0), (2, D(2000, 1, 4), 10, 10),
+        (3, D(2002, 6, 16), 2997, 450600), *[(i, None, None, None) for i in (4, 5, 6, 7)]]
+    nothing = asof.asof_join_days(left, right.where("v < 0"), "k", "d", "day", ["v"], "matched")
+    assert nothing.where("matched IS NULL AND v IS NULL").count() == len(rows)
+
+
 def test_exact_quantiles_match_numpy_on_random_groups(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
