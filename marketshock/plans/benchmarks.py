@@ -83,14 +83,15 @@ def peers(returns: DataFrame, k: int = 5, common_days: int = 250, market: str =
     """The ``k`` tickers whose returns correlate most with each ticker's: ``(ticker, rank, peer, correlation)``.
 
     A pair needs ``common_days`` dates with both returns, which must vary over them. Ties go to the
-    smaller ticker. Two blocks of tickers meet in one task, once for both directions, as products of matrices.
+    smaller ticker. Two blocks of tickers meet in one task, once for both directions, as products of matrices;
+    a block that meets itself is sent there once.
     """
     series = materialize(returns.where("return is not null and ticker is not null").groupBy("ticker").agg(
         F.collect_list(_day("date")).alias("days"), F.collect_list("return").alias("values")))
     blocks = -(-series.count() // TICKERS_IN_BLOCK) or 1
     own = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
     left = series.withColumn("one", own).withColumn("other", F.explode(F.sequence("one", F.lit(blocks - 1))))
-    right = series.withColumn("other", own).withColumn("one", F.explode(F.sequence(F.lit(0), "other")))
+    right = series.withColumn("other", own).withColumn("one", F.explode(F.sequence(F.lit(0), "other"))).where("one < other")
 
     def matrix(table: pa.Table, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values, known = np.zeros((table.num_rows, len(dates))), np.zeros((table.num_rows, len(dates)))
@@ -118,12 +119,14 @@ def peers(returns: DataFrame, k: int = 5, common_days: int = 250, market: str =
 
     def best(one: pa.Table, other: pa.Table) -> pa.Table:
         out = {"ticker": [], "peer": [], "correlation": []}
+        itself = one.num_rows > 0 and one["one"][0] == one["other"][0]
+        other = one if itself else other
         if one.num_rows and other.num_rows:
             values = correlations(one, other)
             names, others = (np.array(t["ticker"].to_pylist(), dtype=object) for t in (one, other))
             values[names[:, None] == others] = -np.inf
             # A block that meets itself has both directions of each pair already.
-            sides = [(names, others, values), (others, names, values.T)][:1 if one["one"][0] == one["other"][0] else 2]
+            sides = [(names, others, values), (others, names, values.T)][:1 if itself else 2]
             for tickers, found, table in sides:
                 table = np.where(found == market, -np.inf, table)
                 for ticker, row in zip(tickers, table):

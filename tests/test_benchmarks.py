@@ -193,3 +193,12 @@ def test_features_keep_text_as_typed(spark, odd):
 def test_jobs_run_on_odd_tables(spark, name, odd):
     columns, rows = spark_rows(getattr(jobs, name)(spark, odd))
     assert rows and len({r[:2] for r in rows}) == len(rows)
+
+
+def test_a_block_of_tickers_is_sent_to_itself_once(spark):
+    rows = [(name, dt.date(2020, 1, 1 + i), float(v)) for name, values in (("A", (1, 2, 4)), ("B", (2, 4, 9)))
+            for i, v in enumerate(values)]
+    found = benchmarks.peers(spark.createDataFrame(rows, "ticker string, date date, return double"), 1, 3)
+    assert [(r.ticker, r.peer) for r in found.orderBy("ticker").collect()] == [("A", "B"), ("B", "A")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().replace("#", " ")
+    assert "< other" in plan or "> one" in plan
