Rank placebo days once and shuffle fewer columns (event_placebo_test)

Symptom: event_placebo_test shuffled far more than it read, and one stage took most of the time.
Evidence: The events were aligned twice, the daily values were shuffled three times, and each day's rank was counted anew from all larger days.
Fix: All days are ranked in one running count before they meet the events, on the partitions that the events' returns use already; the as-of join leaves out unused columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1351 -> 647 s, shuffle 3.18 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 50 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6366 -> 2321 s, shuffle 19.33 -> 11.28 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 229 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1389 -> 684 s, shuffle 3.17 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketshock.operators.broadcast import broadcast_if_small
@@ -54,12 +54,18 @@ def day_calendar(right: DataFrame, key: str, day: str, payload: Sequence[str],
     if wanted is not None:
         # A right row comes before the wanted days of its own date, so they find it as the latest.
         # Wanted days are dealt out by key alone, so right rows that lie together by key stay where they are.
-        row = F.struct(F.col(day).alias(matched_day), *payload)
-        upto = Window.partitionBy(key).orderBy("_lookup_day", F.col("_row").isNull())
-        return (right.select(key, F.col(day).alias("_lookup_day"), row.alias("_row"))
+        upto = Window.partitionBy(key).orderBy("_lookup_day", F.col("_day").isNull())
+
+        def latest(column: str) -> Column:
+            # The struct keeps a null of the latest right row; one for each column lets Spark leave out unused ones.
+            value = F.when(F.col("_day").isNotNull(), F.struct(F.col(column).alias("value")))
+            return F.last(value, ignorenulls=True).over(upto)["value"].alias(column)
+
+        return (right.select(key, F.col(day).alias("_lookup_day"), F.col(day).alias("_day"), *payload)
                 .unionByName(wanted.repartition(key), allowMissingColumns=True)
-                .withColumn("_latest", F.last("_row", ignorenulls=True).over(upto)).where(F.col("_row").isNull())
-                .select(key, "_deal", "_lookup_day", "_latest.*"))
+                .select(key, "_deal", "_lookup_day", "_day", *[latest(c) for c in payload],
+                        F.last("_day", ignorenulls=True).over(upto).alias(matched_day))
+                .where(F.col("_day").isNull()).drop("_day"))
     w = Window.partitionBy(key).orderBy(day)
     nxt = F.lead(F.col(day)).over(w)
     covered_to = F.coalesce(F.date_sub(nxt, 1), F.col(day))

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from marketshock.functions.classify import classify_event_type
 from marketshock.functions.text import nan_to_null, normalize_text
+from marketshock.operators.windows import add_calendar_sums
 
 #: Returns less than this apart count as equal.
 SAME_RETURN = 1e-12
@@ -79,22 +80,18 @@ def event_placebo_test(labeled: DataFrame, ar_panel: DataFrame) -> DataFrame:
     """How often the ticker's other days moved as much as the event's: ``n_days``, ``n_as_large``, ``p_value``.
 
     A day's value is the sum of abnormal returns from one day before to one day after.
-    Days with events are looked up in their ticker's sorted values, whose number is
-    bounded by the calendar; events of the same day share one lookup.
+    Every day is ranked among its ticker's sorted values, whose number is bounded by the
+    calendar, before the events meet it; so both the values and the events are worked out once.
     """
-    around = Window.partitionBy("ticker").orderBy(_day_number("date")).rangeBetween(-1, 1)
-    value = F.abs(F.coalesce(F.sum("AR").over(around), F.lit(0.0)))
-    days = ar_panel.where(F.col("ticker").isNotNull()).select("ticker", "date", value.alias("size"))
-    dated = labeled.where(F.col("trading_date").isNotNull())
-    events = dated.select("ticker", F.col("trading_date").alias("date")).distinct().withColumn("has_event", F.lit(True))
+    sums = add_calendar_sums(ar_panel.where(F.col("ticker").isNotNull()), "AR", "ticker", "date", {"total": (-1, 1)})
+    days = sums.select("ticker", "date", F.abs("total").alias("size"))
     # Days with at least this size, less the rounding allowance, the day itself included.
-    as_large = F.expr("count(*) OVER (PARTITION BY ticker ORDER BY size "
-                      f"RANGE BETWEEN {SAME_RETURN!r}D PRECEDING AND UNBOUNDED FOLLOWING)")
-    counts = (days.join(events, ["ticker", "date"], "left")
-              .withColumn("n_as_large", as_large - 1)
-              .withColumn("n_days", F.count("*").over(Window.partitionBy("ticker")) - 1)
-              .where("has_event").select("ticker", F.col("date").alias("trading_date"), "n_days", "n_as_large"))
-    return (dated.select("event_id", "ticker", "trading_date", "CAR_m1_p1").join(counts, ["ticker", "trading_date"])
+    as_large = F.expr("count(*) OVER (PARTITION BY ticker ORDER BY size DESC "
+                      f"RANGE BETWEEN UNBOUNDED PRECEDING AND {SAME_RETURN!r}D FOLLOWING)")
+    counts = days.select("ticker", F.col("date").alias("trading_date"), (as_large - 1).alias("n_as_large"),
+                         (F.count("*").over(Window.partitionBy("ticker")) - 1).alias("n_days"))
+    return (labeled.where(F.col("trading_date").isNotNull())
+            .select("event_id", "ticker", "trading_date", "CAR_m1_p1").join(counts, ["ticker", "trading_date"])
             .select("event_id", "ticker", "trading_date", "CAR_m1_p1", "n_days", "n_as_large",
                     ((F.col("n_as_large") + 1) / (F.col("n_days") + 1)).alias("p_value")))
 

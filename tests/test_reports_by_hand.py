@@ -45,3 +45,20 @@ def test_overlapping_and_expected_events(spark):
     assert found == {"a": (0, None), "b": (1, 0.1), "c": (0, None), "d": (3, 0.2), "e": (1, 0.1)}
     errors = impact.expectation_errors(expected).first()
     assert (errors.n_events, round(errors.mse_expected, 6), round(errors.mse_zero, 6)) == (2, 0.145, 0.29)
+
+
+def test_placebo_ranks_each_day_once(spark):
+    from marketshock.plans import impact
+
+    rows = [("A", f"2024-01-{day:02d}", ar) for day, ar in ((1, 0.1), (4, -0.3), (7, None), (10, 0.2), (13, -0.2))]
+    panel = spark.createDataFrame([*rows, (None, "2024-01-04", 9.0)], "ticker string, date string, AR double")
+    panel = panel.selectExpr("ticker", "to_date(date) AS date", "AR")
+    labeled = spark.createDataFrame(
+        [("a", "A", "2024-01-10", 0.2), ("b", "A", "2024-01-10", 0.2), ("c", "A", "2024-01-07", 0.0),
+         ("d", "A", None, None), ("e", None, "2024-01-04", None)],
+        "event_id string, ticker string, day string, CAR_m1_p1 double").selectExpr("*", "to_date(day) AS trading_date")
+    found = impact.event_placebo_test(labeled, panel)
+    assert [tuple(r) for r in found.orderBy("event_id").select("event_id", "n_days", "n_as_large", "p_value").collect()] == [
+        ("a", 4, 2, 0.6), ("b", 4, 2, 0.6), ("c", 4, 4, 1.0)]
+    # A frame that starts at the largest value grows row by row; one that ends at the largest is added up anew for each row.
+    assert "RangeFrame, unboundedpreceding$()" in found._jdf.queryExecution().executedPlan().toString()
